@@ -8,10 +8,14 @@ derived from the fact table share one written copy of it per application
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aftermath.plans import cleaning, exploration
-from aftermath.session import input_fingerprint, stage
+from aftermath.operators import profiling
+from aftermath.plans import cleaning, exploration, ingestion, pipeline, reports, validation
+from aftermath.session import input_fingerprint, shared_dir, stage
+from aftermath.sources import csv as csv_io
 from aftermath.sources import typed
 from aftermath.sources.raw import read_raw
 
@@ -169,3 +173,188 @@ def target_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exploration.pair_correlation(fact_table(spark, tables_dir))
+
+
+# -- validation -------------------------------------------------------------------
+
+def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {"declarations": _decl(spark, tables_dir), "disaster_summaries": _summ(spark, tables_dir), "public_assistance": _pa(spark, tables_dir)}
+
+
+def _work_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """A folder for a job's written outputs inside the shared staging area."""
+    root = shared_dir(spark)
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
+    digest = hashlib.sha1(input_fingerprint(tables_dir).encode()).hexdigest()[:16]
+    return f"{root}/aftermath-{spark.sparkContext.applicationId}/{name}-{digest}"
+
+
+def raw_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unreadable values per column of the three raw tables."""
+    return validation.raw_validation_report(_raw_tables(spark, tables_dir))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write clean and quarantined rows, return one row per unreadable value."""
+    tables = _raw_tables(spark, tables_dir)
+    out = _work_dir(spark, "quarantine", tables_dir)
+    validation.write_quarantine(tables, out)
+    return spark.read.parquet(f"{out}/quarantine/reasons")
+
+
+def duplicate_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.duplicate_row_counts(_raw_tables(spark, tables_dir))
+
+
+def declarations_since_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.declarations_since(typed_declarations(spark, tables_dir))
+
+
+def label_filter_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.label_filter_losses(
+        _decl(spark, tables_dir), _summ(spark, tables_dir), _pa(spark, tables_dir), fact_table(spark, tables_dir)
+    )
+
+
+def distinct_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.distinct_disasters(_decl(spark, tables_dir))
+
+
+def declared_disaster_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.declared_disaster_summaries(_summ(spark, tables_dir), _decl(spark, tables_dir))
+
+
+def ihp_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.ihp_components(typed_disaster_summaries(spark, tables_dir))
+
+
+def pa_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.pa_reconciliation(typed_disaster_summaries(spark, tables_dir), typed_public_assistance(spark, tables_dir))
+
+
+# -- reports --------------------------------------------------------------------------
+
+def disaster_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.disaster_projects(_pa(spark, tables_dir))
+
+
+def large_project_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.large_project_disasters(_pa(spark, tables_dir))
+
+
+def missing_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.missing_label_rows(fact_table(spark, tables_dir))
+
+
+def obligated_by_disaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.obligated_by_disaster(typed_public_assistance(spark, tables_dir))
+
+
+def zero_obligation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.zero_obligation_count(typed_public_assistance(spark, tables_dir))
+
+
+def disaster_cost_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.disaster_cost_profile(fact_table(spark, tables_dir))
+
+
+def incident_group_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.incident_group_cost_summary(fact_table(spark, tables_dir))
+
+
+def state_year_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.state_year_cost(fact_table(spark, tables_dir))
+
+
+def declaration_type_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.declaration_type_cost_summary(fact_table(spark, tables_dir))
+
+
+def state_project_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.state_project_funding(typed_public_assistance(spark, tables_dir))
+
+
+def project_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.project_size_distribution(typed_public_assistance(spark, tables_dir))
+
+
+def monthly_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_declarations(typed_declarations(spark, tables_dir))
+
+
+# -- profiling -------------------------------------------------------------------------
+
+def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.model_data(fact_table(spark, tables_dir))
+
+
+def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = _raw_tables(spark, tables_dir)
+    tables["fact_table"] = fact_table(spark, tables_dir)
+    tables["model_data"] = model_table(spark, tables_dir)
+    return profiling.table_shape(tables)
+
+
+def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_counts(fact_table(spark, tables_dir))
+
+
+def null_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.null_ratios(model_table(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.column_profile(fact_table(spark, tables_dir))
+
+
+# -- command-line jobs and exchange ------------------------------------------------------
+
+def build_model_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the model-data job on the folder; returns the 13-column table."""
+    out = _work_dir(spark, "model_data", tables_dir) + "/model_data.csv"
+    return pipeline.run_model_data_job(spark, out, input_dir=tables_dir).model_data
+
+
+def fact_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the fact table as headed CSV and read it back with its schema."""
+    fact = fact_table(spark, tables_dir)
+    out = _work_dir(spark, "fact_csv", tables_dir)
+    csv_io.write_csv(fact, out)
+    return csv_io.read_typed_csv(spark, out, fact.schema)
+
+
+# -- ingestion ------------------------------------------------------------------------------
+
+def _pages(spark: SparkSession, d: str) -> DataFrame:
+    return read_raw(spark, d, "api_pages")
+
+
+def page_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.page_fetch_outcomes(_pages(spark, tables_dir))
+
+
+def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.page_records(_pages(spark, tables_dir))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.run_summary(_pages(spark, tables_dir))
+
+
+def ingest_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.ingest_declarations(_pages(spark, tables_dir))
+
+
+def ingest_public_assistance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.ingest_public_assistance(_pages(spark, tables_dir))
+
+
+def ingest_disaster_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingestion.ingest_disaster_summaries(_pages(spark, tables_dir), _decl(spark, tables_dir))
+
+
+def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all three datasets into the staging area and report rows written."""
+    landing = _work_dir(spark, "landed", tables_dir)
+    return ingestion.ingest_all_datasets(_pages(spark, tables_dir), _decl(spark, tables_dir), landing)

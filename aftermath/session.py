@@ -74,3 +74,27 @@ def input_fingerprint(path: str) -> str:
             st = os.stat(full)
             parts.append(f"{entry}:{st.st_size}:{int(st.st_mtime)}")
     return "|".join(parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Jobs with vectorised Python steps (page unwrapping, tree attributions,
+    streaming state) run code from this package on executors.  When the
+    package is not installed there, this zips it once per application and
+    adds it with ``addPyFile``.
+    """
+    import shutil
+    import tempfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="run-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "aftermath"), "zip", os.path.dirname(package_dir), "aftermath")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
