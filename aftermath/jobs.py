@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
-from aftermath.plans import cleaning, exploration, ingestion, pipeline, reports, validation
+from aftermath.plans import cleaning, exploration, ingestion, modeling, pipeline, reports, validation
 from aftermath.session import input_fingerprint, shared_dir, stage
 from aftermath.sources import csv as csv_io
 from aftermath.sources import typed
@@ -358,3 +359,194 @@ def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all three datasets into the staging area and report rows written."""
     landing = _work_dir(spark, "landed", tables_dir)
     return ingestion.ingest_all_datasets(_pages(spark, tables_dir), _decl(spark, tables_dir), landing)
+
+
+# -- modelling ----------------------------------------------------------------------------
+
+_MODELS: dict[tuple[str, str], dict] = {}
+
+
+def _bundle(spark: SparkSession, tables_dir: str) -> dict:
+    """Design, split table and fitted models, shared by the modelling jobs of one application."""
+    key = (spark.sparkContext.applicationId, input_fingerprint(tables_dir))
+    bundle = _MODELS.get(key)
+    if bundle is None:
+        fact = fact_table(spark, tables_dir)
+        design = modeling.learn_design(fact)
+        split = stage(spark, modeling.train_test_split(cleaning.feature_label_table(fact)), "split", key[1])
+        bundle = {"design": design, "split": split}
+        _MODELS[key] = bundle
+    return bundle
+
+
+def _encoded(bundle: dict, design=None) -> tuple[DataFrame, DataFrame]:
+    enc = modeling.encode(bundle["split"], design or bundle["design"])
+    return enc.where("split = 'train'"), enc.where("split = 'test'")
+
+
+def _fitted(spark: SparkSession, tables_dir: str, name: str):
+    bundle = _bundle(spark, tables_dir)
+    if name not in bundle:
+        if name == "linear":
+            train, _ = _encoded(bundle)
+            bundle[name] = modeling.fit_linear(train)
+        elif name == "forest":
+            train, _ = _encoded(bundle)
+            bundle[name] = _saved(spark, tables_dir, "forest", modeling.fit_forest(train))
+        else:
+            reduced = bundle["design"].without("declarationType")
+            bundle["reduced_design"] = reduced
+            train, _ = _encoded(bundle, reduced)
+            bundle[name] = _saved(spark, tables_dir, "forest_without_declaration_type", modeling.fit_forest(train))
+    return bundle[name]
+
+
+def _saved(spark: SparkSession, tables_dir: str, name: str, model):
+    """Keep a fitted model in the shared folder for later jobs."""
+    if shared_dir(spark) is not None:
+        model.write().overwrite().save(_work_dir(spark, f"model_{name}", tables_dir))
+    return model
+
+
+def _design_for(bundle: dict, name: str):
+    return bundle["reduced_design"] if name == "forest_without_declaration_type" else bundle["design"]
+
+
+def _scores(spark: SparkSession, tables_dir: str, name: str, rows: str = "test") -> DataFrame:
+    bundle = _bundle(spark, tables_dir)
+    model = _fitted(spark, tables_dir, name)
+    train, test = _encoded(bundle, _design_for(bundle, name))
+    return model.transform(test if rows == "test" else train)
+
+
+def indicator_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.indicator_vocabulary(fact_table(spark, tables_dir))
+
+
+def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundle = _bundle(spark, tables_dir)
+    return modeling.design_matrix(cleaning.feature_label_table(fact_table(spark, tables_dir)), bundle["design"])
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _bundle(spark, tables_dir)["split"]
+
+
+def disaster_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return modeling.disaster_split(fact_table(spark, tables_dir))
+
+
+def _split_counts(bundle: dict) -> DataFrame:
+    return bundle["split"].agg(
+        F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
+        F.count_if(F.col("split") == "test").cast("bigint").alias("n_test"),
+    )
+
+
+def linear_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundle = _bundle(spark, tables_dir)
+    train_m = modeling.regression_metrics(_scores(spark, tables_dir, "linear", "train"))
+    test_m = modeling.regression_metrics(_scores(spark, tables_dir, "linear", "test"))
+    return train_m.select(
+        F.lit(len(bundle["design"].names)).cast("int").alias("n_features"),
+        F.col("n").cast("bigint").alias("n_train"),
+        F.col("rmse").alias("train_rmse"),
+        test_m.select("rmse").scalar().alias("test_rmse"),
+        test_m.select("r2").scalar().alias("test_r2"),
+    )
+
+
+def forest_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train_m = modeling.regression_metrics(_scores(spark, tables_dir, "forest", "train"))
+    test_m = modeling.regression_metrics(_scores(spark, tables_dir, "forest", "test"))
+    return train_m.select(
+        F.lit(modeling.FOREST_PARAMS["numTrees"]).cast("int").alias("n_trees"),
+        F.lit(modeling.FOREST_PARAMS["maxDepth"]).cast("int").alias("max_depth"),
+        F.col("n").cast("bigint").alias("n_train"),
+        F.col("rmse").alias("train_rmse"),
+        test_m.select("rmse").scalar().alias("test_rmse"),
+        test_m.select("r2").scalar().alias("test_r2"),
+    )
+
+
+def train_cost_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Linear model, forest and forest without declaration type on one split."""
+    bundle = _bundle(spark, tables_dir)
+    counts = _split_counts(bundle)
+    parts = []
+    for name in ("linear", "forest", "forest_without_declaration_type"):
+        m = modeling.regression_metrics(_scores(spark, tables_dir, name, "test"))
+        parts.append(m.select(F.lit(name).alias("model"), "rmse", "r2"))
+    metrics = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return metrics.select(
+        "model",
+        counts.select("n_train").scalar().alias("n_train"),
+        counts.select("n_test").scalar().alias("n_test"),
+        "rmse",
+        "r2",
+    )
+
+
+def declaration_type_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundle = _bundle(spark, tables_dir)
+    parts = []
+    for variant, name in (("full", "forest"), ("without_declaration_type", "forest_without_declaration_type")):
+        m = modeling.regression_metrics(_scores(spark, tables_dir, name, "test"))
+        n_features = len(_design_for(bundle, name).names)
+        parts.append(m.select(
+            F.lit(variant).alias("variant"),
+            F.lit(n_features).cast("int").alias("n_features"),
+            F.col("n").cast("bigint").alias("n_test"),
+            F.col("rmse").alias("test_rmse"),
+            F.col("r2").alias("test_r2"),
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundle = _bundle(spark, tables_dir)
+    return modeling.importances(spark, _fitted(spark, tables_dir, "forest"), bundle["design"])
+
+
+def model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parts = []
+    for name in ("linear", "forest"):
+        scored = _scores(spark, tables_dir, name, "test")
+        parts.append(scored.select(
+            F.lit(name).alias("model"),
+            F.col("y").alias("actual"),
+            F.col("prediction").alias("predicted"),
+            (F.col("y") - F.col("prediction")).alias("residual"),
+        ))
+    return parts[0].unionByName(parts[1])
+
+
+def _linear_coefficients(spark: SparkSession, tables_dir: str) -> tuple[float, dict[str, float]]:
+    bundle = _bundle(spark, tables_dir)
+    model = _fitted(spark, tables_dir, "linear")
+    return float(model.intercept), dict(zip(bundle["design"].names, model.coefficients.toArray().tolist()))
+
+
+def linear_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every model row with the fitted linear coefficients."""
+    intercept, weights = _linear_coefficients(spark, tables_dir)
+    table = cleaning.feature_label_table(fact_table(spark, tables_dir))
+    return modeling.linear_scoring(table, _bundle(spark, tables_dir)["design"], intercept, weights)
+
+
+def scoring_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    intercept, weights = _linear_coefficients(spark, tables_dir)
+    table = cleaning.feature_label_table(fact_table(spark, tables_dir))
+    return modeling.scoring_metrics(table, _bundle(spark, tables_dir)["design"], intercept, weights)
+
+
+def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bundle = _bundle(spark, tables_dir)
+    model = _fitted(spark, tables_dir, "forest")
+    table = cleaning.feature_label_table(fact_table(spark, tables_dir))
+    scored = model.transform(modeling.encode(table, bundle["design"]))
+    return scored.select(
+        *table.columns,
+        F.col("prediction"),
+        (F.exp(F.col("prediction")) - 1).alias("predicted_cost"),
+    )
