@@ -550,3 +550,21 @@ def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("prediction"),
         (F.exp(F.col("prediction")) - 1).alias("predicted_cost"),
     )
+
+
+# -- streaming ----------------------------------------------------------------------------
+
+def stream_project_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming rollup over the project table and return its final state."""
+    from aftermath.streaming import project_rollup as stream
+
+    work = _work_dir(spark, "stream_project_rollup", tables_dir)
+    return stream.run_to_completion(spark, f"{tables_dir.rstrip('/')}/public_assistance.parquet*", work)
+
+
+def stream_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the streaming page ingestion over the recorded responses; return emitted records."""
+    from aftermath.streaming import page_records as stream
+
+    work = _work_dir(spark, "stream_page_records", tables_dir)
+    return stream.run_to_completion(spark, f"{tables_dir.rstrip('/')}/api_pages.parquet*", work)

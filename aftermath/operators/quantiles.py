@@ -34,9 +34,14 @@ def _names(prefix: str, probs: Sequence[float]) -> list[str]:
     return [f"{prefix}{i}" for i in range(len(probs))]
 
 
-def value_ranks(df: DataFrame, keys: Sequence[str], value: str, num_partitions: int | None = None) -> DataFrame:
+def value_ranks(
+    df: DataFrame, keys: Sequence[str], value: str, num_partitions: int | None = None, weight: str | None = None
+) -> DataFrame:
     """Distinct ``(keys, value)`` pairs with their 0-based rank interval.
 
+    ``weight`` names a column of row multiplicities (pre-aggregated counts);
+    by default every row counts once.
+
     Returns ``keys, value, _w, _lo, _hi, _n``: the value occupies ranks
     ``_lo .. _hi`` (inclusive) among the group's ``_n`` non-null values.
     """
@@ -46,7 +51,7 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str, num_partitions:
     pairs = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_w"))
+        .agg((F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))).alias("_w"))
         .repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())
         .withColumn("_pid", F.spark_partition_id())
     )
@@ -88,6 +93,7 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str] | None = None,
     num_partitions: int | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of ``value`` per group.
 
@@ -99,7 +105,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     names = list(names or _names("q", probs))
-    ranks = value_ranks(df, keys, value, num_partitions)
+    ranks = value_ranks(df, keys, value, num_partitions, weight)
     h = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
     lo_idx = [F.floor(x) for x in h]
     hi_idx = [F.ceil(x) for x in h]
@@ -147,9 +153,11 @@ def approx_quantiles(
     return out.select(*keys, *[F.col("_q")[i].alias(name) for i, name in enumerate(names)], "n")
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_median(
+    df: DataFrame, keys: Sequence[str], value: str, name: str = "median", weight: str | None = None
+) -> DataFrame:
     """Exact median per group (mean of the two middle values for even counts)."""
-    return exact_quantiles(df, keys, value, [0.5], [name]).drop("n")
+    return exact_quantiles(df, keys, value, [0.5], [name], weight=weight).drop("n")
 
 
 def quantile_column_sql(value: str, p: float) -> str:
