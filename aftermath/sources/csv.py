@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# The reader maps a quoted empty field to this marker (an unquoted empty field
+# is null), and the marker is then turned back into an empty string.
+_EMPTY_MARKER = "\u0000"
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -35,18 +38,36 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
 
     Columns absent from the file become null text; extra columns are ignored.
     """
-    df = spark.read.options(**_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path)
+    df = (
+        spark.read.options(**_OPTIONS)
+        .option("multiLine", "true")
+        .option("inferSchema", "false")
+        .option("emptyValue", _EMPTY_MARKER)
+        .csv(path)
+    )
     present = set(df.columns)
-    return df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
+    return _restore_empty(
+        df.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns])
+    )
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema, failing on malformed rows."""
-    return (
+    df = (
         spark.read.options(**_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("enforceSchema", "false")
+        .option("emptyValue", _EMPTY_MARKER)
         .schema(schema)
         .csv(path)
     )
+    return _restore_empty(df)
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    """Turn the quoted-empty marker back into an empty string in text columns."""
+    text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
+    return df.select(
+        *[F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns]
+    )
