@@ -17,3 +17,14 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
 
 
 LOG1P_SQL = "(CASE WHEN {c} > -1 THEN ln(1 + {c}) END)"
+
+
+def pearson(x: str, y: str) -> Column:
+    """Pearson correlation as an aggregate; null when either variance is 0.
+
+    Written with ``covar_pop`` and ``var_pop`` and a guarded division, because
+    ``corr`` raises on a zero variance when ANSI mode is on.
+    """
+    vx, vy = F.var_pop(x), F.var_pop(y)
+    r = F.try_divide(F.covar_pop(x, y), F.sqrt(vx * vy))
+    return F.when((vx > 0) & (vy > 0), r)

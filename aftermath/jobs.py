@@ -524,7 +524,7 @@ def model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _linear_coefficients(spark: SparkSession, tables_dir: str) -> tuple[float, dict[str, float]]:
     bundle = _bundle(spark, tables_dir)
     model = _fitted(spark, tables_dir, "linear")
-    return float(model.intercept), dict(zip(bundle["design"].names, model.coefficients.toArray().tolist()))
+    return float(model.intercept), dict(zip(bundle["design"].names, [float(c) for c in model.coefficients]))
 
 
 def linear_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -568,3 +568,48 @@ def stream_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = _work_dir(spark, "stream_page_records", tables_dir)
     return stream.run_to_completion(spark, f"{tables_dir.rstrip('/')}/api_pages.parquet*", work)
+
+
+# -- attribution ------------------------------------------------------------------------------
+
+def _attribution_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aftermath.operators.treeshap import read_forest
+    from aftermath.plans import attribution
+
+    bundle = _bundle(spark, tables_dir)
+    if "attributions" not in bundle:
+        model = _fitted(spark, tables_dir, "forest")
+        trees = read_forest(spark, _work_dir(spark, "model_forest", tables_dir))
+        key = input_fingerprint(tables_dir)
+        rows = stage(
+            spark,
+            bundle["split"].select(*cleaning.PREDICTORS).withColumn("row_id", F.monotonically_increasing_id()),
+            "attribution_rows",
+            key,
+        )
+        vectors = stage(
+            spark,
+            rows.select(*cleaning.PREDICTORS).distinct().withColumn("_vec", F.monotonically_increasing_id()),
+            "attribution_vectors",
+            key,
+        )
+        long = attribution.attributions(spark, trees, model.numFeatures, bundle["design"], rows, vectors)
+        bundle["attributions"] = stage(spark, long, "attributions", key)
+    return bundle["attributions"]
+
+
+def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path-dependent Shapley attributions of the forest for every model row."""
+    return _attribution_rows(spark, tables_dir).select("row_id", "feature", "shap_value", "prediction", "base_value")
+
+
+def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution, with direction of effect."""
+    from aftermath.plans import attribution
+
+    return attribution.shap_summary(_attribution_rows(spark, tables_dir))
+
+
+def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exploration figures over the fact table as one long table."""
+    return exploration.exploration_report(fact_table(spark, tables_dir))

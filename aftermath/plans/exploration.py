@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.functions.incidents import incident_group, incident_group_sql
+from aftermath.functions.numeric import pearson
 from aftermath.operators.quantiles import approx_quantiles, exact_quantiles
 from aftermath.operators.ranking import global_row_number, rank_within, top_n
 from aftermath.plans.cleaning import FACT_CTES
@@ -225,7 +226,7 @@ def pair_correlation(fact: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("n"),
                 F.avg("x").alias("x_mean"),
                 F.avg("y").alias("y_mean"),
-                F.corr("x", "y").alias("_r"),
+                pearson("x", "y").alias("_r"),
                 F.var_pop("x").alias("_vx"),
                 F.var_pop("y").alias("_vy"),
             ).select(
@@ -376,3 +377,58 @@ SELECT x_column, 'log_target_total_cost' AS y_column, count(*) AS n, avg(x) AS x
        CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
 FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x_column
 """
+
+
+def exploration_report(fact: DataFrame) -> DataFrame:
+    """The exploration figures as one long table: ``section, item, measure, value``.
+
+    Sections: covered years, category counts, top states with their mean cost,
+    yearly mean cost, the p99 threshold and extreme-event counts, box-plot
+    quartiles, the four target histograms and the pair correlations.  Each
+    section is a small aggregate of the fact table; the union stays small.
+    """
+    def long(df: DataFrame, section: str, item, measures: dict) -> DataFrame:
+        parts = [
+            df.select(
+                F.lit(section).alias("section"),
+                item.cast("string").alias("item"),
+                F.lit(name).alias("measure"),
+                expr.cast("double").alias("value"),
+            )
+            for name, expr in measures.items()
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    years = year_range(fact)
+    counts = category_counts(fact)
+    tops = top_state_mean_cost(fact)
+    yearly = yearly_mean_cost(fact)
+    p99 = cost_p99(fact)
+    by_year = extremes_by_year(fact)
+    by_group = extremes_by_group(fact)
+    boxes = box_stats(fact)
+    hist = target_histograms(fact)
+    corr = pair_correlation(fact)
+    sections = [
+        long(years, "years", F.lit("declaration_year"), {"first": F.col("first_year"), "last": F.col("last_year")}),
+        long(counts, "category_counts", F.concat_ws("=", "column_name", "value"), {"rows": F.col("rows"), "rank": F.col("rank")}),
+        long(tops, "top_states", F.col("state"), {"rows": F.col("rows"), "mean_total_cost": F.col("mean_total_cost"),
+                                                   "frequency_rank": F.col("frequency_rank"), "cost_rank": F.col("cost_rank")}),
+        long(yearly, "yearly_mean_cost", F.col("declaration_year"), {"rows": F.col("rows"), "mean_total_cost": F.col("mean_total_cost")}),
+        long(p99, "extreme_threshold", F.lit(COST), {"p99": F.col("p99_total_cost"), "n": F.col("n")}),
+        long(by_year, "extremes_by_year", F.col("declaration_year"), {"rows": F.col("extreme_rows"), "disasters": F.col("extreme_disasters")}),
+        long(by_group, "extremes_by_group", F.col("incident_group"), {"rows": F.col("extreme_rows")}),
+        long(boxes, "box_stats", F.concat_ws("=", "dimension", "value"), {
+            "n": F.col("n"), "q1": F.col("q1"), "median": F.col("median"), "q3": F.col("q3"),
+            "lower_whisker": F.col("lower_whisker"), "upper_whisker": F.col("upper_whisker"), "outliers": F.col("outliers")}),
+        long(hist, "histograms", F.concat_ws("#", F.col("target"), F.col("bin").cast("string")), {
+            "lower": F.col("lower"), "upper": F.col("upper"), "rows": F.col("rows")}),
+        long(corr, "pair_correlation", F.col("x_column"), {"n": F.col("n"), "correlation": F.col("correlation")}),
+    ]
+    out = sections[0]
+    for s in sections[1:]:
+        out = out.unionByName(s)
+    return out

@@ -85,3 +85,41 @@ def test_disaster_split_keeps_disasters_whole(spark, data_root):
     share = sum(1 for r in split if r["split"] == "test") / len(split)
     assert abs(share - 0.2) <= 0.01 + 3 * math.sqrt(0.16 / len(split))
     assert len({r["disasterNumber"] for r in split}) == len(split)
+
+
+def test_attributions_add_up_and_summary_agrees(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    shap = jobs.tree_shap(spark, tables)
+    per_row = shap.groupBy("row_id").agg(
+        F.sum("shap_value").alias("s"), F.first("prediction").alias("p"), F.first("base_value").alias("b"), F.count("*").alias("k")
+    )
+    worst, rows, lo, hi = per_row.agg(F.max(F.abs(F.col("b") + F.col("s") - F.col("p"))), F.count("*"), F.min("k"), F.max("k")).collect()[0]
+    bundle = jobs._bundle(spark, tables)
+    assert worst < 1e-6 and lo == hi == len(bundle["design"].names)
+    assert rows == bundle["split"].count()
+    unused = {r["feature"] for r in jobs.feature_importance(spark, tables).collect() if r["importance"] == 0}
+    assert shap.where(F.col("feature").isin(*unused) & (F.col("shap_value") != 0)).count() == 0 if unused else True
+    summary = {r["feature"]: r for r in jobs.shap_summary(spark, tables).collect()}
+    means = {r["feature"]: r["m"] for r in shap.groupBy("feature").agg(F.avg(F.abs("shap_value")).alias("m")).collect()}
+    assert all(math.isclose(summary[f]["mean_abs_shap"], m, rel_tol=1e-9, abs_tol=1e-12) for f, m in means.items())
+
+
+def test_attribution_rejects_mismatched_design(spark):
+    from aftermath.plans.attribution import attributions
+
+    design = modeling.Design((("state_TX", "state", "TX"),))
+    try:
+        attributions(spark, [], 99, design, None, None)
+    except ValueError:
+        return
+    raise AssertionError("a design of another width must be rejected")
+
+
+def test_linear_scoring_matches_the_fitted_model(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    scored = jobs.linear_scoring(spark, tables)
+    metrics = jobs.scoring_metrics(spark, tables).collect()[0]
+    rows = scored.collect()
+    err = [((r["label"] or 0.0) - r["prediction"]) ** 2 for r in rows]
+    assert metrics["n"] == len(rows)
+    assert math.isclose(metrics["rmse"], math.sqrt(sum(err) / len(err)), rel_tol=1e-9, abs_tol=1e-12)
