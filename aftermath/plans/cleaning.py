@@ -346,3 +346,47 @@ FACT_TABLE_SQL = f"WITH {FACT_CTES} SELECT * FROM fact"
 MODEL_DATA_SQL = f"WITH {FACT_CTES} SELECT {', '.join(MODEL_COLUMNS)} FROM fact"
 
 FEATURE_LABEL_TABLE_SQL = f"WITH {FACT_CTES} SELECT {', '.join(PREDICTORS)}, {LABEL} AS label FROM fact"
+
+
+# Profiles of the fact and model tables.
+_FACT_TYPES = {
+    **{c: "bigint" for c in ("disasterNumber", "declaration_year", "declaration_month", "declaration_quarter",
+                             "incident_duration_days", "declaration_lag_days", "state_disaster_frequency",
+                             "pa_project_count", "large", "small")},
+    **{c: "string" for c in ("state", "incidentType", "declarationType")},
+    **{c: "timestamp_ntz" for c in ("declarationDate", "incidentBeginDate", "incidentEndDate")},
+    **{c: "int" for c in ("incident_open_flag", *MISSING_FLAGS)},
+}
+FACT_COLUMN_TYPES = {c: _FACT_TYPES.get(c, "double") for c in FACT_COLUMNS}
+
+NULL_COUNTS_SQL = f"WITH {FACT_CTES} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls FROM fact" for c in FACT_COLUMNS
+)
+
+NULL_RATIOS_SQL = f"WITH {FACT_CTES}, r AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, coalesce(count(*) FILTER (WHERE {c} IS NULL) / nullif(count(*), 0), 0.0) AS null_ratio FROM fact"
+    for c in MODEL_COLUMNS
+) + ") SELECT column_name, null_ratio, CAST(row_number() OVER (ORDER BY null_ratio DESC, column_name) AS INTEGER) AS rank FROM r"
+
+COLUMN_PROFILE_SQL = f"WITH {FACT_CTES} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({i} AS INTEGER) AS position, '{t}' AS data_type, count({c}) AS non_null, "
+    f"{'true' if t in ('bigint', 'int', 'double') else 'false'} AS numeric FROM fact"
+    for i, (c, t) in enumerate(FACT_COLUMN_TYPES.items(), start=1)
+)
+
+TABLE_SHAPE_SQL = f"""
+WITH {FACT_CTES}
+SELECT 'declarations' AS table_name, (SELECT count(*) FROM declarations) AS rows, CAST(7 AS INTEGER) AS columns
+UNION ALL SELECT 'disaster_summaries', (SELECT count(*) FROM disaster_summaries), 6
+UNION ALL SELECT 'public_assistance', (SELECT count(*) FROM public_assistance), 7
+UNION ALL SELECT 'fact_table', (SELECT count(*) FROM fact), 36
+UNION ALL SELECT 'model_data', (SELECT count(*) FROM fact), 13
+"""
+
+STREAM_PROJECT_ROLLUP_SQL = f"""
+WITH {TYPED_CTES}, {_ROLLUP_CTE}
+SELECT disasterNumber, pa_project_count, pa_total_obligated_sum, pa_total_obligated_mean, pa_total_obligated_median,
+       pa_total_obligated_max, large, small,
+       CASE WHEN large + small = 0 THEN 0.0 ELSE large / (large + small) END AS large_project_ratio
+FROM rollup
+"""
