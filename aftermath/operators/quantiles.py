@@ -44,12 +44,16 @@ def value_ranks(
 
     Returns ``keys, value, _w, _lo, _hi, _n``: the value occupies ranks
     ``_lo .. _hi`` (inclusive) among the group's ``_n`` non-null values.
+    Rows with a null key are skipped, as grouped statistics skip null groups.
     """
     keys = list(keys)
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    present = F.col(value).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
     pairs = (
-        df.where(F.col(value).isNotNull())
+        df.where(present)
         .groupBy(*keys, value)
         .agg((F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))).alias("_w"))
         .repartitionByRange(parts, *[F.col(k).asc_nulls_first() for k in keys], F.col(value).asc())

@@ -29,6 +29,9 @@ NUMERIC = tuple(c for c in PREDICTORS if c not in CATEGORICAL)
 TEST_FRACTION = 0.2
 SEED = 42
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 10, "seed": SEED, "featureSubsetStrategy": "all", "maxBins": 64}
+# Training speed only: node ids cached between levels, and a larger budget so
+# more nodes are split per pass over the data.
+FOREST_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 
 
 def indicator_vocabulary(table: DataFrame) -> DataFrame:
@@ -105,14 +108,24 @@ def disaster_split(fact: DataFrame, test_fraction: float = TEST_FRACTION, seed:
 
 def fit_linear(train: DataFrame):
     """Least squares with intercept and no penalty (minimum-norm when collinear)."""
-    return fit_least_squares(train, "features", "y")
+    return fit_least_squares(spread(train), "features", "y")
+
+
+def spread(train: DataFrame) -> DataFrame:
+    """Give iterative training at least one partition per core.
+
+    A small staged table is a single file and so a single task; tree and
+    least-squares passes over it would then use one core.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return train.repartition(cores) if train.rdd.getNumPartitions() < cores else train
 
 
 def fit_forest(train: DataFrame, **overrides):
     """Bagged regression trees considering every feature at each split."""
-    params = {**FOREST_PARAMS, **overrides}
+    params = {**FOREST_PARAMS, **FOREST_TUNING, **overrides}
     rf = RandomForestRegressor(featuresCol="features", labelCol="y", **params)
-    return rf.fit(train)
+    return rf.fit(spread(train))
 
 
 def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "prediction") -> DataFrame:
