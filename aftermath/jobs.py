@@ -613,3 +613,8 @@ def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exploration figures over the fact table as one long table."""
     return exploration.exploration_report(fact_table(spark, tables_dir))
+
+
+def pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two-dimensional bin counts behind the project-count and duration scatter plots."""
+    return exploration.pair_density(fact_table(spark, tables_dir))

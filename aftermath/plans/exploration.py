@@ -432,3 +432,44 @@ def exploration_report(fact: DataFrame) -> DataFrame:
     for s in sections[1:]:
         out = out.unionByName(s)
     return out
+
+
+def pair_density(fact: DataFrame, bins: int = 20) -> DataFrame:
+    """Scatter density of project count and incident duration against log total cost."""
+    from aftermath.operators.histogram import pair_histogram
+
+    y = "log_target_total_cost"
+    long = fact.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("pa_project_count").alias("x_column"), F.col("pa_project_count").cast("double").alias("x"), F.col(y).alias("y")),
+                F.struct(F.lit("incident_duration_days").alias("x_column"), F.col("incident_duration_days").cast("double").alias("x"), F.col(y).alias("y")),
+            )
+        ).alias("_p")
+    ).select("_p.*")
+    return pair_histogram(long, "x_column", "x", "y", bins).withColumn("y_column", F.lit(y)).select(
+        "x_column", "y_column", "x_bin", "y_bin", "x_lower", "x_upper", "y_lower", "y_upper", "rows"
+    )
+
+
+PAIR_DENSITY_SQL = f"""
+WITH {FACT_CTES},
+pairs AS (
+  SELECT 'pa_project_count' AS x_column, CAST(pa_project_count AS DOUBLE) AS x, log_target_total_cost AS y FROM fact
+  UNION ALL SELECT 'incident_duration_days', CAST(incident_duration_days AS DOUBLE), log_target_total_cost FROM fact),
+c AS (SELECT * FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL),
+e AS (SELECT x_column,
+             CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS xlo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS xhi,
+             CASE WHEN min(y) = max(y) THEN min(y) - 0.5 ELSE min(y) END AS ylo,
+             CASE WHEN min(y) = max(y) THEN max(y) + 0.5 ELSE max(y) END AS yhi
+      FROM c GROUP BY x_column),
+b AS (SELECT c.x_column, xlo, (xhi - xlo) / 20 AS xw, ylo, (yhi - ylo) / 20 AS yw,
+             CAST(least(20, 1 + floor((x - xlo) / ((xhi - xlo) / 20))) AS INTEGER) AS x_bin,
+             CAST(least(20, 1 + floor((y - ylo) / ((yhi - ylo) / 20))) AS INTEGER) AS y_bin
+      FROM c JOIN e ON c.x_column = e.x_column)
+SELECT x_column, 'log_target_total_cost' AS y_column, x_bin, y_bin,
+       xlo + (x_bin - 1) * xw AS x_lower, xlo + x_bin * xw AS x_upper,
+       ylo + (y_bin - 1) * yw AS y_lower, ylo + y_bin * yw AS y_upper, count(*) AS rows
+FROM b GROUP BY x_column, x_bin, y_bin, xlo, xw, ylo, yw
+"""
