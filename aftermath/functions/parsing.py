@@ -43,15 +43,16 @@ def is_missing_text(c: str | Column) -> Column:
 def parse_instant(c: str | Column) -> Column:
     """Parse an API date text to ``timestamp_ntz`` holding UTC; null if unreadable.
 
-    The text is upper-cased and must match ``INSTANT_PATTERN``; calendar checks
-    (month 13, February 30, hour 24) are left to the cast, which yields null.
+    The text is upper-cased and must match ``INSTANT_PATTERN``; the ``T`` and
+    ``Z`` are then dropped and calendar checks (month 13, February 30,
+    hour 24) are left to the cast, which yields null.  Year 0000 is treated
+    as unreadable: clients such as Python's ``datetime`` cannot hold it.  One regular-expression
+    test per value; the rest is plain string replacement.
     """
     u = F.upper(_col(c))
-    day = F.regexp_extract(u, INSTANT_PATTERN, 1)
-    clock = F.regexp_extract(u, INSTANT_PATTERN, 3)
-    frac = F.regexp_extract(u, INSTANT_PATTERN, 4)
-    text = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock), frac)
-    return F.when(u.rlike(INSTANT_PATTERN), text.try_cast("timestamp_ntz")).cast("timestamp_ntz")
+    text = F.replace(F.replace(u, F.lit("T"), F.lit(" ")), F.lit("Z"), F.lit(""))
+    readable = u.rlike(INSTANT_PATTERN) & ~u.startswith("0000")
+    return F.when(readable, text.try_cast("timestamp_ntz")).cast("timestamp_ntz")
 
 
 def is_instant(c: str | Column) -> Column:
@@ -77,7 +78,7 @@ _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS
 NULL_TOKENS_SQL = "CASE WHEN {c} IN (" + _TOKENS_SQL + ") THEN NULL ELSE {c} END"
 IS_MISSING_SQL = "({c} IS NULL OR trim({c}, ' \t\r\n') = '' OR {c} IN (" + _TOKENS_SQL + "))"
 PARSE_INSTANT_SQL = (
-    "(CASE WHEN regexp_full_match(upper({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d{{1,6}})?)?Z?') "
+    "(CASE WHEN NOT starts_with(upper({c}), '0000') AND regexp_full_match(upper({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d{{1,6}})?)?Z?') "
     "THEN TRY_CAST(replace(replace(upper({c}), 'Z', ''), 'T', ' ') AS TIMESTAMP) END)"
 )
 PARSE_AMOUNT_SQL = (
