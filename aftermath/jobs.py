@@ -443,29 +443,39 @@ def _split_counts(bundle: dict) -> DataFrame:
     )
 
 
+def _train_test_metrics(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Train and test metrics of one model from a single scoring pass over the split table."""
+    bundle = _bundle(spark, tables_dir)
+    model = _fitted(spark, tables_dir, name)
+    scored = model.transform(modeling.encode(bundle["split"], _design_for(bundle, name)))
+    m = modeling.regression_metrics(scored, by="split")
+    return m.agg(
+        F.max(F.when(F.col("split") == "train", F.col("n"))).cast("bigint").alias("n_train"),
+        F.max(F.when(F.col("split") == "train", F.col("rmse"))).alias("train_rmse"),
+        F.max(F.when(F.col("split") == "test", F.col("rmse"))).alias("test_rmse"),
+        F.max(F.when(F.col("split") == "test", F.col("r2"))).alias("test_r2"),
+    )
+
+
 def linear_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit on the training rows, with train and test errors."""
     bundle = _bundle(spark, tables_dir)
-    train_m = modeling.regression_metrics(_scores(spark, tables_dir, "linear", "train"))
-    test_m = modeling.regression_metrics(_scores(spark, tables_dir, "linear", "test"))
-    return train_m.select(
-        F.lit(len(bundle["design"].names)).cast("int").alias("n_features"),
-        F.col("n").cast("bigint").alias("n_train"),
-        F.col("rmse").alias("train_rmse"),
-        test_m.select("rmse").scalar().alias("test_rmse"),
-        test_m.select("r2").scalar().alias("test_r2"),
+    m = _train_test_metrics(spark, tables_dir, "linear")
+    return m.select(
+        F.lit(len(bundle["design"].names)).cast("int").alias("n_features"), "n_train", "train_rmse", "test_rmse", "test_r2"
     )
 
 
 def forest_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train_m = modeling.regression_metrics(_scores(spark, tables_dir, "forest", "train"))
-    test_m = modeling.regression_metrics(_scores(spark, tables_dir, "forest", "test"))
-    return train_m.select(
+    """The 100-tree forest's settings with train and test errors."""
+    m = _train_test_metrics(spark, tables_dir, "forest")
+    return m.select(
         F.lit(modeling.FOREST_PARAMS["numTrees"]).cast("int").alias("n_trees"),
         F.lit(modeling.FOREST_PARAMS["maxDepth"]).cast("int").alias("max_depth"),
-        F.col("n").cast("bigint").alias("n_train"),
-        F.col("rmse").alias("train_rmse"),
-        test_m.select("rmse").scalar().alias("test_rmse"),
-        test_m.select("r2").scalar().alias("test_r2"),
+        "n_train",
+        "train_rmse",
+        "test_rmse",
+        "test_r2",
     )
 
 

@@ -128,14 +128,14 @@ def fit_forest(train: DataFrame, **overrides):
     return rf.fit(spread(train))
 
 
-def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "prediction") -> DataFrame:
-    """``n, rmse, r2`` in one aggregation; r2 is 1 for a perfect fit, 0 for a constant label."""
+def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "prediction", by: str | None = None) -> DataFrame:
+    """``n, rmse, r2`` in one aggregation (per ``by`` group when given).
+
+    r2 is 1 for a perfect fit and 0 for a constant label that is not fitted.
+    """
     err = F.col(label) - F.col(prediction)
-    stats = scored.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(err * err).alias("_sse"),
-        F.var_pop(label).alias("_var"),
-    )
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("_sse"), F.var_pop(label).alias("_var")]
+    stats = scored.groupBy(by).agg(*aggs) if by else scored.agg(*aggs)
     sst = F.col("_var") * F.col("n")
     r2 = (
         F.when(F.col("n") == 0, F.lit(None))
@@ -143,7 +143,8 @@ def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "p
         .when(sst == 0, F.lit(0.0))
         .otherwise(1 - F.col("_sse") / sst)
     )
-    return stats.select("n", F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"), r2.cast("double").alias("r2"))
+    keep = [by] if by else []
+    return stats.select(*keep, "n", F.sqrt(F.col("_sse") / F.col("n")).alias("rmse"), r2.cast("double").alias("r2"))
 
 
 def linear_prediction(intercept: float, weights: dict[str, float], design: Design) -> Column:

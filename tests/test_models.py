@@ -61,6 +61,10 @@ def test_cost_models_on_small_tables(spark, data_root):
     assert summary["forest_without_declaration_type"]["rmse"] < baseline
     assert len({(r["n_train"], r["n_test"]) for r in summary.values()}) == 1
 
+    forest = jobs.forest_cost_model(spark, tables).collect()[0]
+    assert forest["n_trees"] == 100 and forest["max_depth"] == 10 and forest["n_train"] == lin["n_train"]
+    assert math.isclose(forest["test_rmse"], summary["forest"]["rmse"], rel_tol=1e-9)
+
     imp = jobs.feature_importance(spark, tables).collect()
     assert math.isclose(sum(r["importance"] for r in imp), 1.0, abs_tol=1e-9)
     assert {r["feature"] for r in imp} == set(bundle["design"].names)
