@@ -101,78 +101,97 @@ def feature_label_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- exploration ----------------------------------------------------------------
 
 def incident_group_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incident type in the declarations with its exploration group and row count."""
     return exploration.incident_group_map(_decl(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows per incident type, incident group, state and declaration type, ranked."""
     return exploration.category_counts(fact_table(spark, tables_dir))
 
 
 def median_cost_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident types ranked by median total recovery cost over fact rows."""
     return exploration.median_cost_by_type(fact_table(spark, tables_dir))
 
 
 def approx_median_cost_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median total cost per incident type within a 1% rank error."""
     return exploration.approx_median_cost_by_type(fact_table(spark, tables_dir))
 
 
 def top_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten states with the most fact rows."""
     return exploration.top_states(fact_table(spark, tables_dir))
 
 
 def top_state_mean_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean total cost of the ten most frequent states, with both rankings."""
     return exploration.top_state_mean_cost(fact_table(spark, tables_dir))
 
 
 def yearly_mean_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows and mean total cost per declaration year."""
     return exploration.yearly_mean_cost(fact_table(spark, tables_dir))
 
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last declaration year of the fact table."""
     return exploration.year_range(fact_table(spark, tables_dir))
 
 
 def latest_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most recently declared fact rows."""
     return exploration.latest_declarations(fact_table(spark, tables_dir))
 
 
 def costliest_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every disaster once, ranked by total recovery cost."""
     return exploration.costliest_disasters(fact_table(spark, tables_dir))
 
 
 def cost_p99(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 99th percentile of total cost over fact rows: the extreme-event threshold."""
     return exploration.cost_p99(fact_table(spark, tables_dir))
 
 
 def cost_p99_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 99th percentile of total cost within a 0.1% rank error."""
     return exploration.cost_p99_approx(fact_table(spark, tables_dir))
 
 
 def extreme_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows strictly above the 99th-percentile total cost."""
     return exploration.extreme_events(fact_table(spark, tables_dir))
 
 
 def extremes_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extreme-cost fact rows per incident group."""
     return exploration.extremes_by_group(fact_table(spark, tables_dir))
 
 
 def extremes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extreme-cost fact rows and disasters per declaration year."""
     return exploration.extremes_by_year(fact_table(spark, tables_dir))
 
 
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures of log total cost by group, month, declaration type and extreme flag."""
     return exploration.box_stats(fact_table(spark, tables_dir))
 
 
 def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures from approximate quartiles (1% rank error), whiskers exact."""
     return exploration.approx_box_stats(fact_table(spark, tables_dir))
 
 
 def target_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fifty equal-width bins for each of the four cost targets, empty bins kept."""
     return exploration.target_histograms(fact_table(spark, tables_dir))
 
 
 def pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of project count and incident duration with log total cost."""
     return exploration.pair_correlation(fact_table(spark, tables_dir))
 
 
@@ -205,92 +224,113 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact duplicate rows and distinct disasters per raw table."""
     return validation.duplicate_row_counts(_raw_tables(spark, tables_dir))
 
 
 def declarations_since_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed declaration rows declared on or after 2010-01-01 UTC."""
     return reports.declarations_since(typed_declarations(spark, tables_dir))
 
 
 def label_filter_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the fact-table joins lose: unlabelled declarations and orphan summaries and projects."""
     return validation.label_filter_losses(
         _decl(spark, tables_dir), _summ(spark, tables_dir), _pa(spark, tables_dir), fact_table(spark, tables_dir)
     )
 
 
 def distinct_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct disaster numbers of the declarations."""
     return validation.distinct_disasters(_decl(spark, tables_dir))
 
 
 def declared_disaster_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary rows whose disaster has a declaration row."""
     return validation.declared_disaster_summaries(_summ(spark, tables_dir), _decl(spark, tables_dir))
 
 
 def ihp_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Individual-assistance totals beside housing plus other-needs parts."""
     return validation.ihp_components(typed_disaster_summaries(spark, tables_dir))
 
 
 def pa_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary public-assistance amount beside the project obligations, with mismatch flags."""
     return validation.pa_reconciliation(typed_disaster_summaries(spark, tables_dir), typed_public_assistance(spark, tables_dir))
 
 
 # -- reports --------------------------------------------------------------------------
 
 def disaster_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects of the disaster with the most project rows, as stored."""
     return reports.disaster_projects(_pa(spark, tables_dir))
 
 
 def large_project_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disasters whose countable projects are mostly large."""
     return reports.large_project_disasters(_pa(spark, tables_dir))
 
 
 def missing_label_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose log total-cost label is undefined."""
     return reports.missing_label_rows(fact_table(spark, tables_dir))
 
 
 def obligated_by_disaster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total obligated project amount per disaster, ranked."""
     return reports.obligated_by_disaster(typed_public_assistance(spark, tables_dir))
 
 
 def zero_obligation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project rows whose amount is exactly zero, and all project rows."""
     return reports.zero_obligation_count(typed_public_assistance(spark, tables_dir))
 
 
 def disaster_cost_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per labelled disaster: areas, states, first declaration, costs, projects."""
     return reports.disaster_cost_profile(fact_table(spark, tables_dir))
 
 
 def incident_group_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, disasters, mean and median cost and extreme rows per incident group."""
     return reports.incident_group_cost_summary(fact_table(spark, tables_dir))
 
 
 def state_year_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows, disasters and mean cost per state and declaration year."""
     return reports.state_year_cost(fact_table(spark, tables_dir))
 
 
 def declaration_type_cost_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost by declaration type: rows, mean, median and mean log cost."""
     return reports.declaration_type_cost_summary(fact_table(spark, tables_dir))
 
 
 def state_project_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects, disasters and obligated funding per state code."""
     return reports.state_project_funding(typed_public_assistance(spark, tables_dir))
 
 
 def project_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Obligated amounts by project size class."""
     return reports.project_size_distribution(typed_public_assistance(spark, tables_dir))
 
 
 def monthly_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declaration rows, disasters and open incidents per calendar month."""
     return reports.monthly_declarations(typed_declarations(spark, tables_dir))
 
 
 # -- profiling -------------------------------------------------------------------------
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 13-column model table derived from the staged fact table."""
     return cleaning.model_data(fact_table(spark, tables_dir))
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the raw tables, the fact table and the model table."""
     tables = _raw_tables(spark, tables_dir)
     tables["fact_table"] = fact_table(spark, tables_dir)
     tables["model_data"] = model_table(spark, tables_dir)
@@ -298,14 +338,17 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per fact-table column."""
     return profiling.null_counts(fact_table(spark, tables_dir))
 
 
 def null_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing share per model-table column, most missing first."""
     return profiling.null_ratios(model_table(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, position, type and non-null count of every fact-table column."""
     return profiling.column_profile(fact_table(spark, tables_dir))
 
 
@@ -332,26 +375,32 @@ def _pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def page_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested page's fetch outcome under the retry policy, with its backoff."""
     return ingestion.page_fetch_outcomes(_pages(spark, tables_dir))
 
 
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every scanned page, with whether the run completed."""
     return ingestion.page_records(_pages(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scan run: requests, pages, records, completeness, stop offset and backoff."""
     return ingestion.run_summary(_pages(spark, tables_dir))
 
 
 def ingest_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declaration records of completed runs since 2010, as a seven-column text table."""
     return ingestion.ingest_declarations(_pages(spark, tables_dir))
 
 
 def ingest_public_assistance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project records of completed runs declared since 2010, as a six-column text table."""
     return ingestion.ingest_public_assistance(_pages(spark, tables_dir))
 
 
 def ingest_disaster_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary records of completed runs for disasters declared since 2010."""
     return ingestion.ingest_disaster_summaries(_pages(spark, tables_dir), _decl(spark, tables_dir))
 
 
@@ -420,19 +469,23 @@ def _scores(spark: SparkSession, tables_dir: str, name: str, rows: str = "test")
 
 
 def indicator_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator columns of the categorical predictors, first level dropped."""
     return modeling.indicator_vocabulary(fact_table(spark, tables_dir))
 
 
 def design_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric design columns and the zero-filled label for every model row."""
     bundle = _bundle(spark, tables_dir)
     return modeling.design_matrix(cleaning.feature_label_table(fact_table(spark, tables_dir)), bundle["design"])
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model rows with a seeded, partition-independent 80/20 split."""
     return _bundle(spark, tables_dir)["split"]
 
 
 def disaster_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded 80/20 split of disasters, keeping each disaster on one side."""
     return modeling.disaster_split(fact_table(spark, tables_dir))
 
 
@@ -498,6 +551,7 @@ def train_cost_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def declaration_type_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest against a refit without declaration-type indicators, on the same split."""
     bundle = _bundle(spark, tables_dir)
     parts = []
     for variant, name in (("full", "forest"), ("without_declaration_type", "forest_without_declaration_type")):
@@ -514,11 +568,13 @@ def declaration_type_ablation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest's impurity importances by design column, ranked."""
     bundle = _bundle(spark, tables_dir)
     return modeling.importances(spark, _fitted(spark, tables_dir, "forest"), bundle["design"])
 
 
 def model_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual minus predicted log cost of every test row for both models."""
     parts = []
     for name in ("linear", "forest"):
         scored = _scores(spark, tables_dir, name, "test")
@@ -545,12 +601,14 @@ def linear_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scoring_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the fitted linear coefficients over all model rows."""
     intercept, weights = _linear_coefficients(spark, tables_dir)
     table = cleaning.feature_label_table(fact_table(spark, tables_dir))
     return modeling.scoring_metrics(table, _bundle(spark, tables_dir)["design"], intercept, weights)
 
 
 def forest_batch_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forest predictions (log scale and dollars) for every fact row."""
     bundle = _bundle(spark, tables_dir)
     model = _fitted(spark, tables_dir, "forest")
     table = cleaning.feature_label_table(fact_table(spark, tables_dir))
