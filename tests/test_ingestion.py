@@ -152,3 +152,44 @@ def test_landing_is_rerunnable_and_honours_skip(spark, tables, scratch):
     skipped = {r["dataset"]: r for r in ingestion.ingest_all_datasets(pages, decl, scratch, {"public_assistance"}).collect()}
     assert skipped["public_assistance"]["skipped"] and skipped["public_assistance"]["rows_written"] == 0
     assert spark.read.options(header="true").csv(f"{scratch}/public_assistance").count() == first["public_assistance"]["rows_written"]
+
+
+def test_ingested_summaries_and_declarations_match_brute_force(spark, tables):
+    rows = [r.asDict() for r in spark.read.parquet(f"{tables}/api_pages.parquet").collect()]
+    _, records, complete = brute_force(rows)
+    cutoff = datetime.datetime(2010, 1, 1)
+    declared = {
+        r["disasterNumber"]
+        for r in spark.read.parquet(f"{tables}/declarations.parquet").collect()
+        if (parse_instant(r["declarationDate"]) or datetime.datetime.min) >= cutoff
+    }
+    summary_fields = ingestion.DATASET_FIELDS["disaster_summaries"]
+    decl_fields = ingestion.DATASET_FIELDS["declarations"]
+    want_summaries, want_decl = [], []
+    for run, ds, skip, i, dn, n, rec in records:
+        if not complete[run]:
+            continue
+        if ds == "disaster_summaries":
+            number = rec.get("disasterNumber")
+            if isinstance(number, IntLit) and int(number) in declared:
+                want_summaries.append(tuple(_text(rec.get(f)) for f in summary_fields))
+        if ds == "declarations":
+            when = parse_instant(rec.get("declarationDate"))
+            if when is not None and when >= cutoff:
+                want_decl.append(tuple(_text(rec.get(f)) for f in decl_fields))
+    got_summaries = [tuple(r) for r in jobs.ingest_disaster_summaries(spark, tables).collect()]
+    got_decl = [tuple(r) for r in jobs.ingest_declarations(spark, tables).collect()]
+    assert sorted(got_summaries, key=str) == sorted(want_summaries, key=str)
+    assert sorted(got_decl, key=str) == sorted(want_decl, key=str)
+
+
+def test_run_summary_matches_brute_force(spark, tables):
+    rows = [r.asDict() for r in spark.read.parquet(f"{tables}/api_pages.parquet").collect()]
+    outcome, records, complete = brute_force(rows)
+    got = {r["run_id"]: r for r in jobs.run_summary(spark, tables).collect()}
+    for run in {r["run_id"] for r in rows}:
+        mine = got[run]
+        assert mine["requests"] == sum(1 for r in rows if r["run_id"] == run)
+        assert mine["records"] == sum(1 for r in records if r[0] == run)
+        assert mine["complete"] == complete[run]
+        assert (mine["stop_skip"] is None) == complete[run]
