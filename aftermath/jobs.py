@@ -686,3 +686,8 @@ def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-dimensional bin counts behind the project-count and duration scatter plots."""
     return exploration.pair_density(fact_table(spark, tables_dir))
+
+
+def project_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly project counts by size class, the large-project share and obligated amounts."""
+    return reports.project_size_trend(typed_public_assistance(spark, tables_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.functions.incidents import incident_group, incident_group_sql
+from aftermath.functions.numeric import ratio_or_zero
 from aftermath.operators.quantiles import exact_median
 from aftermath.operators.ranking import global_row_number
 from aftermath.plans.cleaning import FACT_CTES, project_size_counts
@@ -275,3 +276,51 @@ SELECT CAST(year(declarationDate) AS BIGINT) AS declaration_year, CAST(month(dec
        count(*) FILTER (WHERE incidentEndDate IS NULL) AS open_incidents
 FROM typed_declarations WHERE declarationDate IS NOT NULL GROUP BY ALL
 """
+
+
+def project_size_trend(typed_projects: DataFrame) -> DataFrame:
+    """Per project declaration year: project counts by size, large share and amounts.
+
+    Counts follow the size-count rule (a countable project has a worksheet
+    number; sizes compare lower-cased); amounts sum the readable obligations.
+    """
+    sized = typed_projects.where(F.col("declarationDate").isNotNull()).select(
+        F.year("declarationDate").cast("bigint").alias("declaration_year"),
+        F.lower(F.col("projectSize")).alias("_size"),
+        F.col("pwNumber").isNotNull().alias("_countable"),
+        "totalObligated",
+    )
+    large = F.col("_countable") & (F.col("_size") == "large")
+    small = F.col("_countable") & (F.col("_size") == "small")
+    out = sized.groupBy("declaration_year").agg(
+        F.count(F.lit(1)).alias("projects"),
+        F.count_if(large).cast("bigint").alias("large"),
+        F.count_if(small).cast("bigint").alias("small"),
+        F.coalesce(F.sum(F.when(large, F.col("totalObligated"))), F.lit(0.0)).alias("large_obligated"),
+        F.coalesce(F.sum(F.when(small, F.col("totalObligated"))), F.lit(0.0)).alias("small_obligated"),
+    )
+    return out.select(
+        "declaration_year",
+        "projects",
+        "large",
+        "small",
+        ratio_or_zero(F.col("large"), F.col("large") + F.col("small")).alias("large_project_share"),
+        "large_obligated",
+        "small_obligated",
+    )
+
+
+PROJECT_SIZE_TREND_SQL = f"""
+WITH {TYPED_CTES},
+s AS (SELECT CAST(year(declarationDate) AS BIGINT) AS declaration_year,
+             pwNumber IS NOT NULL AND lower(projectSize) = 'large' AS is_large,
+             pwNumber IS NOT NULL AND lower(projectSize) = 'small' AS is_small, totalObligated
+      FROM typed_public_assistance WHERE declarationDate IS NOT NULL)
+SELECT declaration_year, count(*) AS projects, count(*) FILTER (WHERE is_large) AS large,
+       count(*) FILTER (WHERE is_small) AS small,
+       CASE WHEN count(*) FILTER (WHERE is_large OR is_small) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE is_large) / count(*) FILTER (WHERE is_large OR is_small) END AS large_project_share,
+       coalesce(sum(totalObligated) FILTER (WHERE is_large), 0) AS large_obligated,
+       coalesce(sum(totalObligated) FILTER (WHERE is_small), 0) AS small_obligated
+FROM s GROUP BY declaration_year
+"""
