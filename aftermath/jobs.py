@@ -423,7 +423,7 @@ def _bundle(spark: SparkSession, tables_dir: str) -> dict:
         fact = fact_table(spark, tables_dir)
         design = modeling.learn_design(fact)
         split = stage(spark, modeling.train_test_split(cleaning.feature_label_table(fact)), "split", key[1])
-        bundle = {"design": design, "split": split}
+        bundle = {"design": design, "split": split, "reduced_design": design.without("declarationType")}
         _MODELS[key] = bundle
     return bundle
 
@@ -444,12 +444,30 @@ def _fitted(spark: SparkSession, tables_dir: str, name: str):
             bundle[name] = _saved(spark, tables_dir, "forest", modeling.fit_forest(train))
         else:
             reduced = bundle["design"].without("declarationType")
-            bundle["reduced_design"] = reduced
             train, _ = _encoded(bundle, reduced)
             bundle[name] = _saved(spark, tables_dir, "forest_without_declaration_type", modeling.fit_forest(train))
     return bundle[name]
 
 
+def _prefit(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> None:
+    """Fit the missing models among ``names`` concurrently.
+
+    Each fit is a sequence of small distributed stages with driver work in
+    between; running two fits from two threads keeps the executors busy.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    bundle = _bundle(spark, tables_dir)
+    missing = [n for n in names if n not in bundle]
+    if len(missing) < 2:
+        for n in missing:
+            _fitted(spark, tables_dir, n)
+        return
+    with ThreadPoolExecutor(len(missing)) as pool:
+        for future in [pool.submit(_fitted, spark, tables_dir, n) for n in missing]:
+            future.result()
+
+
 def _saved(spark: SparkSession, tables_dir: str, name: str, model):
     """Keep a fitted model in the shared folder for later jobs."""
     if shared_dir(spark) is not None:
@@ -535,6 +553,7 @@ def forest_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_cost_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linear model, forest and forest without declaration type on one split."""
     bundle = _bundle(spark, tables_dir)
+    _prefit(spark, tables_dir, ("linear", "forest", "forest_without_declaration_type"))
     counts = _split_counts(bundle)
     parts = []
     for name in ("linear", "forest", "forest_without_declaration_type"):
@@ -553,6 +572,7 @@ def train_cost_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 def declaration_type_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest against a refit without declaration-type indicators, on the same split."""
     bundle = _bundle(spark, tables_dir)
+    _prefit(spark, tables_dir, ("forest", "forest_without_declaration_type"))
     parts = []
     for variant, name in (("full", "forest"), ("without_declaration_type", "forest_without_declaration_type")):
         m = modeling.regression_metrics(_scores(spark, tables_dir, name, "test"))
