@@ -9,6 +9,7 @@ derived from the fact table share one written copy of it per application
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -413,18 +414,23 @@ def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- modelling ----------------------------------------------------------------------------
 
 _MODELS: dict[tuple[str, str], dict] = {}
+_BUNDLE_LOCK = threading.Lock()
+_FIT_LOCKS: dict[tuple[int, str], threading.Lock] = {}
 
 
 def _bundle(spark: SparkSession, tables_dir: str) -> dict:
     """Design, split table and fitted models, shared by the modelling jobs of one application."""
     key = (spark.sparkContext.applicationId, input_fingerprint(tables_dir))
-    bundle = _MODELS.get(key)
-    if bundle is None:
-        fact = fact_table(spark, tables_dir)
-        design = modeling.learn_design(fact)
-        split = stage(spark, modeling.train_test_split(cleaning.feature_label_table(fact)), "split", key[1])
-        bundle = {"design": design, "split": split, "reduced_design": design.without("declarationType")}
-        _MODELS[key] = bundle
+    with _BUNDLE_LOCK:
+        return _MODELS.get(key) or _new_bundle(spark, tables_dir, key)
+
+
+def _new_bundle(spark: SparkSession, tables_dir: str, key: tuple[str, str]) -> dict:
+    fact = fact_table(spark, tables_dir)
+    design = modeling.learn_design(fact)
+    split = stage(spark, modeling.train_test_split(cleaning.feature_label_table(fact)), "split", key[1])
+    bundle = {"design": design, "split": split, "reduced_design": design.without("declarationType")}
+    _MODELS[key] = bundle
     return bundle
 
 
@@ -435,6 +441,13 @@ def _encoded(bundle: dict, design=None) -> tuple[DataFrame, DataFrame]:
 
 def _fitted(spark: SparkSession, tables_dir: str, name: str):
     bundle = _bundle(spark, tables_dir)
+    with _BUNDLE_LOCK:
+        lock = _FIT_LOCKS.setdefault((id(bundle), name), threading.Lock())
+    with lock:
+        return _fit_once(spark, tables_dir, bundle, name)
+
+
+def _fit_once(spark: SparkSession, tables_dir: str, bundle: dict, name: str):
     if name not in bundle:
         if name == "linear":
             train, _ = _encoded(bundle)

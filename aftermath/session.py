@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,7 @@ def shared_dir(spark: SparkSession) -> str | None:
 
 
 _STAGED: dict[tuple[str, str], str] = {}
+_STAGE_LOCK = threading.Lock()
 
 
 def stage(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
@@ -59,9 +61,10 @@ def stage(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
     app = spark.sparkContext.applicationId
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     path = f"{root}/aftermath-{app}/{name}-{digest}"
-    if _STAGED.get((app, path)) is None:
-        df.write.mode("overwrite").parquet(path)
-        _STAGED[(app, path)] = path
+    with _STAGE_LOCK:
+        if _STAGED.get((app, path)) is None:
+            df.write.mode("overwrite").parquet(path)
+            _STAGED[(app, path)] = path
     return spark.read.parquet(path)
 
 
