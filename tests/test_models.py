@@ -127,3 +127,16 @@ def test_linear_scoring_matches_the_fitted_model(spark, data_root):
     err = [((r["label"] or 0.0) - r["prediction"]) ** 2 for r in rows]
     assert metrics["n"] == len(rows)
     assert math.isclose(metrics["rmse"], math.sqrt(sum(err) / len(err)), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_least_squares_over_many_partitions(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 4))
+    y = 0.5 + x @ np.array([1.0, -2.0, 0.0, 3.0]) + rng.normal(scale=0.1, size=3000)
+    df = spark.createDataFrame([(list(map(float, a)), float(b)) for a, b in zip(x, y)], "x array<double>, y double")
+    model = fit_least_squares(df.repartition(37).select(array_to_vector("x").alias("features"), "y"))
+    beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y, rcond=None)
+    assert math.isclose(model.intercept, beta[0], rel_tol=1e-9, abs_tol=1e-12)
+    assert np.allclose(model.coefficients, beta[1:], rtol=1e-9, atol=1e-12)
