@@ -695,6 +695,7 @@ def _attribution_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             key,
         )
         long = attribution.attributions(spark, trees, model.numFeatures, bundle["design"], rows, vectors)
+        bundle["attribution_rows"] = rows
         bundle["attributions"] = stage(spark, long, "attributions", key)
     return bundle["attributions"]
 
@@ -724,3 +725,12 @@ def pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly project counts by size class, the large-project share and obligated amounts."""
     return reports.project_size_trend(typed_public_assistance(spark, tables_dir))
+
+
+def attribution_by_incident_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features drive the forest's predictions within each incident group."""
+    from aftermath.plans import attribution
+
+    long = _attribution_rows(spark, tables_dir)
+    rows = _bundle(spark, tables_dir)["attribution_rows"]
+    return attribution.attribution_by_incident_group(long, rows)

@@ -140,3 +140,22 @@ def test_least_squares_over_many_partitions(spark):
     beta, *_ = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), y, rcond=None)
     assert math.isclose(model.intercept, beta[0], rel_tol=1e-9, abs_tol=1e-12)
     assert np.allclose(model.coefficients, beta[1:], rtol=1e-9, atol=1e-12)
+
+
+def test_attribution_by_group_matches_plain_average(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    got = {(r["incident_group"], r["feature"]): r for r in jobs.attribution_by_incident_group(spark, tables).collect()}
+    shap = {(r["row_id"], r["feature"]): r["shap_value"] for r in jobs.tree_shap(spark, tables).collect()}
+    rows = {r["row_id"]: r["incidentType"] for r in jobs._bundle(spark, tables)["attribution_rows"].collect()}
+    from aftermath.functions.incidents import INCIDENT_GROUPS
+
+    group_of = {t: g for g, ts in INCIDENT_GROUPS.items() for t in ts}
+    sums = {}
+    for (row, feature), v in shap.items():
+        key = (group_of.get(rows[row], "Other"), feature)
+        total, count = sums.get(key, (0.0, 0))
+        sums[key] = (total + abs(v), count + 1)
+    assert set(sums) == set(got)
+    for key, (total, count) in sums.items():
+        assert got[key]["rows"] == count
+        assert math.isclose(got[key]["mean_abs_shap"], total / count, rel_tol=1e-9, abs_tol=1e-12)
