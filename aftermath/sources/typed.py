@@ -58,9 +58,9 @@ def typed_disaster_summaries(raw: DataFrame) -> DataFrame:
 def typed_public_assistance(raw: DataFrame) -> DataFrame:
     """Funded projects with the amount and declaration date parsed."""
     return raw.select(
-        F.col("pwNumber").cast("bigint").alias("pwNumber"),
+        F.col("pwNumber").try_cast("bigint").alias("pwNumber"),
         F.col("disasterNumber").cast("bigint").alias("disasterNumber"),
-        F.col("stateNumberCode").cast("int").alias("stateNumberCode"),
+        F.col("stateNumberCode").try_cast("int").alias("stateNumberCode"),
         _text("incidentType"),
         parse_amount("totalObligated").alias("totalObligated"),
         _text("projectSize"),
@@ -90,9 +90,9 @@ TYPED_DISASTER_SUMMARIES_SQL = (
 )
 
 TYPED_PUBLIC_ASSISTANCE_SQL = f"""
-SELECT CAST(pwNumber AS BIGINT) AS pwNumber,
+SELECT TRY_CAST(pwNumber AS BIGINT) AS pwNumber,
        CAST(disasterNumber AS BIGINT) AS disasterNumber,
-       CAST(stateNumberCode AS INTEGER) AS stateNumberCode,
+       TRY_CAST(stateNumberCode AS INTEGER) AS stateNumberCode,
        {_tok('incidentType')} AS incidentType,
        {sql_rule(PARSE_AMOUNT_SQL, 'totalObligated')} AS totalObligated,
        {_tok('projectSize')} AS projectSize,
