@@ -8,6 +8,7 @@ a join on ``disasterNumber`` (semi or anti), never a driver-side loop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,38 +103,31 @@ def raw_validation_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("valid", F.col("rows") - F.col("missing") - F.col("invalid"))
 
 
-def _bad_values(table: str, df: DataFrame) -> DataFrame:
-    """One row per unreadable value: table, key, column, raw text."""
+def _reasons(table: str):
+    """Array of ``(column_name, raw_value)`` for the row's unreadable values."""
     checked = [c for c in RAW_COLUMNS[table] if _bad(table, c) is not None]
-    reasons = F.filter(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(c).cast("string").alias("raw_value"),
-                    _bad(table, c).alias("bad"),
-                )
-                for c in checked
-            ]
-        ),
-        lambda r: r["bad"],
-    )
-    return df.select(F.col("disasterNumber").cast("bigint").alias("disasterNumber"), F.explode(reasons).alias("_r")).select(
-        F.lit(table).alias("table_name"), "disasterNumber", "_r.column_name", "_r.raw_value"
+    reasons = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(c).cast("string").alias("raw_value"),
+                _bad(table, c).alias("bad"),
+            )
+            for c in checked
+        ]
     )
+    return F.transform(F.filter(reasons, lambda r: r["bad"]), lambda r: F.struct(r["column_name"].alias("column_name"), r["raw_value"].alias("raw_value")))
 
 
-def _has_bad(table: str):
-    flags = [_bad(table, c) for c in RAW_COLUMNS[table] if _bad(table, c) is not None]
-    out = flags[0]
-    for f in flags[1:]:
-        out = out | f
-    return out
+def _explode_reasons(table: str, tagged: DataFrame) -> DataFrame:
+    return tagged.select(F.col("disasterNumber").cast("bigint").alias("disasterNumber"), F.explode("_reasons").alias("_r")).select(
+        F.lit(table).alias("table_name"), "disasterNumber", "_r.column_name", "_r.raw_value"
+    )
 
 
 def quarantine_reasons(tables: dict[str, DataFrame]) -> DataFrame:
     """Every unreadable date or amount, one row per bad value."""
-    parts = [_bad_values(t, df) for t, df in tables.items()]
+    parts = [_explode_reasons(t, df.withColumn("_reasons", _reasons(t))) for t, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -142,9 +136,9 @@ def quarantine_reasons(tables: dict[str, DataFrame]) -> DataFrame:
 
 def split_clean_and_quarantined(table: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed clean rows, raw quarantined rows) of one raw table."""
-    bad = _has_bad(table)
-    clean = TYPERS[table](df.where(~bad))
-    quarantined = df.where(bad)
+    tagged = df.withColumn("_reasons", _reasons(table))
+    clean = TYPERS[table](tagged.where(F.size("_reasons") == 0).drop("_reasons"))
+    quarantined = tagged.where(F.size("_reasons") > 0).drop("_reasons")
     return clean, quarantined
 
 
@@ -152,25 +146,40 @@ def write_quarantine(tables: dict[str, DataFrame], output_dir: str) -> dict[str,
     """Write clean typed rows, quarantined raw rows and the reasons table.
 
     Layout: ``<output_dir>/clean/<table>``, ``<output_dir>/quarantine/<table>``
-    and ``<output_dir>/quarantine/reasons``, all Parquet, overwritten.
-    Returns row counts read back from the written tables, and checks that
-    clean plus quarantined rows equal the input rows of each table.
+    and ``<output_dir>/quarantine/reasons``, all Parquet, overwritten.  Each
+    raw table is parsed once: the rows are tagged with their unreadable values
+    and kept (memory, then disk) for the three writes.  Returns row counts read
+    back from the written tables, and checks that clean plus quarantined rows
+    equal the input rows of each table.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = {}
+    reason_parts = []
+    tagged_tables = []
     for table, df in tables.items():
-        clean, quarantined = split_clean_and_quarantined(table, df)
-        clean.write.mode("overwrite").parquet(f"{output_dir}/clean/{table}")
-        quarantined.write.mode("overwrite").parquet(f"{output_dir}/quarantine/{table}")
+        tagged = df.withColumn("_reasons", _reasons(table)).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged_tables.append(tagged)
+        TYPERS[table](tagged.where(F.size("_reasons") == 0).drop("_reasons")).write.mode("overwrite").parquet(
+            f"{output_dir}/clean/{table}"
+        )
+        tagged.where(F.size("_reasons") > 0).drop("_reasons").write.mode("overwrite").parquet(
+            f"{output_dir}/quarantine/{table}"
+        )
         written = (
             spark.read.parquet(f"{output_dir}/clean/{table}").count(),
             spark.read.parquet(f"{output_dir}/quarantine/{table}").count(),
         )
-        total = df.count()
+        total = tagged.count()
         if written[0] + written[1] != total:
             raise RuntimeError(f"{table}: {written[0]} clean + {written[1]} quarantined != {total} input rows")
         counts[f"clean/{table}"], counts[f"quarantine/{table}"] = written
-    quarantine_reasons(tables).write.mode("overwrite").parquet(f"{output_dir}/quarantine/reasons")
+        reason_parts.append(_explode_reasons(table, tagged.where(F.size("_reasons") > 0)))
+    reasons = reason_parts[0]
+    for p in reason_parts[1:]:
+        reasons = reasons.unionByName(p)
+    reasons.write.mode("overwrite").parquet(f"{output_dir}/quarantine/reasons")
+    for tagged in tagged_tables:
+        tagged.unpersist()
     return counts
 
 
