@@ -48,14 +48,15 @@ def test_rollup_stream_counts_each_row_once(spark, data_root, scratch):
     names = sorted(os.listdir(pieces))
     source, state, ckpt = f"{scratch}/arriving", f"{scratch}/state", f"{scratch}/ckpt"
     _feed(spark, pieces, source, names[:1])
-    rollup_stream.start(spark, f"{source}/*", state, ckpt, max_files_per_trigger=1).awaitTermination()
+    rollup_stream.start(spark, f"{source}/*", state, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     _feed(spark, pieces, source, names[1:])
-    rollup_stream.start(spark, f"{source}/*", state, ckpt, max_files_per_trigger=1).awaitTermination()
-    rollup_stream.start(spark, f"{source}/*", state, ckpt, max_files_per_trigger=1).awaitTermination()
+    rollup_stream.start(spark, f"{source}/*", state, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    rollup_stream.start(spark, f"{source}/*", state, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     full = cleaning.PROJECT_ROLLUP_SQL.replace(
         "pa_total_obligated_median, pa_total_obligated_max\nFROM rollup",
         "pa_total_obligated_median, pa_total_obligated_max, large, small, "
         "CASE WHEN large + small = 0 THEN 0.0 ELSE large / (large + small) END AS large_project_ratio\nFROM rollup",
     )
-    problems = compare(rollup_stream.current_rollup(spark, state), tables, full)
+    assert os.path.isdir(f"{state}/snapshots/partials/upto=1")
+    problems = compare(rollup_stream.current_rollup(spark, state, snapshot_every=2), tables, full)
     assert not problems, problems
