@@ -734,3 +734,8 @@ def attribution_by_incident_group(spark: SparkSession, tables_dir: str) -> DataF
     long = _attribution_rows(spark, tables_dir)
     rows = _bundle(spark, tables_dir)["attribution_rows"]
     return attribution.attribution_by_incident_group(long, rows)
+
+
+def state_cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's mean cost beside the mean its incident mix would predict."""
+    return reports.state_cost_outliers(fact_table(spark, tables_dir))

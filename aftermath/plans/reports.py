@@ -324,3 +324,41 @@ SELECT declaration_year, count(*) AS projects, count(*) FILTER (WHERE is_large)
        coalesce(sum(totalObligated) FILTER (WHERE is_small), 0) AS small_obligated
 FROM s GROUP BY declaration_year
 """
+
+
+def state_cost_outliers(fact: DataFrame) -> DataFrame:
+    """Each state's mean cost beside the mean its incident mix would predict.
+
+    The expected mean weighs the national mean cost of each incident type by
+    the state's fact rows of that type; ``cost_ratio`` is actual over expected
+    (null when the expectation is 0).  Rows with a null state or incident type
+    are left out.  Three small aggregations and two joins on their keys.
+    """
+    rows = fact.where(F.col("state").isNotNull() & F.col("incidentType").isNotNull())
+    national = rows.groupBy("incidentType").agg(F.avg(COST).alias("_type_mean"))
+    mix = rows.groupBy("state", "incidentType").agg(F.count(F.lit(1)).alias("_n"), F.sum(COST).alias("_cost"))
+    per_state = mix.join(national, "incidentType").groupBy("state").agg(
+        F.sum("_n").alias("rows"),
+        (F.sum("_cost") / F.sum("_n")).alias("mean_total_cost"),
+        (F.sum(F.col("_n") * F.col("_type_mean")) / F.sum("_n")).alias("expected_mean_cost"),
+    )
+    return per_state.select(
+        "state",
+        "rows",
+        "mean_total_cost",
+        "expected_mean_cost",
+        F.try_divide(F.col("mean_total_cost"), F.col("expected_mean_cost")).alias("cost_ratio"),
+    )
+
+
+STATE_COST_OUTLIERS_SQL = f"""
+WITH {FACT_CTES},
+r AS (SELECT * FROM fact WHERE state IS NOT NULL AND incidentType IS NOT NULL),
+n AS (SELECT incidentType, avg({COST}) AS type_mean FROM r GROUP BY incidentType),
+m AS (SELECT state, incidentType, count(*) AS c, sum({COST}) AS cost FROM r GROUP BY state, incidentType),
+s AS (SELECT state, sum(c) AS rows, sum(cost) / sum(c) AS mean_total_cost, sum(c * type_mean) / sum(c) AS expected_mean_cost
+      FROM m JOIN n USING (incidentType) GROUP BY state)
+SELECT state, rows, mean_total_cost, expected_mean_cost,
+       CASE WHEN expected_mean_cost = 0 THEN NULL ELSE mean_total_cost / expected_mean_cost END AS cost_ratio
+FROM s
+"""
