@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import shutil
+import tempfile
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +37,20 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for the jobs: settings, this package on the executors, a shared folder.
+
+    The shared folder is the session's ``spark.checkpoint.dir``.  Where none is set, a local session gets a
+    new temporary folder; a cluster has to name one that all executors reach.
+    """
+    apply_recommended_conf(spark)
+    ship_package(spark)
+    if shared_dir(spark) is None:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+
+
 def shared_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder, or None when none is configured."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -90,9 +107,6 @@ def ship_package(spark: SparkSession) -> None:
     package is not installed there, this zips it once per application and
     adds it with ``addPyFile``.
     """
-    import shutil
-    import tempfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
