@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aftermath.llm import ngram_join
+from aftermath.llm import line_cleaning, ngram_join
 from aftermath.session import prepare
 
 
@@ -18,3 +18,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by 90 % similarity of their three-word shingles."""
     return ngram_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base figures of each document and whether line-first cleaning keeps it."""
+    report = line_cleaning.line_report(table(spark, tables_dir, "documents"))
+    return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")

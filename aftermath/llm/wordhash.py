@@ -58,6 +58,15 @@ class Words(NamedTuple):
     hashes: np.ndarray  # uint64 per word
     bounds: np.ndarray  # text i has the words bounds[i]:bounds[i + 1]
     offsets: np.ndarray  # text i has the bytes offsets[i]:offsets[i + 1]
+    sums: np.ndarray  # running hash sums, for other spans of the same bytes
+
+    def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of any byte spans; equal bytes give equal hashes."""
+        return mix((self.sums[ends] - self.sums[starts]) * _power(len(self.sums))[1][starts])
+
+    def per_text(self, marks: np.ndarray) -> np.ndarray:
+        """Sum of a value per word over each text."""
+        return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[self.bounds])
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +93,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER_CODES if lower else _CODES)[data] * up[:n], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts])
-    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets)
+    return Words(data, starts, ends, hashes, np.searchsorted(starts, offsets), offsets, total)
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
