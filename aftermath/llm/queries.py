@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aftermath.llm import line_cleaning, ngram_join
+from aftermath.llm import line_cleaning, ngram_join, packing
 from aftermath.session import prepare
 
 
@@ -24,3 +26,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base figures of each document and whether line-first cleaning keeps it."""
     report = line_cleaning.line_report(table(spark, tables_dir, "documents"))
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 tokens."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
