@@ -1,18 +1,16 @@
 """Similarity join on word shingles: which documents are near copies of each other.
 
 Every document is the set of its distinct word shingles.  Two documents are linked when the Jaccard
-similarity of their sets reaches a threshold.  The join indexes only a prefix of each set:
-
-- Shingles are ordered rare ones first.  Two similar sets miss at most ``e = n - ceil(t * n)`` of each
-  other's items, so they share one of the first ``e + 1`` items in that order.
-- An index entry for a shingle that many documents share (a licence line, a common passage) would bring
-  together documents that have little else in common.  Frequent shingles are therefore divided into
-  classes and indexed by combinations of two of a class.  A class with ``c`` items in the prefix survives
-  ``c - 2`` misses, so the prefix is extended until rare items and classes outlast ``e`` misses together.
-- Documents that share an index entry and are alike in size form candidate clusters, whose sets are
-  compared exactly (``similar_sets``).
-
-The table of frequent shingles only orders items.  Results don't depend on it, nor on partitioning.
+similarity of their sets reaches a threshold.  The join finds candidates by token combinations:
+
+- Shingles are divided into classes by their hash.  Two similar sets of about ``n`` items differ in few items,
+  so when there are more classes than such differences, some class has the same items in both.
+- A set is therefore indexed by one combination for each class: all the items that it has there, some five to
+  ten in large sets and single ones in small sets.  Documents that only share a licence line or a quoted
+  passage have no combination in common, however frequent the passage is, and never meet.
+- Documents that share a combination form candidate clusters, whose sets are compared exactly (``similar_sets``).
+
+The number of classes grows with the size of the set, in steps; a set near a step is indexed for both sides.
 """
 
 from __future__ import annotations
@@ -25,13 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.llm.components import connected_components
-from aftermath.llm.similar_sets import similar_links
-from aftermath.llm.staging import in_bitmap, key_bitmap, saved
+from aftermath.llm.similar_sets import packed, similar_links
+from aftermath.llm.staging import fresh, in_bitmap, key_bitmap, saved
 from aftermath.llm.wordhash import chunks, mix, shingles, text_bytes, words
 
-FREQUENT = 1 << 16  # size of the table of frequent shingles: 1 MB
-SHORT = 40  # sets up to this size are indexed by single items
-_BLOCK = 1 << 21  # shingles counted at once
+SMALLEST = 40  # sets up to this size are indexed alike
+STEP = 1.6  # from one size level to the next
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -42,74 +39,28 @@ def document_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.unique(found[bounds[k] : bounds[k + 1]])
 
 
-def _local_counts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """How many documents hold a shingle, for those found in four or more of some 10 MB of text."""
-    held, size = [], 0
+def combinations(items: np.ndarray, percent: int, most: int | None = None) -> np.ndarray:
+    """Index entries of one set (sorted distinct uint64): similar sets share at least one.
 
-    def counted() -> pa.RecordBatch:
-        item, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.record_batch({"item": item[n > 3].view(np.int64), "n": n[n > 3].astype(np.int64)})
+    Sets of ``n`` items or more that reach the threshold differ in ``n * (100 - percent) / percent`` items at most.
+    There are somewhat more classes than that, because some may be empty.  That so many are empty as to
+    miss a pair is as unlikely as two equal hashes.
 
-    for batch in batches:
-        for items in document_sets(batch.column(0), width):
-            held.append(items)
-            size += len(items)
-            if size > _BLOCK:
-                yield counted()
-                held, size = [], 0
-    if held:
-        yield counted()
-
-
-def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that many documents share, sorted, with their rank by frequency (rarest 0)."""
-    counts = texts.mapInArrow(lambda b: _local_counts(b, width), "item long, n long")
-    top = counts.groupBy("item").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "item").limit(FREQUENT).toArrow()
-    items, n = top["item"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    rank = np.empty(len(items), np.int64)
-    rank[np.lexsort((items, n))] = np.arange(len(items))
-    order = np.argsort(items)
-    return items[order], rank[order]
-
-
-def index_entries(items: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """Index entries of one set (sorted distinct uint64): similar sets share at least one."""
-    n = len(items)
-    need = n - -(-n * percent // 100) + 1
-    table, rank = frequent
-    if len(table):
-        at = np.minimum(np.searchsorted(table, items), len(table) - 1)
-        common = table[at] == items
-    else:
-        common = np.zeros(n, bool)
-    rare = items[~common]
-    tail = items[common][np.argsort(rank[at[common]])] if common.any() else items[:0]
-    out = []
-    if n * percent <= SHORT * 100:  # similar to a set of at most SHORT items
-        out.append(mix(np.concatenate([rare, tail])[:need] ^ np.uint64(1)))
-    if n > SHORT:
-        out.append(rare[:need])
-        need -= len(rare)
-        low = SHORT
-        while need > 0 and low < n:
-            # Classes grow in number with the size; near a limit a set is indexed for both sides of it.
-            if n * percent <= low * 10 * 100:
-                classes = np.uint64(low // 5)
-                own = mix(tail ^ np.uint64(2)) % classes
-                new = np.zeros(len(tail), bool)
-                new[np.unique(own, return_index=True)[1]] = True
-                end = int(np.searchsorted(np.cumsum(~new), need)) + 1
-                own, part = own[:end], tail[:end]
-                order = np.argsort(own, kind="stable")
-                own, part = own[order], part[order]
-                for gap in range(1, len(own)):
-                    same = own[gap:] == own[:-gap]
-                    if not same.any():
-                        break
-                    x, y = part[gap:][same], part[:-gap][same]
-                    out.append(mix(np.minimum(x, y) * np.uint64(3) + mix(np.maximum(x, y)) + np.uint64(low)))
-            low *= 10
-    return np.concatenate(out)
+    Pairs at the threshold agree in two fifths of their classes, others in more, so large sets can do with the
+    ``most`` first ones: with 32, one such pair in ten million is missed.
+    """
+    n, top, out = len(items), SMALLEST, []
+    while True:
+        if n * percent <= top * 100:  # similar to some set of this level
+            classes = int(top * 1.05 * (100 - percent) / percent) + 6
+            own = ((items >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
+            own = own[: np.searchsorted(own, most)] if most else own
+            starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))[: len(own)]
+            if len(own):
+                out.append(mix(np.add.reduceat(mix(items[: len(own)]), starts) + own[starts] * np.uint64(1 << 20) + np.uint64(top)))
+        if n <= top:
+            return np.concatenate(out) if out else items[:0]
+        top = int(top * STEP)
 
 
 def set_key(items: np.ndarray) -> int:
@@ -117,31 +68,38 @@ def set_key(items: np.ndarray) -> int:
     return int(mix(np.array([items.sum(dtype=np.uint64) + np.uint64(len(items))]))[0].view(np.int64)) if len(items) else 0
 
 
-def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, most: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, entries = [], [], []
         for items in document_sets(batch.column(1), width):
             sizes.append(len(items))
             keys.append(set_key(items))
-            entries.append(index_entries(items, frequent, percent).view(np.int64) if len(items) else np.zeros(0, np.int64))
+            entries.append(combinations(items, percent, most).view(np.int64) if len(items) else np.zeros(0, np.int64))
         ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate(entries) if entries else np.zeros(0, np.int64))
         yield pa.record_batch({"id": batch.column(0), "size": pa.array(sizes, pa.int64()), "node": pa.array(keys, pa.int64()), "entries": lists})
 
 
 def _items(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sets whose keys may be wanted, each once a task."""
+    seen = set()
     for batch in batches:
-        sets = [s for s in document_sets(batch.column(0), width) if len(s)]
-        keys = np.array([set_key(s) for s in sets], np.int64)
-        hit = np.flatnonzero(in_bitmap(wanted, keys.view(np.uint64))) if len(keys) else []
-        yield pa.record_batch({"node": pa.array([int(keys[k]) for k in hit], pa.int64()), "items": pa.array([sets[k].tobytes() for k in hit], pa.binary())})
+        keys, sets = [], []
+        for items in document_sets(batch.column(0), width):
+            key = set_key(items)
+            if len(items) and key not in seen and in_bitmap(wanted, np.array([key]).view(np.uint64))[0]:
+                seen.add(key)
+                keys.append(key)
+                sets.append(packed(items))
+        yield pa.record_batch({"node": pa.array(keys, pa.int64()), "items": pa.array(sets, pa.binary())})
 
 
-def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 3, percent: int = 90) -> DataFrame:
+def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 3, percent: int = 90, most: int | None = None) -> DataFrame:
     """Group documents whose shingle sets reach a Jaccard similarity of ``percent`` / 100.
 
     Words are runs of characters other than ASCII white space, A-Z lower-cased.  A document's set holds its
-    distinct windows of ``width`` words; a shorter one has its whole word sequence as one item.
+    distinct windows of ``width`` words; a shorter one has its whole word sequence as one item.  ``most`` limits the index
+    entries of long documents (see ``combinations``); without it no link is missed.
 
     Returns one row per row of ``docs``: the id, ``n_shingles`` (size of the set) and ``component_id``, the
     smallest id that links lead to, its own included.  Texts that are null, empty or blank have an empty set
@@ -150,19 +108,18 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    frequent = frequent_shingles(rows.select("text"), width)
-    indexed = saved(rows.mapInArrow(lambda b: _index(b, width, percent, frequent), f"id {kind}, size long, node long, entries array<long>"))
+    indexed = saved(rows.mapInArrow(lambda b: _index(b, width, percent, most), f"id {kind}, size long, node long, entries array<long>"))
 
-    entries = indexed.dropDuplicates(["node"]).select(F.explode("entries").alias("entry"), "node", "size")
-    by_size = Window.partitionBy("entry").orderBy("size", "node")
-    chained = entries.select("node", "size", F.lag("node").over(by_size).alias("last"), F.lag("size").over(by_size).alias("last_size"))
-    alike = chained.where(F.col("last_size") * 100 >= F.col("size") * percent)
-    clusters = saved(connected_components(alike.select(F.col("last").alias("a"), F.col("node").alias("b"))))
+    entries = indexed.dropDuplicates(["node"]).select(F.explode("entries").alias("entry"), "node")
+    chained = entries.select("node", F.lag("node").over(Window.partitionBy("entry").orderBy("node")).alias("last")).dropna()
+    near = connected_components(chained.select(F.col("last").alias("a"), F.col("node").alias("b")))
+    sizes = indexed.select("node", "size").distinct()
+    clusters = saved(near.join(sizes, "node").withColumnRenamed("component", "cluster"))
 
     wanted = key_bitmap(clusters, "node")
     items = rows.select("text").mapInArrow(lambda b: _items(b, width, wanted), "node long, items binary")
-    members = items.join(clusters.withColumnRenamed("component", "cluster"), "node").dropDuplicates(["node"])
-    groups = connected_components(similar_links(members, percent)).withColumnRenamed("component", "group")
+    links = similar_links(clusters, items, percent)
+    groups = connected_components(links).withColumnRenamed("component", "group")
 
     placed = indexed.select("id", "size", "node").join(groups, "node", "left")
     placed = saved(placed.withColumn("group", F.coalesce("group", "node")))
@@ -170,3 +127,15 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     return placed.join(smallest, (placed["group"] == smallest["group"]) & (placed["size"] > 0), "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
     )
+
+
+def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but of linked documents only the one with the smallest id.
+
+    Rows are told apart by id and text: those that repeat both stay or go together.
+    """
+    key = fresh(docs, "text_key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")))
+    groups = similar_documents(keyed, key, text_column, width, percent, most=32)
+    copies = saved(groups.where(F.col(key) != F.col("component_id")).select(key).distinct())
+    return keyed.join(copies, key, "left_anti").select(*docs.columns)

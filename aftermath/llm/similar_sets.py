@@ -15,12 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RUN_BYTES = 1 << 20  # items of one run; a task holds two runs
+RUN_ITEMS = 1 << 17  # items of one run; a task holds two runs
+ITEM_BYTES = 5  # of each item's hash; two sets of 1,000 items confuse a pair of theirs once in a million comparisons
 _COLUMNS = 4096  # items compared at once
 
 
+def packed(items: np.ndarray) -> bytes:
+    """The low bytes of uint64 items, for shipping."""
+    return items.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ITEM_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // ITEM_BYTES, 8), np.uint8)
+    out[:, :ITEM_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, ITEM_BYTES)
+    return out.view("<u8").ravel()
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """Intersection sizes of all pairs of sorted distinct arrays."""
+    """Intersection sizes of all pairs of arrays without repeats."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, item, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     number = np.cumsum(counts > 1) - 1
@@ -70,25 +82,26 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             if key != (c, i, j):
                 yield from done()
                 key, nodes, sets = (c, i, j), [], []
-            nodes.append(node)
-            sets.append(np.frombuffer(items, np.uint64))
+            if not nodes or nodes[-1] != node:
+                nodes.append(node)
+                sets.append(_unpacked(items))
     yield from done()
 
 
-def similar_links(members: DataFrame, percent: int) -> DataFrame:
+def similar_links(clusters: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between the sets of each cluster that are similar enough.
 
-    ``members``: ``cluster`` and ``node`` (long), ``items`` (sorted distinct uint64 as bytes), one row a
-    node.  Two sets are linked when ``100 * intersection >= percent * union``.  All pairs of a cluster are
-    compared; those links are returned that connect the same sets as all links do.
+    ``clusters``: ``cluster``, ``node`` (long) and ``size``, one row a node.  ``items``: ``node`` and ``items`` (``packed``);
+    equal rows may repeat and nodes without a cluster are left out.  Two sets are linked when
+    ``100 * intersection >= percent * union``.  All pairs of a cluster are compared; those links are returned
+    that connect the same sets as all links do.
     """
-    runs = members.groupBy("cluster").agg(F.ceil(F.sum(F.length("items")) / RUN_BYTES).cast("int").alias("runs"), F.count("*").alias("n")).where("n > 1")
-    own = F.expr("cast(pmod(xxhash64(node), runs) AS INT)")
-    other = F.explode(F.sequence(F.lit(0), F.col("runs") - 1))
-    cut = members.join(runs, "cluster").withColumn("own", own).withColumn("other", other)
-    pairs = cut.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "items")
+    runs = clusters.groupBy("cluster").agg(F.ceil(F.sum("size") / RUN_ITEMS).cast("int").alias("runs"), F.count("*").alias("n")).where("n > 1")
+    cut = clusters.join(runs, "cluster").select("cluster", "node", F.expr("cast(pmod(xxhash64(node), runs) AS INT)").alias("own"), F.explode(F.expr("sequence(0, runs - 1)")).alias("other"))
+    tasks = cut.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
     return (
-        pairs.repartition("cluster", "i", "j")
-        .sortWithinPartitions("cluster", "i", "j")
+        items.join(tasks, "node")
+        .repartition("cluster", "i", "j")
+        .sortWithinPartitions("cluster", "i", "j", "node")
         .mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
     )
