@@ -51,7 +51,7 @@ def _running(marks: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])
 
 
-def _repeated_words(found: Words) -> np.ndarray:
+def repeated_words(found: Words) -> np.ndarray:
     """Which words lie in a three-word window that occurs twice or more in its text."""
     n, h = len(found.hashes), found.hashes
     marks = np.zeros(n, bool)
@@ -104,7 +104,7 @@ def judge(data: np.ndarray, offsets: np.ndarray, limits: Limits = Limits()) -> t
     on = lambda marks: (lambda s: s[ends] - s[starts])(_running(marks))
     size = np.maximum(n, 1)
 
-    repeated = _repeated_words(found)
+    repeated = repeated_words(found)
     symbol = _SYMBOL[data]
     upper = (data >= 65) & (data <= 90)
     letters = upper | (data >= 97) & (data <= 122)

@@ -5,21 +5,48 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aftermath.llm import line_cleaning, ngram_join, packing
+from aftermath.llm import chat, decontamination, language_model, line_cleaning, ngram_join, packing, passages, quality, token_counts, url_rules
 from aftermath.session import prepare
 
+# Address rules of the example crawl: host and path, and what to do with pages there.
+PAGE_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table; texts then go to Python in batches small enough for documents of any length."""
+
+def ready(spark: SparkSession) -> None:
+    """Prepare a session; texts go to Python in batches small enough for documents of any length."""
     prepare(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One of the Parquet tables in a folder."""
+    ready(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents grouped by 90 % similarity of their three-word shingles."""
-    return ngram_join.similar_documents(table(spark, tables_dir, "documents"))
+def tokenizer_file(name: str) -> str:
+    """A public tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document under a unigram vocabulary of 32,000 pieces."""
+    return token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the words of each document fit between their neighbours."""
+    return language_model.pseudo_likelihood(table(spark, tables_dir, "documents"))
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for each document, learned on two thirds of the labelled ones."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores, _ = quality.quality_scores(docs, labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +55,32 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark questions, also with other numbers or names."""
+    return decontamination.find_questions(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
-    return packing.pack_documents(table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which crawled pages the address rules allow, aliases included."""
+    pages = table(spark, tables_dir, "pages")
+    return url_rules.judge_pages(pages, spark.createDataFrame(PAGE_RULES, "rule string, verdict string"))
+
+
+def copied_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of each document that an earlier one holds already."""
+    return passages.repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged conversations without snapshots of longer ones, as training text."""
+    return chat.render_conversations(table(spark, tables_dir, "conversations"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by 90 % similarity of their three-word shingles."""
+    return ngram_join.similar_documents(table(spark, tables_dir, "documents"))

@@ -26,8 +26,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -82,7 +82,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     """Split texts into words and hash them; ``lower`` treats A-Z as a-z."""
     n = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = ~IS_SPACE[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
     before, after = np.zeros(n, bool), np.zeros(n, bool)
