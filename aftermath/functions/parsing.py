@@ -17,11 +17,14 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA
 
 # An instant: YYYY-MM-DD, optionally THH:MM:SS with up to six fraction digits,
 # optionally a trailing Z (matched after upper-casing, so a lower-case z is fine).
-INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}:\d{2}:\d{2})(\.\d{1,6})?)?Z?$"
+INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2})(T(\d{2}:\d{2}:\d{2})(\.\d{1,6})?)?Z?\z"
+
+# Nothing but white space of any kind.
+BLANK_PATTERN = r"(?U)^\s*\z"
 
 # An amount: optional sign, digits with an optional fraction or a point and
 # digits, optional exponent.  Matched after trimming spaces.
-AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+AMOUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -37,7 +40,7 @@ def null_tokens(c: str | Column) -> Column:
 def is_missing_text(c: str | Column) -> Column:
     """True for null, empty or blank text and for the missing-value tokens."""
     c = _col(c)
-    return c.isNull() | (F.trim(c, F.lit(" \t\r\n")) == "") | c.isin(*MISSING_TOKENS)
+    return c.isNull() | c.rlike(BLANK_PATTERN) | c.isin(*MISSING_TOKENS)
 
 
 def parse_instant(c: str | Column) -> Column:
@@ -76,7 +79,7 @@ def is_amount(c: str | Column) -> Column:
 # DuckDB statements of the same rules; ``{c}`` is a column expression.
 _TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 NULL_TOKENS_SQL = "CASE WHEN {c} IN (" + _TOKENS_SQL + ") THEN NULL ELSE {c} END"
-IS_MISSING_SQL = "({c} IS NULL OR trim({c}, ' \t\r\n') = '' OR {c} IN (" + _TOKENS_SQL + "))"
+IS_MISSING_SQL = "({c} IS NULL OR regexp_full_match({c}, '[\\s\\x0B\\x{{85}}\\p{{Z}}]*') OR {c} IN (" + _TOKENS_SQL + "))"
 PARSE_INSTANT_SQL = (
     "(CASE WHEN NOT starts_with(upper({c}), '0000') AND regexp_full_match(upper({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}(T([01]\\d|2[0-3]):[0-5]\\d:[0-5]\\d(\\.\\d{{1,6}})?)?Z?') "
     "THEN TRY_CAST(replace(replace(upper({c}), 'Z', ''), 'T', ' ') AS TIMESTAMP) END)"

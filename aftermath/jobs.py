@@ -1,9 +1,10 @@
 """One entry point per job, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding the raw tables as ``<name>.parquet``.  The
-functions return lazy DataFrames; nothing is collected to the driver.  Jobs
-derived from the fact table share one written copy of it per application
-(see :func:`aftermath.session.stage`).
+functions return DataFrames; nothing that grows with the data is collected to
+the driver.  Tables that several steps or jobs read are written to the shared
+folder while a job is put together: jobs derived from the fact table, for
+example, share one copy of it per application (:func:`aftermath.session.stage`).
 """
 
 from __future__ import annotations
@@ -16,22 +17,27 @@ from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
 from aftermath.plans import cleaning, exploration, ingestion, modeling, pipeline, reports, validation
-from aftermath.session import input_fingerprint, shared_dir, stage
+from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
 from aftermath.sources import csv as csv_io
 from aftermath.sources import typed
 from aftermath.sources.raw import read_raw
 
 
+def _raw(spark: SparkSession, d: str, name: str) -> DataFrame:
+    prepare(spark)
+    return read_raw(spark, d, name)
+
+
 def _decl(spark: SparkSession, d: str) -> DataFrame:
-    return read_raw(spark, d, "declarations")
+    return _raw(spark, d, "declarations")
 
 
 def _summ(spark: SparkSession, d: str) -> DataFrame:
-    return read_raw(spark, d, "disaster_summaries")
+    return _raw(spark, d, "disaster_summaries")
 
 
 def _pa(spark: SparkSession, d: str) -> DataFrame:
-    return read_raw(spark, d, "public_assistance")
+    return _raw(spark, d, "public_assistance")
 
 
 # -- typed views --------------------------------------------------------------
@@ -86,7 +92,7 @@ def fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         typed_public_assistance(spark, tables_dir),
         raw_declarations=_decl(spark, tables_dir),
     )
-    return stage(spark, plan, "fact_table", input_fingerprint(tables_dir))
+    return stage(spark, plan, "fact_table", input_fingerprint(spark, tables_dir))
 
 
 def build_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,10 +210,9 @@ def _raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def _work_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
     """A folder for a job's written outputs inside the shared staging area."""
-    root = shared_dir(spark)
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
-    digest = hashlib.sha1(input_fingerprint(tables_dir).encode()).hexdigest()[:16]
+    prepare(spark)
+    root = required_shared_dir(spark)
+    digest = hashlib.sha1(input_fingerprint(spark, tables_dir).encode()).hexdigest()[:16]
     return f"{root}/aftermath-{spark.sparkContext.applicationId}/{name}-{digest}"
 
 
@@ -372,7 +377,7 @@ def fact_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ingestion ------------------------------------------------------------------------------
 
 def _pages(spark: SparkSession, d: str) -> DataFrame:
-    return read_raw(spark, d, "api_pages")
+    return _raw(spark, d, "api_pages")
 
 
 def page_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,35 +385,49 @@ def page_fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingestion.page_fetch_outcomes(_pages(spark, tables_dir))
 
 
+def _unwrapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages' outcomes and record texts, parsed once for all jobs that read records."""
+    return stage(spark, ingestion.unwrap_pages(_pages(spark, tables_dir)), "unwrapped_pages", input_fingerprint(spark, tables_dir))
+
+
 def page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of every scanned page, with whether the run completed."""
-    return ingestion.page_records(_pages(spark, tables_dir))
+    return ingestion.page_records(_unwrapped(spark, tables_dir))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scan run: requests, pages, records, completeness, stop offset and backoff."""
-    return ingestion.run_summary(_pages(spark, tables_dir))
+    return ingestion.run_summary(_unwrapped(spark, tables_dir))
+
+
+def _landed(spark: SparkSession, tables_dir: str, dataset: str, records: DataFrame) -> DataFrame:
+    """Overwrite the dataset's landed table and return what it holds."""
+    path = f"{_work_dir(spark, 'landed', tables_dir)}/{dataset}"
+    if ingestion.land_dataset(records, path) == 0:
+        return spark.createDataFrame([], records.schema)
+    return csv_io.read_text_csv(spark, path, records.columns)
 
 
 def ingest_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Declaration records of completed runs since 2010, as a seven-column text table."""
-    return ingestion.ingest_declarations(_pages(spark, tables_dir))
+    """Land declaration records of completed runs since 2010 as a seven-column text table; returns its rows."""
+    return _landed(spark, tables_dir, "declarations", ingestion.ingest_declarations(_unwrapped(spark, tables_dir)))
 
 
 def ingest_public_assistance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Project records of completed runs declared since 2010, as a six-column text table."""
-    return ingestion.ingest_public_assistance(_pages(spark, tables_dir))
+    """Land project records of completed runs declared since 2010 as a six-column text table; returns its rows."""
+    return _landed(spark, tables_dir, "public_assistance", ingestion.ingest_public_assistance(_unwrapped(spark, tables_dir)))
 
 
 def ingest_disaster_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Summary records of completed runs for disasters declared since 2010."""
-    return ingestion.ingest_disaster_summaries(_pages(spark, tables_dir), _decl(spark, tables_dir))
+    """Land summary records of completed runs for disasters declared since 2010; returns their rows."""
+    records = ingestion.ingest_disaster_summaries(_unwrapped(spark, tables_dir), _decl(spark, tables_dir))
+    return _landed(spark, tables_dir, "disaster_summaries", records)
 
 
 def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land all three datasets into the staging area and report rows written."""
     landing = _work_dir(spark, "landed", tables_dir)
-    return ingestion.ingest_all_datasets(_pages(spark, tables_dir), _decl(spark, tables_dir), landing)
+    return ingestion.ingest_all_datasets(_unwrapped(spark, tables_dir), _decl(spark, tables_dir), landing)
 
 
 # -- modelling ----------------------------------------------------------------------------
@@ -420,7 +439,7 @@ _FIT_LOCKS: dict[tuple[int, str], threading.Lock] = {}
 
 def _bundle(spark: SparkSession, tables_dir: str) -> dict:
     """Design, split table and fitted models, shared by the modelling jobs of one application."""
-    key = (spark.sparkContext.applicationId, input_fingerprint(tables_dir))
+    key = (spark.sparkContext.applicationId, input_fingerprint(spark, tables_dir))
     with _BUNDLE_LOCK:
         return _MODELS.get(key) or _new_bundle(spark, tables_dir, key)
 
@@ -482,12 +501,19 @@ def _prefit(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> Non
 
 
 def _saved(spark: SparkSession, tables_dir: str, name: str, model):
-    """Keep a fitted model in the shared folder for later jobs."""
-    if shared_dir(spark) is not None:
-        model.write().overwrite().save(_work_dir(spark, f"model_{name}", tables_dir))
+    """Keep a fitted model in the shared folder for later jobs, with the names of its features."""
+    path = _work_dir(spark, f"model_{name}", tables_dir)
+    model.write().overwrite().save(path)
+    features = [(k, f) for k, f in enumerate(_design_for(_bundle(spark, tables_dir), name).names)]
+    spark.createDataFrame(features, "position int, feature string").coalesce(1).write.mode("overwrite").parquet(f"{path}-features")
     return model
 
 
+def _feature_names(spark: SparkSession, tables_dir: str, name: str) -> list[str]:
+    rows = spark.read.parquet(_work_dir(spark, f"model_{name}", tables_dir) + "-features").orderBy("position").collect()
+    return [r["feature"] for r in rows]
+
+
 def _design_for(bundle: dict, name: str):
     return bundle["reduced_design"] if name == "forest_without_declaration_type" else bundle["design"]
 
@@ -679,9 +705,9 @@ def _attribution_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     bundle = _bundle(spark, tables_dir)
     if "attributions" not in bundle:
-        model = _fitted(spark, tables_dir, "forest")
+        _fitted(spark, tables_dir, "forest")
         trees = read_forest(spark, _work_dir(spark, "model_forest", tables_dir))
-        key = input_fingerprint(tables_dir)
+        key = input_fingerprint(spark, tables_dir)
         rows = stage(
             spark,
             bundle["split"].select(*cleaning.PREDICTORS).withColumn("row_id", F.monotonically_increasing_id()),
@@ -694,7 +720,7 @@ def _attribution_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
             "attribution_vectors",
             key,
         )
-        long = attribution.attributions(spark, trees, model.numFeatures, bundle["design"], rows, vectors)
+        long = attribution.attributions(spark, trees, _feature_names(spark, tables_dir, "forest"), bundle["design"], rows, vectors)
         bundle["attribution_rows"] = rows
         bundle["attributions"] = stage(spark, long, "attributions", key)
     return bundle["attributions"]

@@ -8,7 +8,9 @@ sort:
 1. duplicates collapse to ``(keys, value, weight)`` with a map-side partial
    aggregation;
 2. the pairs are range-partitioned on ``(keys, value)``, so a hot group spans
-   many partitions, each holding a contiguous value range;
+   many partitions, each holding a contiguous value range, and written once
+   with their partition number: boundaries come from samples, and the next two
+   steps have to see the same ones;
 3. a running weight within each ``(partition, group)`` slice plus the weight
    of the group's earlier partitions (a table with one row per slice) gives
    every value its 0-based rank interval;
@@ -29,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftermath.session import written
+
 
 def _names(prefix: str, probs: Sequence[float]) -> list[str]:
     return [f"{prefix}{i}" for i in range(len(probs))]
@@ -52,7 +56,7 @@ def value_ranks(
     present = F.col(value).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    pairs = (
+    pairs = written(
         df.where(present)
         .groupBy(*keys, value)
         .agg((F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))).alias("_w"))

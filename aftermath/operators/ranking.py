@@ -4,7 +4,9 @@ A window with ``orderBy`` and no ``partitionBy`` moves every row to a single
 partition.  ``global_row_number`` instead range-partitions on the sort order,
 numbers rows inside each partition from ``monotonically_increasing_id`` (whose
 low 33 bits are the row's position in its partition) and adds the row count of
-all earlier partitions, taken from a table with one row per partition.
+all earlier partitions, taken from a table with one row per partition.  Range
+boundaries come from samples, so the partitioned rows are written once and both
+the counts and the ranks are taken from that table.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aftermath.session import written
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based ``int`` position in the total order ``order``.
@@ -23,7 +27,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (
+    tagged = written(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())

@@ -1,21 +1,21 @@
 """Seeded splits that do not depend on partitioning or row order.
 
 A row's side is decided by a hash of the seed, the row's content and the
-row's position among its exact copies, so identical rows may fall on either
-side and the assignment is the same however the input is partitioned.  The
-copy position is computed without gathering a group of copies in one task:
-copies are range-partitioned with a tiebreaker so a large group spans many
-partitions, numbered locally, and offset by the copies in earlier partitions.
+row's number among its exact copies, so identical rows may fall on either
+side and the assignment is the same however the input is partitioned.
+Identical rows are counted, and the numbered copies are made from the counts in
+blocks, so that a row with very many copies is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SCALE = 1 << 30
+_BLOCK = 4096  # copies made by one row of the block table
 
 
 def unit_hash(seed: int, *cols: Column) -> Column:
@@ -24,28 +24,13 @@ def unit_hash(seed: int, *cols: Column) -> Column:
 
 
 def with_copy_index(df: DataFrame, cols: Sequence[str], name: str = "_copy", num_partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row among its exact copies over ``cols``."""
-    cols = list(cols)
+    """The rows of ``df`` over ``cols``, each with its 0-based number among its exact copies."""
     parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = [F.col(c).asc_nulls_first() for c in cols] + [F.col("_tb").asc()]
-    tagged = (
-        df.withColumn("_tb", F.monotonically_increasing_id())
-        .repartitionByRange(parts, *ordered)
-        .sortWithinPartitions(*ordered)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    )
-    slices = tagged.groupBy("_pid", *cols).agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    w = Window.partitionBy(*cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        F.col("_pid").alias("_opid"),
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)],
-        "_first",
-        F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_before"),
-    )
-    cond = [F.col("_pid") == F.col("_opid")] + [F.col(c).eqNullSafe(F.col(f"_o{i}")) for i, c in enumerate(cols)]
-    joined = tagged.join(offsets, cond, "inner")
-    return joined.withColumn(name, F.col("_before") + F.col("_local") - F.col("_first")).select(*df.columns, name)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / _BLOCK))))
+    first = F.col("_block") * _BLOCK
+    copies = F.explode(F.sequence(first, F.least(first + _BLOCK, F.col("_n")) - 1))
+    return blocks.repartition(parts, "_block", *cols).select(*cols, copies.alias(name))
 
 
 def row_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, name: str = "split") -> DataFrame:

@@ -8,8 +8,7 @@ Plan shape: the project table is reduced to one row per disaster by a single
 ``groupBy`` (counts, sum, mean, max and size counts share one map-side partial
 aggregation) plus the skew-safe exact median; the state frequency is a tiny
 aggregate that adaptive execution broadcasts.  Both joins on
-``disasterNumber`` share one hash partitioning of the declarations, and a
-disaster holding a third of all rows is split by adaptive skew-join handling.
+``disasterNumber`` share one hash partitioning of the declarations.
 """
 
 from __future__ import annotations

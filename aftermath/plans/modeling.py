@@ -12,9 +12,10 @@ attribution jobs reuse it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,9 +90,24 @@ def encode(table: DataFrame, design: Design, label: str = "label", keep: tuple[s
     )
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """The names, with a number where one repeats an earlier one but for letter case."""
+    taken, out = set(), []
+    for name in names:
+        fresh, k = name, 2
+        while fresh.lower() in taken:
+            fresh, k = f"{name}_{k}", k + 1
+        taken.add(fresh.lower())
+        out.append(fresh)
+    return out
+
+
 def design_matrix(table: DataFrame, design: Design) -> DataFrame:
-    """The numeric design as named columns plus the zero-filled label."""
-    cols = [c.alias(n) for c, n in zip(design.columns(), design.names)]
+    """The numeric design as named columns plus the zero-filled label.
+
+    Dirty category spellings may differ in letter case only, which tables don't tell apart; such columns are numbered.
+    """
+    cols = [c.alias(n) for c, n in zip(design.columns(), distinct_names(design.names))]
     return table.select(*cols, F.coalesce(F.col("label"), F.lit(0.0)).alias("label"))
 
 
@@ -112,13 +128,14 @@ def fit_linear(train: DataFrame):
 
 
 def spread(train: DataFrame) -> DataFrame:
-    """Give iterative training at least one partition per core.
+    """Deal the training rows over tasks by their content.
 
-    A small staged table is a single file and so a single task; tree and
-    least-squares passes over it would then use one core.
+    Bootstrap samples depend on where rows lie.  Dealt by hash and sorted, they lie alike for every size and layout of
+    the input; ``spark.sql.shuffle.partitions`` sets the number of tasks.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return train.repartition(cores) if train.rdd.getNumPartitions() < cores else train
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.xxhash64(vector_to_array("features"), "y")
+    return train.select("features", "y", place.alias("_place")).repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_forest(train: DataFrame, **overrides):

@@ -8,7 +8,6 @@ a join on ``disasterNumber`` (semi or anti), never a driver-side loop.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from aftermath.functions.parsing import (
     sql_rule,
 )
 from aftermath.plans.cleaning import FACT_CTES
+from aftermath.session import written
 from aftermath.sources.typed import (
     TYPED_CTES,
     typed_declarations,
@@ -148,38 +148,34 @@ def write_quarantine(tables: dict[str, DataFrame], output_dir: str) -> dict[str,
     Layout: ``<output_dir>/clean/<table>``, ``<output_dir>/quarantine/<table>``
     and ``<output_dir>/quarantine/reasons``, all Parquet, overwritten.  Each
     raw table is parsed once: the rows are tagged with their unreadable values
-    and kept (memory, then disk) for the three writes.  Returns row counts read
+    and written once for the writes and counts that follow.  Returns row counts read
     back from the written tables, and checks that clean plus quarantined rows
     equal the input rows of each table.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = {}
     reason_parts = []
-    tagged_tables = []
     for table, df in tables.items():
-        tagged = df.withColumn("_reasons", _reasons(table)).persist(StorageLevel.MEMORY_AND_DISK)
-        tagged_tables.append(tagged)
+        tagged = written(df.withColumn("_reasons", _reasons(table)))
         TYPERS[table](tagged.where(F.size("_reasons") == 0).drop("_reasons")).write.mode("overwrite").parquet(
             f"{output_dir}/clean/{table}"
         )
         tagged.where(F.size("_reasons") > 0).drop("_reasons").write.mode("overwrite").parquet(
             f"{output_dir}/quarantine/{table}"
         )
-        written = (
+        rows = (
             spark.read.parquet(f"{output_dir}/clean/{table}").count(),
             spark.read.parquet(f"{output_dir}/quarantine/{table}").count(),
         )
         total = tagged.count()
-        if written[0] + written[1] != total:
-            raise RuntimeError(f"{table}: {written[0]} clean + {written[1]} quarantined != {total} input rows")
-        counts[f"clean/{table}"], counts[f"quarantine/{table}"] = written
+        if rows[0] + rows[1] != total:
+            raise RuntimeError(f"{table}: {rows[0]} clean + {rows[1]} quarantined != {total} input rows")
+        counts[f"clean/{table}"], counts[f"quarantine/{table}"] = rows
         reason_parts.append(_explode_reasons(table, tagged.where(F.size("_reasons") > 0)))
     reasons = reason_parts[0]
     for p in reason_parts[1:]:
         reasons = reasons.unionByName(p)
     reasons.write.mode("overwrite").parquet(f"{output_dir}/quarantine/reasons")
-    for tagged in tagged_tables:
-        tagged.unpersist()
     return counts
 
 

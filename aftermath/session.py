@@ -8,6 +8,7 @@ import re
 import shutil
 import tempfile
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,25 @@ def shared_dir(spark: SparkSession) -> str | None:
     return current.rstrip("/") if current else None
 
 
-_STAGED: dict[tuple[str, str], str] = {}
+def required_shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; jobs that write tables need one."""
+    root = shared_dir(spark)
+    if root is None:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return root
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    What is read twice is then the same both times, however Spark plans it, and a lost executor costs one step only.
+    """
+    path = f"{required_shared_dir(df.sparkSession)}/aftermath-{df.sparkSession.sparkContext.applicationId}/step-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+_STAGED: set[str] = set()
 _STAGE_LOCK = threading.Lock()
 
 
@@ -69,31 +88,39 @@ def stage(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
 
     Later jobs of the same application that ask for the same ``(name, key)``
     read the written Parquet table instead of recomputing its lineage, and a
-    lost executor cannot lose it.  Without a shared folder the lazy plan is
-    returned unchanged.
+    lost executor cannot lose it.
     """
-    root = shared_dir(spark)
-    if root is None:
-        return df
-    app = spark.sparkContext.applicationId
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    path = f"{root}/aftermath-{app}/{name}-{digest}"
+    path = f"{required_shared_dir(spark)}/aftermath-{spark.sparkContext.applicationId}/{name}-{digest}"
     with _STAGE_LOCK:
-        if _STAGED.get((app, path)) is None:
+        if path not in _STAGED:
             df.write.mode("overwrite").parquet(path)
-            _STAGED[(app, path)] = path
-    return spark.read.parquet(path)
+            _STAGED.add(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _storage(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark reads."""
+    storage, at = _storage(spark, path)
+    return storage.exists(at)
 
 
-def input_fingerprint(path: str) -> str:
-    """A key that changes when the input files change (name, size, mtime)."""
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A key that changes when the input files change (name, size, time), on any storage."""
+    storage, at = _storage(spark, path)
     parts = [path]
-    if os.path.isdir(path):
-        for entry in sorted(os.listdir(path)):
-            full = os.path.join(path, entry)
-            st = os.stat(full)
-            parts.append(f"{entry}:{st.st_size}:{int(st.st_mtime)}")
-    return "|".join(parts)
+    if storage.exists(at):
+        files = storage.listFiles(at, True)
+        while files.hasNext():
+            file = files.next()
+            parts.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return "|".join(sorted(parts))
 
 
 _SHIPPED: set[str] = set()

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # The reader maps a quoted empty field to this marker (an unquoted empty field
-# is null), and the marker is then turned back into an empty string.
+# is null), and the marker is then turned back into an empty string.  Text that
+# begins with the marker itself is written with one more, which reading drops.
 _EMPTY_MARKER = "\u0000"
 _OPTIONS = {
     "header": "true",
@@ -30,7 +31,9 @@ _OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of headed CSV part files."""
-    df.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
+    text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    marked = df.select(*[F.when(F.col(f"`{c}`").startswith(_EMPTY_MARKER), F.concat(F.lit(_EMPTY_MARKER), f"`{c}`")).otherwise(F.col(f"`{c}`")).alias(c) if c in text else F.col(f"`{c}`") for c in df.columns])
+    marked.write.mode("overwrite").options(**_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -69,5 +72,5 @@ def _restore_empty(df: DataFrame) -> DataFrame:
     """Turn the quoted-empty marker back into an empty string in text columns."""
     text = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
     return df.select(
-        *[F.when(F.col(c) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns]
+        *[F.when(F.col(c).startswith(_EMPTY_MARKER), F.expr(f"substring(`{c}`, 2)")).otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns]
     )

@@ -13,6 +13,7 @@ def test_csv_round_trip_keeps_nulls_blanks_and_precision(spark, scratch):
     rows = [
         ("a", "", 0.1 + 0.2, dt.datetime(2020, 1, 2, 3, 4, 5, 123456), 1),
         (None, 'say "hi"', -0.0, None, None),
+        ("\x00", "\x00\x00 b", 1.5, None, 3),
         ("NV ", "line\nbreak, comma", 1e300, dt.datetime(1999, 12, 31), 2),
     ]
     schema = "s string, t string, d double, ts timestamp_ntz, n bigint"
@@ -24,10 +25,10 @@ def test_csv_round_trip_keeps_nulls_blanks_and_precision(spark, scratch):
 
 def test_inputs_folder_wins_and_missing_fails(spark, data_root, scratch):
     tables = f"{data_root}/sf0.001"
-    paths = pipeline.resolve_inputs(input_dir=tables, declarations="/nowhere.csv")
+    paths = pipeline.resolve_inputs(spark, input_dir=tables, declarations="/nowhere.csv")
     assert paths["declarations"] == f"{tables}/declarations.parquet"
     with pytest.raises(ValueError):
-        pipeline.resolve_inputs(declarations="a.csv")
+        pipeline.resolve_inputs(spark, declarations="a.csv")
     with pytest.raises(Exception):
         pipeline.run_model_data_job(
             spark, f"{scratch}/model.csv", declarations=f"{scratch}/missing.parquet",

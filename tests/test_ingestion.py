@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import os
 import re
 
 import pytest
@@ -193,3 +194,26 @@ def test_run_summary_matches_brute_force(spark, tables):
         assert mine["records"] == sum(1 for r in records if r[0] == run)
         assert mine["complete"] == complete[run]
         assert (mine["stop_skip"] is None) == complete[run]
+
+
+def test_a_dataset_that_becomes_empty_leaves_no_old_rows(spark, tables, scratch):
+    pages = spark.read.parquet(f"{tables}/api_pages.parquet")
+    decl = spark.read.parquet(f"{tables}/declarations.parquet")
+    ingestion.ingest_all_datasets(pages, decl, scratch)
+    fewer = {r["dataset"]: r for r in ingestion.ingest_all_datasets(pages.where("dataset = 'declarations'"), decl, scratch, {"disaster_summaries"}).collect()}
+    assert fewer["declarations"]["written"] and not fewer["public_assistance"]["written"]
+    landed = lambda name: spark.read.options(header="true").csv(f"{scratch}/{name}").count()
+    assert landed("public_assistance") == 0 and landed("disaster_summaries") > 0
+    none = ingestion.ingest_all_datasets(pages.limit(0), decl, f"{scratch}/new").collect()
+    assert not any(r["written"] for r in none) and not os.path.exists(f"{scratch}/new")
+
+
+def test_bodies_are_parsed_once_for_all_record_jobs(spark, tables, monkeypatch):
+    calls = []
+    plain = ingestion.unwrap_pages
+    monkeypatch.setattr(ingestion, "unwrap_pages", lambda pages: calls.append(1) or plain(pages))
+    monkeypatch.setattr("aftermath.session._STAGED", set())
+    unwrapped = jobs._unwrapped(spark, tables)
+    for job in (ingestion.page_records, ingestion.run_summary, ingestion.ingest_declarations):
+        assert job(unwrapped).count() > 0
+    assert len(calls) == 1

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aftermath import jobs
+from aftermath.plans import modeling
 from aftermath.functions.incidents import INCIDENT_GROUPS
 
 TABLES = ["sf0.01", "odd"]
@@ -73,11 +74,9 @@ def test_design_matrix_is_numeric_and_complete(spark, data_root):
     d = f"{data_root}/sf0.01"
     design = jobs.design_matrix(spark, d)
     names = jobs._bundle(spark, d)["design"].names
-    assert design.columns == list(names) + ["label"]
+    assert design.columns == modeling.distinct_names(names) + ["label"]
     assert all(t == "double" for _, t in design.dtypes)
-    # Levels compare exactly, so names may differ only by case; address columns by position.
-    positional = design.toDF(*[f"c{i}" for i in range(len(design.columns))])
-    nulls = positional.select(*[F.count_if(F.col(c).isNull()).alias(c) for c in positional.columns]).collect()[0]
+    nulls = design.select(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in design.columns]).collect()[0]
     assert sum(nulls) == 0
     assert design.count() == jobs.fact_table(spark, d).count()
 

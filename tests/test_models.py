@@ -113,10 +113,10 @@ def test_attribution_rejects_mismatched_design(spark):
 
     design = modeling.Design((("state_TX", "state", "TX"),))
     try:
-        attributions(spark, [], 99, design, None, None)
+        attributions(spark, [], [*design.names[:-1], "state_CA"], design, None, None)
     except ValueError:
         return
-    raise AssertionError("a design of another width must be rejected")
+    raise AssertionError("a design with another column must be rejected")
 
 
 def test_linear_scoring_matches_the_fitted_model(spark, data_root):
@@ -159,3 +159,29 @@ def test_attribution_by_group_matches_plain_average(spark, data_root):
     for key, (total, count) in sums.items():
         assert got[key]["rows"] == count
         assert math.isclose(got[key]["mean_abs_shap"], total / count, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_design_columns_that_differ_in_case_can_be_written(spark, scratch):
+    rows = [("Coastal Storm", 1.0), ("coastal storm", 2.0), ("Fire", None), ("Coastal Storm", 4.0)]
+    table = spark.createDataFrame(rows, "incidentType string, label double")
+    levels = ["Coastal Storm", "coastal storm", "Fire"]
+    design = modeling.Design(tuple((f"incidentType_{x}", "incidentType", x) for x in levels), ())
+    modeling.design_matrix(table, design).write.parquet(f"{scratch}/design")
+    back = spark.read.parquet(f"{scratch}/design")
+    assert back.columns == ["incidentType_Coastal Storm", "incidentType_coastal storm_2", "incidentType_Fire", "label"]
+    assert sorted(map(tuple, back.collect())) == [(0.0, 0.0, 1.0, 0.0), (0.0, 1.0, 0.0, 2.0), (1.0, 0.0, 0.0, 1.0), (1.0, 0.0, 0.0, 4.0)]
+
+
+def test_least_squares_reads_rows_in_as_many_tasks_as_there_are_partitions(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    df = spark.range(640, numPartitions=64).select(array_to_vector(F.array(F.col("id").cast("double"))).alias("features"), (F.col("id") * 2.0).alias("y"))
+    context = spark.sparkContext
+    context.setJobGroup("least squares", "matrix passes")
+    try:
+        fit_least_squares(df)
+        tracker = context.statusTracker()
+        tasks = [tracker.getStageInfo(s).numTasks for j in tracker.getJobIdsForGroup("least squares") for s in tracker.getJobInfo(j).stageIds if tracker.getStageInfo(s)]
+    finally:
+        context._jsc.clearJobGroup()
+    assert tasks.count(64) >= 3

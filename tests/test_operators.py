@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aftermath.operators.histogram import equal_width_histogram
@@ -93,3 +94,22 @@ def test_row_split_ignores_partitioning(spark):
     share = sum(1 for r in a if r[2] == "test") / len(a)
     assert abs(share - 0.2) <= 0.01 + 3 * math.sqrt(0.16 / len(a))
     assert sorted((s, n) for s, n, _ in a) == sorted(rows)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_ranks_quantiles_and_splits_hold_for_many_rows(spark, reuse):
+    """Results don't rest on two reads of a range-partitioned table being planned as one."""
+    n = 200_000
+    df = spark.range(n, numPartitions=7).select(F.col("id"), (F.col("id") * 7919 % n).cast("double").alias("v"), F.concat(F.lit("row "), "id").alias("more"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = global_row_number(df, [F.col("v").desc()], num_partitions=9)
+        assert ranked.where(F.col("rank") != n - F.col("v")).count() == 0 and ranked.count() == n
+        q = exact_quantiles(df.withColumn("k", F.col("id") % 3), ["k"], "v", [0.5, 0.99], num_partitions=9).collect()
+        for r in q:
+            values = np.array([k * 7919 % n for k in range(r["k"], n, 3)], float)
+            assert math.isclose(r["q0"], np.quantile(values, 0.5)) and math.isclose(r["q1"], np.quantile(values, 0.99))
+        split = row_split(df)
+        assert split.select("id").distinct().count() == split.count() == n and split.columns == [*df.columns, "split"]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -20,26 +20,27 @@ def test_instants(spark):
     values = [
         "2017-08-25T00:00:00.000Z", "2017-08-25", "2017-08-25T01:02:03", "2017-08-25t01:02:03.123456z",
         "2019-02-30T00:00:00.000Z", "2017-08-25T24:00:00", "TBD", "", "N/A", "08/25/2017", None, " 2017-08-25",
+        "2017-08-25T00:00:00Z\n", "2017-08-25\n",
     ]
     got = _one(spark, values, parse_instant)
     assert got[:4] == [
         dt.datetime(2017, 8, 25), dt.datetime(2017, 8, 25), dt.datetime(2017, 8, 25, 1, 2, 3),
         dt.datetime(2017, 8, 25, 1, 2, 3, 123456),
     ]
-    assert got[4:] == [None] * 8
+    assert got[4:] == [None] * 10
 
 
 def test_amounts(spark):
-    values = ["323705.3", "1.234567E+06", " 12 ", "-0", "+5", ".5", "oops", "NaN", "N/A", "12d", "1,250.00", "-", "", None, "1e400", "inf"]
+    values = ["323705.3", "1.234567E+06", " 12 ", "-0", "+5", ".5", "oops", "NaN", "N/A", "12d", "1,250.00", "-", "", None, "1e400", "inf", "12.5\n", "12.5\r"]
     got = _one(spark, values, parse_amount)
     assert got[:6] == [323705.3, 1234567.0, 12.0, 0.0, 5.0, 0.5]
-    assert got[6:] == [None] * 10
+    assert got[6:] == [None] * 12
 
 
 def test_tokens_and_missing(spark):
-    values = ["NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A", "TX", " ", "", None]
-    assert _one(spark, values, null_tokens) == [None] * 10 + ["TX", " ", "", None]
-    assert _one(spark, values, is_missing_text) == [True] * 10 + [False, True, True, True]
+    values = ["NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A", "TX", " ", "", None, "\x0b\x0c\n", "\u00a0\u3000"]
+    assert _one(spark, values, null_tokens)[:14] == [None] * 10 + ["TX", " ", "", None]
+    assert _one(spark, values, is_missing_text) == [True] * 10 + [False] + [True] * 5
 
 
 def test_floor_days(spark):
