@@ -10,6 +10,7 @@ document throughout, and the other way round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,38 @@ def _hashes(listed: list[str]) -> np.ndarray:
     return np.sort(words(*text_bytes(pa.array([" ".join(listed)])), lower=True).hashes)
 
 
-def templates(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text: its template hashes, and value and placeholder flag of its words, and their first bytes."""
+class Text(NamedTuple):
+    """Window hashes of one text (0: says too little) and, for each word, its value, whether it is a slot and its first byte."""
+
+    template: np.ndarray
+    literal: np.ndarray
+    value: np.ndarray
+    slot: np.ndarray
+    byte: np.ndarray
+
+
+def _lower_accents(data: np.ndarray) -> np.ndarray:
+    """The same bytes with the letters from À to Þ in lower case."""
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1
+    second = second[(data[second] <= 0x9E) & (data[second] != 0x97)]
+    out = data.copy()
+    out[second] += 0x20
+    return out
+
+
+def _hash_windows(codes: np.ndarray) -> np.ndarray:
+    out = np.zeros(max(len(codes) - WIDTH + 1, 0), np.uint64)
+    for k in range(WIDTH):
+        out = mix(out * np.uint64(0xD6E8FEB86659FD93) + codes[k : k + len(out)])
+    return out
+
+
+def read_texts(column: pa.Array) -> Iterator[Text]:
+    """Make the words of each text canonical and hash its windows, with placeholders and as they stand."""
     numbers, units = _hashes(NUMBER_WORDS), _hashes(UNITS)
     for i, j in chunks(column):
         data, offsets = text_bytes(column.slice(i, j - i))
-        found = words(data, offsets, lower=True)
+        found = words(_lower_accents(data), offsets, lower=True)
         solid = np.flatnonzero(~_PUNCTUATION[data] & ~IS_SPACE[data])
         first, last = np.searchsorted(solid, found.starts), np.searchsorted(solid, found.ends)
         real = first < last  # words of punctuation alone are passed over
@@ -56,34 +83,34 @@ def templates(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         number = (digits[ends] > digits[starts]) | np.isin(value, numbers)
         unit = np.isin(value, units)
         slot = number | unit | capital
-        code = np.where(number, _KINDS[0], np.where(unit, _KINDS[2], np.where(capital, _KINDS[1], value)))
-        n = max(len(code) - WIDTH + 1, 0)
-        whole, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-        for k in range(WIDTH):
-            whole = mix(whole * np.uint64(0xD6E8FEB86659FD93) + code[k : k + n])
-            literal += ~slot[k : k + n]
-        whole[literal < LITERAL] = 0  # says too little
+        template = _hash_windows(np.where(number, _KINDS[0], np.where(unit, _KINDS[2], np.where(capital, _KINDS[1], value))))
+        slots = np.concatenate([[0], np.cumsum(slot)])
+        template[slots[WIDTH:] - slots[: len(template)] > WIDTH - LITERAL] = 0
+        literal = _hash_windows(value) ^ np.uint64(1)
         for k in range(j - i):
             a, b = bounds[k], bounds[k + 1]
-            yield whole[a : max(a, b - WIDTH + 1)], value[a:b].view(np.int64), slot[a:b], starts[a:b] - offsets[k]
+            c = max(a, b - WIDTH + 1)
+            yield Text(template[a:c], literal[a:c], value[a:b].view(np.int64), slot[a:b], starts[a:b] - offsets[k])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Distinct templates of each text with the values in their slots; of documents, only those wanted."""
+    """Distinct windows of each text, templates with the values in their slots; of documents, only those wanted."""
+    none = np.zeros(0, np.int64)
     for batch in batches:
-        row, template, start, slots, total = [], [], [], [], []
-        for k, (whole, value, slot, byte) in enumerate(templates(batch.column(1))):
-            some = np.flatnonzero((whole != 0) if wanted is None else (whole != 0) & in_bitmap(wanted, whole))
-            if not len(some):
-                continue
-            some = some[np.unique(whole[some], return_index=True)[1]]
-            row += [k] * len(some)
-            template += whole[some].view(np.int64).tolist()
-            start += byte[some].tolist()
-            slots += [value[x : x + WIDTH][slot[x : x + WIDTH]] for x in some]
-            total += [len(some)] * len(some)
-        ids = batch.column(0).take(pa.array(row, pa.int64()))
-        yield pa.record_batch({"id": ids, "template": pa.array(template, pa.int64()), "start": pa.array(start, pa.int64()), "slots": pa.array(slots, pa.list_(pa.int64())), "total": pa.array(total, pa.int64())})
+        row, window, literal, start, slots, total = [], [], [], [], [], []
+        for k, text in enumerate(read_texts(batch.column(1))):
+            for plain, hashes in enumerate((text.template, text.literal)):
+                some = np.flatnonzero((hashes != 0) if wanted is None else (hashes != 0) & in_bitmap(wanted, hashes))
+                some = some[np.unique(hashes[some], return_index=True)[1]]
+                row += [k] * len(some)
+                window += hashes[some].view(np.int64).tolist()
+                literal += [bool(plain)] * len(some)
+                start += text.byte[some].tolist()
+                slots += [none if plain else text.value[x : x + WIDTH][text.slot[x : x + WIDTH]] for x in some]
+                total += [len(some)] * len(some)
+        columns = {"window": pa.array(window, pa.int64()), "literal": pa.array(literal, pa.bool_()), "start": pa.array(start, pa.int64())}
+        columns |= {"slots": pa.array(slots, pa.list_(pa.int64())), "total": pa.array(total, pa.int64())}
+        yield pa.record_batch({"id": batch.column(0).take(pa.array(row, pa.int64())), **columns})
 
 
 def find_questions(
@@ -91,31 +118,32 @@ def find_questions(
 ) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other parameters.
 
-    Returns one row per document id and item: both ids, ``coverage`` (share of the item's templates found),
-    ``verbatim`` (share found with the item's own values) and ``start`` (first matching byte).  An item is found when
-    half of its templates are there with its own values, or with values that replace them one to one.  Items that
-    have no window of eight words with four plain ones can't be told from ordinary phrases and are never found;
-    nor are null and empty texts.  Documents with a null id are left out, and rows that repeat an id count as one
+    Returns one row per document id and item: both ids, ``verbatim`` (share of the item's windows found word for word,
+    whatever the letter case), ``coverage`` (share of its templates found) and ``start`` (first matching byte).  An item is
+    found when half of its windows are there, or half of its templates with values that replace its own one to one.
+    Items of fewer than eight words can't be told from ordinary phrases and are never found; nor are null and empty
+    texts.  Documents with a null id are left out, and rows that repeat an id count as one
     document.  Other columns are ignored; an empty table on either side gives an empty one.
     """
-    spec = "template long, start long, slots array<long>, total long"
+    spec = "window long, literal boolean, start long, slots array<long>, total long"
     kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((benchmark, item_column), (docs, id_column))]
     items = benchmark.select(item_column, item_text_column).mapInArrow(lambda b: _windows(b, None), f"id {kinds[0]}, {spec}")
-    items = saved(items.select(F.col("id").alias("item"), "template", F.col("slots").alias("asked"), "total").dropDuplicates(["item", "template"]))
-    wanted = key_bitmap(items, "template")
+    items = saved(items.select(F.col("id").alias("item"), "window", F.col("slots").alias("asked"), "total").dropDuplicates(["item", "window"]))
+    wanted = key_bitmap(items, "window")
     hits = docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(lambda b: _windows(b, wanted), f"id {kinds[1]}, {spec}")
-    found = hits.drop("total").join(items, "template").withColumn("same", (F.col("slots") == F.col("asked")).cast("int"))
+    found = hits.drop("total").join(items, "window")
+    share = lambda kind: F.coalesce(F.countDistinct(F.when(kind, F.col("window"))) / F.max(F.when(kind, F.col("total"))), F.lit(0.0))
     # The distinct value pairs are bounded by the item's words.
     pairs = F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))
     by_pair = found.groupBy("id", "item").agg(
-        (F.countDistinct("template") / F.max("total")).alias("coverage"),
-        (F.countDistinct(F.when(F.col("same") == 1, F.col("template"))) / F.max("total")).alias("verbatim"),
+        share(F.col("literal")).alias("verbatim"),
+        share(~F.col("literal")).alias("coverage"),
         F.min("start").alias("start"),
         F.array_distinct(pairs).alias("pairs"),
     )
     one_to_one = (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     leaked = by_pair.where((F.col("verbatim") >= COVER) | (F.col("coverage") >= COVER) & one_to_one)
-    return leaked.select(F.col("id").alias(id_column), F.col("item").alias(fresh(docs.select(id_column), item_column)), "coverage", "verbatim", "start")
+    return leaked.select(F.col("id").alias(id_column), F.col("item").alias(fresh(docs.select(id_column), item_column)), "verbatim", "coverage", "start")
 
 
 def without_questions(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:

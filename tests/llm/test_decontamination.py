@@ -14,9 +14,9 @@ def bench(spark):
 
 
 def test_verbatim_and_changed_questions_are_found(spark):
-    texts = [prose(1, 50) + " " + QUESTION + " " + prose(2, 50), "So: " + CHANGED, prose(3, 500), QUESTION[:40], "(" + QUESTION.upper().lower() + ")", prose(70, 30), None, "", MIXED]
+    texts = [prose(1, 50) + " " + QUESTION + " " + prose(2, 50), "So: " + CHANGED, prose(3, 500), QUESTION[:40], "(" + QUESTION.upper() + ")", prose(70, 30), None, "", MIXED]
     found = {(r.doc_id, r.item_id): r for r in find_questions(frame(spark, [(k, t, *[None] * 5) for k, t in enumerate(texts)]), bench(spark)).collect()}
-    assert {(0, 1), (1, 1), (5, 2)} <= set(found) and not {2, 3, 6, 7} & {d for d, _ in found}
+    assert {(0, 1), (1, 1), (4, 1), (5, 2)} <= set(found) and not {2, 3, 6, 7} & {d for d, _ in found}
     assert found[0, 1].verbatim == 1 and found[1, 1].verbatim < 0.5 <= found[1, 1].coverage
     assert (8, 1) not in found or found[8, 1].verbatim >= 0.5  # one value stands for two: only literal parts count
     assert texts[0].encode()[found[0, 1].start :].decode().startswith("Ann has")
