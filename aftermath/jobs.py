@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
-from aftermath.plans import cleaning, exploration, ingestion, modeling, pipeline, reports, validation
+from aftermath.plans import cleaning, exploration, ingestion, modeling, outlook, pipeline, reports, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
 from aftermath.sources import csv as csv_io
 from aftermath.sources import typed
@@ -765,3 +765,23 @@ def attribution_by_incident_group(spark: SparkSession, tables_dir: str) -> DataF
 def state_cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state's mean cost beside the mean its incident mix would predict."""
     return reports.state_cost_outliers(fact_table(spark, tables_dir))
+
+
+# -- around a refresh -------------------------------------------------------------------------
+
+def declaration_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What newly scanned declarations add, change or lose against the stored ones, per disaster."""
+    scanned = ingestion.ingest_declarations(_unwrapped(spark, tables_dir))
+    return outlook.declaration_changes(scanned, _decl(spark, tables_dir))
+
+
+def prior_state_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earlier disasters of the same state, counted and costed, for each disaster and state."""
+    return outlook.prior_state_exposure(fact_table(spark, tables_dir))
+
+
+def forecast_unfunded_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted cost of declared disasters that have no funding summary yet."""
+    rows = outlook.unfunded_rows(typed_declarations(spark, tables_dir), _summ(spark, tables_dir), _decl(spark, tables_dir))
+    model = _fitted(spark, tables_dir, "forest")
+    return outlook.cost_forecast(model.transform(modeling.encode(rows, _bundle(spark, tables_dir)["design"])))
