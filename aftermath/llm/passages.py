@@ -1,18 +1,20 @@
 """Remove passages that recur in other documents, exactly or nearly.
 
-A copied passage stands anywhere in a text, so texts are cut into paragraphs by content, not by position:
-a paragraph begins at each word whose hash is the smallest of some ``SPAN`` neighbours, and holds ``WORDS``
-words.  A passage of ``WORDS + SPAN - 1`` (50) words thus begins the same paragraphs wherever it is copied.
-
-Paragraphs are compared by MinHash: each band is the smallest value of a hash over the paragraph's shingles, and
-paragraphs that agree in a band are candidates.  The number of bands follows from the recall wanted.  Candidates
-are compared exactly, linked ones form components, and of each component the first paragraph stays.
+Two kinds of passages are compared.  Paragraphs (lines of ``WORDS`` words or more) are compared by MinHash: each band is
+the smallest value of a hash over the paragraph's shingles, and paragraphs that agree in a band are candidates.  The
+number of bands follows from the recall wanted.  Candidates are compared exactly, and linked ones form components.
+
+A copied passage may also stand amid a paragraph of another text.  Quotes are therefore cut by content, not by
+position: one begins at each word whose hash is the smallest of some ``SPAN`` neighbours, and holds ``WORDS`` words.  A
+passage of ``WORDS + SPAN - 1`` (50) words thus begins the same quotes wherever it is copied, and equal ones form a
+component.  Of each component the first passage stays.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,57 +42,80 @@ def bands(percent: int = PERCENT, recall: float = RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - percent / 100) - 1e-9)
 
 
-def paragraphs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each range of texts: text number, first and last byte of each paragraph, and its shingle hashes."""
+class Passages(NamedTuple):
+    """Passages of a range of texts; passage k has the shingles ``grams[first[k]:last[k]]``."""
+
+    text: np.ndarray
+    start: np.ndarray  # bytes in the text
+    end: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    grams: np.ndarray
+    paragraph: np.ndarray  # false: a quote
+
+    def over(self, how: np.ufunc, values: np.ndarray, some: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Sum or smallest of a value per shingle over each passage."""
+        first, last = self.first[some], self.last[some]
+        return how.reduceat(np.append(values, values[:1]), np.stack([first, last], axis=1).ravel())[::2] if len(first) else values[:0]
+
+    def names(self) -> np.ndarray:
+        """A number for each passage's shingles and kind."""
+        return mix(self.over(np.add, mix(self.grams)) + self.paragraph.astype(np.uint64))
+
+
+def _quotes(order: np.ndarray) -> np.ndarray:
+    """Places with the smallest number of each ``SPAN`` neighbours."""
+    if len(order) <= SPAN:
+        return np.array([order.argmin()])
+    return np.unique(np.lib.stride_tricks.sliding_window_view(order, SPAN).argmin(axis=1) + np.arange(len(order) - SPAN + 1))
+
+
+def passages(column: pa.Array) -> Iterator[Passages]:
     for i, j in chunks(column):
         data, offsets = text_bytes(column.slice(i, j - i))
         found = words(data, offsets, lower=True)
-        grams, _ = shingles(found, SHINGLE)
+        grams, bounds = shingles(found, SHINGLE)
         counts = np.diff(found.bounds)
-        # Shingle k of text t starts at word k; texts shorter than a paragraph have none.
-        gram_bounds = np.concatenate([[0], np.cumsum(np.where(counts >= SHINGLE, counts - SHINGLE + 1, np.minimum(counts, 1)))])
-        picks, texts = [], []
+        long = np.flatnonzero(counts >= WORDS)
+        if not len(long):
+            continue
         order = mix(grams ^ np.uint64(7))
-        for t in np.flatnonzero(counts >= WORDS):
-            places = order[gram_bounds[t] : gram_bounds[t] + counts[t] - WORDS + 1]
-            if len(places) <= SPAN:
-                at = np.array([places.argmin()])
-            else:
-                at = np.unique(np.lib.stride_tricks.sliding_window_view(places, SPAN).argmin(axis=1) + np.arange(len(places) - SPAN + 1))
-            picks.append(at)
-            texts.append(np.full(len(at), t))
-        if picks:
-            at, text = np.concatenate(picks), np.concatenate(texts)
-            word = found.bounds[text] + at
-            sets = grams[(gram_bounds[text] + at)[:, None] + np.arange(WORDS - SHINGLE + 1)]
-            yield text + i, found.starts[word] - offsets[text], found.ends[word + WORDS - 1] - offsets[text], sets
-
-
-def _names(sets: np.ndarray) -> np.ndarray:
-    """A number for each paragraph's set of shingles."""
-    return mix(mix(sets).sum(axis=1, dtype=np.uint64))
+        quotes = [_quotes(order[bounds[t] : bounds[t] + counts[t] - WORDS + 1]) + found.bounds[t] for t in long]
+        # Lines begin with their text or after a line feed; both places are in order.
+        lines = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
+        line_words = np.append(np.searchsorted(found.starts, lines), len(found.starts))
+        full = np.flatnonzero(np.diff(line_words) >= WORDS)
+        word = np.concatenate([*quotes, line_words[full]])
+        end = np.concatenate([*[q + WORDS for q in quotes], line_words[full + 1]])
+        text = np.searchsorted(found.bounds, word, "right") - 1
+        first = bounds[text] + word - found.bounds[text]
+        paragraph = np.arange(len(word)) >= len(word) - len(full)
+        yield Passages(text + i, found.starts[word] - offsets[text], found.ends[end - 1] - offsets[text], first, first + end - word - SHINGLE + 1, grams, paragraph)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Place, name and bands of each paragraph; equal paragraphs of some hundred texts give their bands once."""
+    """Place, name and bands of each passage; equal paragraphs of some hundred texts give their bands once."""
     for batch in batches:
-        for text, start, end, sets in paragraphs(batch.column(1)):
-            names = _names(sets)
-            new = np.zeros(len(names), np.int32)
-            new[np.unique(names, return_index=True)[1]] = count
-            smallest = np.stack([mix(sets[new > 0] ^ np.uint64(k + 1)).min(axis=1) ^ np.uint64(k) for k in range(count)], axis=1)
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(new)]).astype(np.int32), smallest.ravel().view(np.int64))
-            yield pa.record_batch({"id": batch.column(0).take(pa.array(text)), "start": start.astype(np.int32), "end": end.astype(np.int32), "node": names.view(np.int64), "bands": lists})
+        for found in passages(batch.column(1)):
+            names = found.names()
+            new = np.zeros(len(names), bool)
+            new[np.unique(names, return_index=True)[1]] = True
+            new &= found.paragraph
+            smallest = np.stack([found.over(np.minimum, mix(found.grams ^ np.uint64(k + 1)), new) ^ np.uint64(k) for k in range(count)], axis=1)
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(new * count)]).astype(np.int32), smallest.ravel().view(np.int64))
+            places = {"start": found.start.astype(np.int32), "end": found.end.astype(np.int32), "size": (found.last - found.first).astype(np.int32)}
+            yield pa.record_batch({"id": batch.column(0).take(pa.array(found.text)), **places, "node": names.view(np.int64), "bands": lists})
 
 
 def _items(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Shingle sets of paragraphs that may be wanted, each once a batch."""
+    """Shingle sets of paragraphs that may be wanted, each once a range of texts."""
     for batch in batches:
-        for _, _, _, sets in paragraphs(batch.column(0)):
-            names = _names(sets)
-            some = np.flatnonzero(in_bitmap(wanted, names))
+        for found in passages(batch.column(0)):
+            names = found.names()
+            some = np.flatnonzero(found.paragraph & in_bitmap(wanted, names))
             some = some[np.unique(names[some], return_index=True)[1]]
-            yield pa.record_batch({"node": names[some].view(np.int64), "items": pa.array([packed(np.unique(sets[k])) for k in some], pa.binary())})
+            sets = [packed(np.unique(found.grams[found.first[k] : found.last[k]])) for k in some]
+            yield pa.record_batch({"node": names[some].view(np.int64), "items": pa.array(sets, pa.binary())})
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,12 +130,13 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     count = bands()
-    found = saved(rows.mapInArrow(lambda b: _signatures(b, count), f"id {kind}, start int, end int, node long, bands array<long>"))
+    found = saved(rows.mapInArrow(lambda b: _signatures(b, count), f"id {kind}, start int, end int, size int, node long, bands array<long>"))
 
     entries = found.select(F.explode("bands").alias("entry"), "node")
     entries = entries.select("node", F.lag("node").over(Window.partitionBy("entry").orderBy("node")).alias("last")).dropna()
     near = connected_components(entries.select(F.col("last").alias("a"), F.col("node").alias("b")))
-    clusters = saved(near.select(F.col("component").alias("cluster"), "node", F.lit(WORDS - SHINGLE + 1).alias("size")))
+    sizes = found.where(F.size("bands") > 0).select("node", "size").distinct()
+    clusters = saved(near.join(sizes, "node").withColumnRenamed("component", "cluster"))
     wanted = key_bitmap(clusters, "node")
     items = rows.select("text").mapInArrow(lambda b: _items(b, wanted), "node long, items binary")
     groups = connected_components(similar_links(clusters, items, PERCENT))
@@ -120,10 +146,10 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     classes = saved(classes.where("n > 1 OR component IS NOT NULL").withColumn("passage", F.coalesce("component", "node")))
     kept = classes.groupBy("passage").agg(F.min("first").alias("first"))
     copies = found.select("id", "start", "end", "node").join(classes.select("node", "passage").join(kept, "passage"), "node")
-    # Neighbouring paragraphs overlap and may resemble each other: those that touch the kept one aren't copies.
+    # Quotes overlap: in monotonous text those that touch the kept one aren't copies.
     later = copies.where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.end")))
 
-    # Paragraphs overlap: those that touch make one passage.
+    # Passages that touch make one.
     ordered = Window.partitionBy("id").orderBy("start", "end")
     before = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     joined = later.withColumn("new", F.coalesce((F.col("start") > before).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(ordered))

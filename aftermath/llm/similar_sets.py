@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RUN_ITEMS = 1 << 17  # items of one run; a task holds two runs
+RUN_ITEMS, RUN_SETS = 1 << 17, 1 << 10  # most items and sets of one run; a task compares two runs
 ITEM_BYTES = 5  # of each item's hash; two sets of 1,000 items confuse a pair of theirs once in a million comparisons
 _COLUMNS = 4096  # items compared at once
 
@@ -96,7 +96,7 @@ def similar_links(clusters: DataFrame, items: DataFrame, percent: int) -> DataFr
     ``100 * intersection >= percent * union``.  All pairs of a cluster are compared; those links are returned
     that connect the same sets as all links do.
     """
-    runs = clusters.groupBy("cluster").agg(F.ceil(F.sum("size") / RUN_ITEMS).cast("int").alias("runs"), F.count("*").alias("n")).where("n > 1")
+    runs = clusters.groupBy("cluster").agg(F.ceil(F.greatest(F.sum("size") / RUN_ITEMS, F.count("*") / RUN_SETS)).cast("int").alias("runs"), F.count("*").alias("n")).where("n > 1")
     cut = clusters.join(runs, "cluster").select("cluster", "node", F.expr("cast(pmod(xxhash64(node), runs) AS INT)").alias("own"), F.explode(F.expr("sequence(0, runs - 1)")).alias("other"))
     tasks = cut.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
     return (
