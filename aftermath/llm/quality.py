@@ -25,7 +25,7 @@ FIGURES = (
     "log_words", "word_length", "symbols", "bars", "capitals", "digits", "exclamations", "sentence_ends", "repeated_windows",
     "repeated_neighbours", "distinct_words", "repeated_lines", "words_a_line",
 )
-TRAINING_ROWS = 100_000  # labelled texts that the model is fitted on at most, drawn by hash
+TRAINING_ROWS = 100_000  # labelled texts that the model is fitted on: all, or about so many drawn by hash
 BINS, GRID = 48, 8
 
 
@@ -150,7 +150,7 @@ def fit(figures: np.ndarray, labels: np.ndarray, rounds: int = 150, rate: float
 def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> tuple[DataFrame, AdditiveModel]:
     """Score every document after learning from labelled ones.
 
-    ``labels`` holds ids and 0/1 labels; the model is fitted on ``TRAINING_ROWS`` of the labelled documents at most and
+    ``labels`` holds ids and 0/1 labels; the model is fitted on about ``TRAINING_ROWS`` of the labelled documents at most and
     sees their texts only.  Returns one row a document (id, ``score`` from 0 to 1, ``predicted`` 0 or 1) and the model.
     Null texts are scored as empty ones, null labels and ids aren't learned from, rows that repeat an id are scored
     each, other columns are ignored, and an empty table gives an empty one.
@@ -166,9 +166,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     # Figures are small: texts are read once, for learning and scoring alike.
     measured = saved(docs.select(id_column, text_column).mapInArrow(measure, f"id {kind}, figures array<double>"))
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label")).dropna().dropDuplicates(["id"])
-    sample = measured.join(known, "id").orderBy(F.xxhash64("id"), "figures").limit(TRAINING_ROWS).select("figures", "label").toArrow()
+    labelled = saved(measured.join(known, "id"))
+    share = min(1.0, TRAINING_ROWS / max(labelled.count(), 1))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = labelled.where(drawn).select("figures", "label").toArrow()
     rows = np.array(sample["figures"].to_pylist(), np.float64).reshape(-1, len(FIGURES))
-    model = fit(rows, sample["label"].to_numpy().astype(np.float64))
+    order = np.lexsort(rows.T)  # the same model for every layout of the input
+    model = fit(rows[order], sample["label"].to_numpy().astype(np.float64)[order])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
