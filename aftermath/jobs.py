@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
-from aftermath.plans import cleaning, exploration, ingestion, modeling, outlook, pipeline, reports, validation
+from aftermath.operators.treeshap import read_forest
+from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, reports, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
 from aftermath.sources import csv as csv_io
 from aftermath.sources import typed
@@ -699,43 +700,34 @@ def stream_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- attribution ------------------------------------------------------------------------------
 
-def _attribution_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from aftermath.operators.treeshap import read_forest
-    from aftermath.plans import attribution
-
+def _attributions(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Model rows, their distinct predictor tuples, and the attributions of these."""
     bundle = _bundle(spark, tables_dir)
     if "attributions" not in bundle:
         _fitted(spark, tables_dir, "forest")
         trees = read_forest(spark, _work_dir(spark, "model_forest", tables_dir))
         key = input_fingerprint(spark, tables_dir)
-        rows = stage(
-            spark,
-            bundle["split"].select(*cleaning.PREDICTORS).withColumn("row_id", F.monotonically_increasing_id()),
-            "attribution_rows",
-            key,
-        )
-        vectors = stage(
-            spark,
-            rows.select(*cleaning.PREDICTORS).distinct().withColumn("_vec", F.monotonically_increasing_id()),
-            "attribution_vectors",
-            key,
-        )
-        long = attribution.attributions(spark, trees, _feature_names(spark, tables_dir, "forest"), bundle["design"], rows, vectors)
-        bundle["attribution_rows"] = rows
-        bundle["attributions"] = stage(spark, long, "attributions", key)
-    return bundle["attributions"]
+        rows = bundle["split"].select(*cleaning.PREDICTORS).withColumn("row_id", F.monotonically_increasing_id())
+        rows = stage(spark, rows, "attribution_rows", key)
+        vectors = rows.groupBy(*cleaning.PREDICTORS).agg(F.count("*").alias("rows")).withColumn("_vec", F.monotonically_increasing_id())
+        vectors = stage(spark, vectors, "attribution_vectors", key)
+        per_vector = attribution.vector_attributions(spark, trees, _feature_names(spark, tables_dir, "forest"), bundle["design"], vectors)
+        bundle["attribution_rows"], bundle["attribution_vectors"] = rows, vectors
+        bundle["attributions"] = stage(spark, per_vector, "attributions", key)
+    return bundle
 
 
 def tree_shap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path-dependent Shapley attributions of the forest for every model row."""
-    return _attribution_rows(spark, tables_dir).select("row_id", "feature", "shap_value", "prediction", "base_value")
+    found = _attributions(spark, tables_dir)
+    long = attribution.row_attributions(found["attribution_rows"], found["attribution_vectors"], found["attributions"])
+    return long.select("row_id", "feature", "shap_value", "prediction", "base_value")
 
 
 def shap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features ranked by mean absolute attribution, with direction of effect."""
-    from aftermath.plans import attribution
-
-    return attribution.shap_summary(_attribution_rows(spark, tables_dir))
+    found = _attributions(spark, tables_dir)
+    return attribution.shap_summary(found["attributions"], found["attribution_vectors"])
 
 
 def exploration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -755,11 +747,8 @@ def project_size_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attribution_by_incident_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which features drive the forest's predictions within each incident group."""
-    from aftermath.plans import attribution
-
-    long = _attribution_rows(spark, tables_dir)
-    rows = _bundle(spark, tables_dir)["attribution_rows"]
-    return attribution.attribution_by_incident_group(long, rows)
+    found = _attributions(spark, tables_dir)
+    return attribution.attribution_by_incident_group(found["attributions"], found["attribution_vectors"])
 
 
 def state_cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -388,19 +388,8 @@ def exploration_report(fact: DataFrame) -> DataFrame:
     section is a small aggregate of the fact table; the union stays small.
     """
     def long(df: DataFrame, section: str, item, measures: dict) -> DataFrame:
-        parts = [
-            df.select(
-                F.lit(section).alias("section"),
-                item.cast("string").alias("item"),
-                F.lit(name).alias("measure"),
-                expr.cast("double").alias("value"),
-            )
-            for name, expr in measures.items()
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        rows = [F.struct(F.lit(name).alias("measure"), expr.cast("double").alias("value")) for name, expr in measures.items()]
+        return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(F.array(*rows)))
 
     years = year_range(fact)
     counts = category_counts(fact)

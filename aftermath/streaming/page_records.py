@@ -5,15 +5,17 @@ Responses arrive in ``fetched_at`` order.  Each micro-batch, inside
 
 1. unwraps its 200 responses and writes them, with the request metadata, to
    ``requests/batch=<id>``;
-2. re-derives every run's scan state from the metadata of all requests so far
-   (small: no bodies are read, thanks to column pruning) and finds the runs
-   whose scan ended on a usable page in this batch and not before;
-3. writes those runs' records to ``output/batch=<id>``.
+2. adds the metadata to that of the runs still open, and finds the runs whose
+   scan has ended now (``ended/batch=<id>``); the others stay open
+   (``open/batch=<id>``);
+3. writes the records of completely scanned runs to ``output/batch=<id>``.
+   Earlier responses are read only for these runs, from the batches that hold them.
 
 A run is held until its scan has ended: a page still being retried is
-undecided and blocks the run.  Each batch writes only under its own id, so a
-batch replayed after a restart rewrites the same files, and the query
-checkpoint guarantees every response is in exactly one batch.
+undecided and blocks the run.  Each batch writes only under its own id and
+reads what earlier ones wrote, so a batch replayed after a restart rewrites the
+same files, and the query checkpoint guarantees every response is in exactly
+one batch.
 """
 
 from __future__ import annotations
@@ -62,15 +64,22 @@ def _handler(work_dir: str):
             "n_records", F.when(F.col("records").isNotNull(), F.col("n_records"))
         )
         parsed.write.mode("overwrite").parquet(f"{work_dir}/requests/batch={batch_id}")
-        requests = spark.read.parquet(f"{work_dir}/requests").where(F.col("batch") <= batch_id)
-        meta = requests.select("run_id", "dataset", "skip", "attempt", "status", "n_records", "batch")
-        now = ended_runs(meta.drop("batch"))
-        before = ended_runs(meta.where(F.col("batch") < batch_id).drop("batch"))
-        new = now.where("complete").join(before.select("run_id"), "run_id", "left_anti")
-        outcomes = page_outcome_details(meta.drop("batch")).where(F.col("outcome") == "ok")
+        meta = spark.read.parquet(f"{work_dir}/requests/batch={batch_id}").drop("records").withColumn("batch", F.lit(batch_id).cast("long"))
+        if batch_id > 0:
+            earlier = spark.read.schema("run_id long, batch long").parquet(f"{work_dir}/ended").where(F.col("batch") < batch_id)
+            meta = meta.join(earlier.select("run_id"), "run_id", "left_anti")
+            meta = meta.unionByName(spark.read.parquet(f"{work_dir}/open/batch={batch_id - 1}"))
+        ended_runs(meta.drop("batch")).write.mode("overwrite").parquet(f"{work_dir}/ended/batch={batch_id}")
+        ended = spark.read.parquet(f"{work_dir}/ended/batch={batch_id}")
+        meta.join(ended, "run_id", "left_anti").write.mode("overwrite").parquet(f"{work_dir}/open/batch={batch_id}")
+
+        scanned = meta.join(ended.where("complete"), "run_id")
+        batches = [r["batch"] for r in scanned.select("batch").distinct().collect()]  # those that these runs span
+        outcomes = page_outcome_details(scanned).where(F.col("outcome") == "ok")
+        requests = spark.read.parquet(f"{work_dir}/requests").where(F.col("batch").isin(batches))
         pages = requests.join(
             outcomes.select("run_id", "skip", F.col("deciding_attempt").alias("attempt")), ["run_id", "skip", "attempt"], "inner"
-        ).join(new, "run_id", "inner")
+        ).join(ended, "run_id", "inner")
         kept = pages.where((F.col("skip") < F.col("end_skip")) & (F.col("n_records") > 0))
         records = kept.select("run_id", "dataset", "skip", F.posexplode("records").alias("record_index", "record")).select(
             "run_id",

@@ -109,11 +109,11 @@ def test_attributions_add_up_and_summary_agrees(spark, data_root):
 
 
 def test_attribution_rejects_mismatched_design(spark):
-    from aftermath.plans.attribution import attributions
+    from aftermath.plans.attribution import vector_attributions
 
     design = modeling.Design((("state_TX", "state", "TX"),))
     try:
-        attributions(spark, [], [*design.names[:-1], "state_CA"], design, None, None)
+        vector_attributions(spark, [], [*design.names[:-1], "state_CA"], design, None)
     except ValueError:
         return
     raise AssertionError("a design with another column must be rejected")
