@@ -2,25 +2,19 @@
 
 Spark's ``percentile``/``median`` aggregates merge every distinct value of a
 group inside one task, so a group holding a third of all rows would land on
-one executor.  ``exact_quantiles`` instead ranks values with a distributed
-sort:
-
-1. duplicates collapse to ``(keys, value, weight)`` with a map-side partial
-   aggregation;
-2. the pairs are range-partitioned on ``(keys, value)``, so a hot group spans
-   many partitions, each holding a contiguous value range, and written once
-   with their partition number: boundaries come from samples, and the next two
-   steps have to see the same ones;
-3. a running weight within each ``(partition, group)`` slice plus the weight
-   of the group's earlier partitions (a table with one row per slice) gives
-   every value its 0-based rank interval;
-4. only the values whose interval holds one of the needed order statistics
-   are kept and combined with linear interpolation.
-
-No task ever holds more than one range partition, and the only per-group
-state that is materialised is one row per partition the group spans.
-``approx_quantiles`` is the cheap alternative with a stated rank error, built
-on ``percentile_approx`` sketches that merge map-side.
+one executor.  ``exact_quantiles`` brackets each quantile instead:
+
+1. a mergeable sketch (``percentile_approx``) gives, for every group and
+   quantile, two values between which the exact one lies, a thousandth of the
+   group's rows apart;
+2. one aggregation counts the values below and above the bracket and each value
+   inside it, with map-side partial sums;
+3. only the bracket's values are sorted, and the order statistics picked from
+   their running counts.
+
+Values that come with multiplicities (pre-aggregated counts) are ranked by a
+distributed sort instead, see ``value_ranks``.  ``approx_quantiles`` is the cheap
+alternative with a stated rank error.
 """
 
 from __future__ import annotations
@@ -43,6 +37,10 @@ def value_ranks(
 ) -> DataFrame:
     """Distinct ``(keys, value)`` pairs with their 0-based rank interval.
 
+    Duplicates collapse first.  The pairs are then range-partitioned on ``(keys, value)``, so a hot group spans many
+    partitions, and written once with their partition number: boundaries come from samples, and the running weights
+    inside partitions and the weights of earlier ones have to see the same.
+
     ``weight`` names a column of row multiplicities (pre-aggregated counts);
     by default every row counts once.
 
@@ -90,10 +88,40 @@ def value_ranks(
     )
 
 
+SKETCH = 10_000  # the sketch's rank error is one in so many rows
+MARGIN = 4 / SKETCH
+
+
 def _covers(idx: Column) -> Column:
     return (F.col("_lo") <= idx) & (idx <= F.col("_hi"))
 
 
+def _bracketed_ranks(df: DataFrame, keys: list[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Values around each quantile with their rank interval: ``keys, _i, value, _lo, _hi, _n``."""
+    present = F.col(value).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    rows = df.where(present).select(*keys, value, F.lit(0).alias("_all"))
+    group = [*keys, "_all"]
+    ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)]
+    brackets = rows.groupBy(*group).agg(F.percentile_approx(value, ends, SKETCH).alias("_ends"), F.count(F.lit(1)).alias("_n"))
+    each = F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col("_ends")[2 * i].alias("_from"), F.col("_ends")[2 * i + 1].alias("_to")) for i in range(len(probs))]))
+    placed = rows.join(brackets, group).select(*keys, value, "_n", each)
+    side = F.when(F.col(value) < F.col("_from"), -1).when(F.col(value) > F.col("_to"), 1).otherwise(0)
+    counted = placed.withColumn("_side", side).groupBy(*keys, "_i", "_n", "_side", F.when(F.col("_side") == 0, F.col(value)).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_w"), F.min(value).alias("_least"), F.max(value).alias("_most")
+    )
+    upto = F.sum("_w").over(Window.partitionBy(*keys, "_i").orderBy("_side", "_v"))
+    ranked = counted.withColumn("_hi", upto - 1).withColumn("_lo", upto - F.col("_w"))
+    # Of the values outside, the nearest is known: a bracket may miss an order statistic by one place.
+    return ranked.select(
+        *keys, "_i", "_n",
+        F.when(F.col("_side") > 0, F.col("_least")).otherwise(F.col("_most")).alias(value),
+        F.when(F.col("_side") < 0, F.col("_hi")).otherwise(F.col("_lo")).alias("_lo"),
+        F.when(F.col("_side") > 0, F.col("_lo")).otherwise(F.col("_hi")).alias("_hi"),
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -113,20 +141,18 @@ def exact_quantiles(
     """
     keys = list(keys)
     names = list(names or _names("q", probs))
-    ranks = value_ranks(df, keys, value, num_partitions, weight)
-    h = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
-    lo_idx = [F.floor(x) for x in h]
-    hi_idx = [F.ceil(x) for x in h]
-    needed = None
-    for lo, hi in zip(lo_idx, hi_idx):
-        cond = _covers(lo) | _covers(hi)
-        needed = cond if needed is None else needed | cond
-    picked = ranks.where(needed)
+    if weight:
+        ranks = value_ranks(df, keys, value, num_partitions, weight).withColumn("_i", F.explode(F.array(*[F.lit(i) for i in range(len(probs))])))
+    else:
+        ranks = _bracketed_ranks(df, keys, value, probs)
+    place = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1) * (F.col("_n") - 1)
+    picked = ranks.where(_covers(F.floor(place)) | _covers(F.ceil(place)))
     aggs = []
-    for i, (x, lo, hi) in enumerate(zip(h, lo_idx, hi_idx)):
-        aggs.append(F.max(F.when(_covers(lo), F.col(value))).alias(f"_a{i}"))
-        aggs.append(F.max(F.when(_covers(hi), F.col(value))).alias(f"_b{i}"))
-        aggs.append(F.max(x - lo).alias(f"_f{i}"))
+    for i, p in enumerate(probs):
+        h, own = F.lit(float(p)) * (F.col("_n") - 1), F.col("_i") == i
+        aggs.append(F.max(F.when(own & _covers(F.floor(h)), F.col(value))).alias(f"_a{i}"))
+        aggs.append(F.max(F.when(own & _covers(F.ceil(h)), F.col(value))).alias(f"_b{i}"))
+        aggs.append(F.max(h - F.floor(h)).alias(f"_f{i}"))
     out = picked.groupBy(*keys).agg(F.max("_n").alias("n"), *aggs)
     return out.select(
         *keys,
