@@ -138,4 +138,5 @@ def without_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column:
     keyed = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text")))
     groups = similar_documents(keyed, key, text_column, width, percent, most=32)
     copies = saved(groups.where(F.col(key) != F.col("component_id")).select(key).distinct())
-    return keyed.join(copies, key, "left_anti").select(*docs.columns)
+    # The copies grow with the documents: one plan for every size.
+    return keyed.hint("merge").join(copies, key, "left_anti").select(*docs.columns)

@@ -185,4 +185,5 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = repeated_passages(keyed.select(key, text_column), key, text_column)
     cuts = saved(found.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias(spans)))
     at = docs.columns.index(text_column)
-    return keyed.join(cuts, key, "left").select(*docs.columns, spans).mapInArrow(lambda b: _cut(b, at), docs.schema)
+    # The cuts grow with the documents: one plan for every size.
+    return keyed.hint("merge").join(cuts, key, "left").select(*docs.columns, spans).mapInArrow(lambda b: _cut(b, at), docs.schema)

@@ -100,7 +100,8 @@ def similar_links(clusters: DataFrame, items: DataFrame, percent: int) -> DataFr
     cut = clusters.join(runs, "cluster").select("cluster", "node", F.expr("cast(pmod(xxhash64(node), runs) AS INT)").alias("own"), F.explode(F.expr("sequence(0, runs - 1)")).alias("other"))
     tasks = cut.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node")
     return (
-        items.join(tasks, "node")
+        items.hint("merge")  # sets and clusters grow together: one plan for every size
+        .join(tasks, "node")
         .repartition("cluster", "i", "j")
         .sortWithinPartitions("cluster", "i", "j", "node")
         .mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
