@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RUN_ITEMS, RUN_SETS = 1 << 17, 1 << 10  # most items and sets of one run; a task compares two runs
+RUN_ITEMS, RUN_SETS = 1 << 19, 1 << 10  # most items and sets of one run; a task compares two runs
 ITEM_BYTES = 5  # of each item's hash; two sets of 1,000 items confuse a pair of theirs once in a million comparisons
 _COLUMNS = 4096  # items compared at once
 
