@@ -6,8 +6,10 @@ number of bands follows from the recall wanted.  Candidates are compared exactly
 
 A copied passage may also stand amid a paragraph of another text.  Quotes are therefore cut by content, not by
 position: one begins at each word whose hash is the smallest of some ``SPAN`` neighbours, and holds ``WORDS`` words.  A
-passage of ``WORDS + SPAN - 1`` (50) words thus begins the same quotes wherever it is copied, and equal ones form a
-component.  Of each component the first passage stays.
+passage of ``WORDS + SPAN - 1`` (50) words thus begins the same quotes wherever it is copied.  Each copy of a quote is then
+extended to both sides while its words equal those around the first one.  Looking at ``SPAN - 1`` words a side is enough:
+where more are equal, another equal quote begins among them and is extended in turn.  Of each component the first
+passage stays.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from aftermath.llm.components import connected_components
 from aftermath.llm.similar_sets import packed, similar_links
 from aftermath.llm.staging import fresh, in_bitmap, key_bitmap, saved
-from aftermath.llm.wordhash import chunks, mix, shingles, text_bytes, words
+from aftermath.llm.wordhash import Words, chunks, mix, shingles, text_bytes, words
 
 WORDS = 24
 SPAN = 27
@@ -52,6 +54,8 @@ class Passages(NamedTuple):
     last: np.ndarray
     grams: np.ndarray
     paragraph: np.ndarray  # false: a quote
+    word: np.ndarray  # first word in ``words``
+    words: Words
 
     def over(self, how: np.ufunc, values: np.ndarray, some: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Sum or smallest of a value per shingle over each passage."""
@@ -90,7 +94,7 @@ def passages(column: pa.Array) -> Iterator[Passages]:
         text = np.searchsorted(found.bounds, word, "right") - 1
         first = bounds[text] + word - found.bounds[text]
         paragraph = np.arange(len(word)) >= len(word) - len(full)
-        yield Passages(text + i, found.starts[word] - offsets[text], found.ends[end - 1] - offsets[text], first, first + end - word - SHINGLE + 1, grams, paragraph)
+        yield Passages(text + i, found.starts[word] - offsets[text], found.ends[end - 1] - offsets[text], first, first + end - word - SHINGLE + 1, grams, paragraph, word, found)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Re
             new &= found.paragraph
             smallest = np.stack([found.over(np.minimum, mix(found.grams ^ np.uint64(k + 1)), new) ^ np.uint64(k) for k in range(count)], axis=1)
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(new * count)]).astype(np.int32), smallest.ravel().view(np.int64))
-            places = {"start": found.start.astype(np.int32), "end": found.end.astype(np.int32), "size": (found.last - found.first).astype(np.int32)}
+            places = {"start": found.start.astype(np.int32), "end": found.end.astype(np.int32), "size": (found.last - found.first).astype(np.int32), "quote": ~found.paragraph}
             yield pa.record_batch({"id": batch.column(0).take(pa.array(found.text)), **places, "node": names.view(np.int64), "bands": lists})
 
 
@@ -118,19 +122,78 @@ def _items(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa
             yield pa.record_batch({"node": names[some].view(np.int64), "items": pa.array(sets, pa.binary())})
 
 
+def _binary(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one value."""
+    size = rows.shape[1] * rows.itemsize
+    return pa.Array.from_buffers(pa.binary(size), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
+
+
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Quotes that may be wanted, with the words before and after them, nearest first: a number each, 0 outside the text, and the outer edge."""
+    steps = np.concatenate([np.arange(-1, -SPAN, -1), np.arange(WORDS, WORDS + SPAN - 1)])
+    for batch in batches:
+        for found in passages(batch.column(1)):
+            names = found.names()
+            some = np.flatnonzero(~found.paragraph & in_bitmap(wanted, names))
+            all_words, word = found.words, found.word[some]
+            text = np.searchsorted(all_words.bounds, word, "right") - 1
+            at = word[:, None] + steps
+            inside = (at >= all_words.bounds[text, None]) & (at < all_words.bounds[text + 1, None])
+            at = np.where(inside, at, word[:, None])
+            near = np.where(inside, all_words.hashes[at] | np.uint64(1), np.uint64(0)).astype(np.uint32)
+            edges = (np.where(steps < 0, all_words.starts[at], all_words.ends[at]) - all_words.offsets[text, None]).astype(np.int32)
+            places = {"start": found.start[some].astype(np.int32), "end": found.end[some].astype(np.int32), "node": names[some].view(np.int64)}
+            yield pa.record_batch({"id": batch.column(0).take(pa.array(found.text[some])), **places, "near": _binary(near), "edges": _binary(edges)})
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies of quotes with all words around them that equal those around the first; ``floor`` is the least start."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        near, edges = _matrix(batch["near"], np.uint32), _matrix(batch["edges"], np.int32)
+        same = (near == _matrix(batch["first_near"], np.uint32)) & (near != 0)
+        before, after = (np.cumprod(half, axis=1).sum(axis=1) for half in np.split(same, 2, axis=1))
+        row = np.arange(len(near))
+        start = np.where(before > 0, edges[row, before - 1], batch["start"].to_numpy())
+        end = np.where(after > 0, edges[row, SPAN - 2 + after], batch["end"].to_numpy())
+        start = np.maximum(start, batch["floor"].to_numpy()).astype(np.int32)
+        yield pa.record_batch({"id": batch["id"], "start": start, "end": end.astype(np.int32), "first_id": batch["first_id"], "passage": batch["passage"]})
+
+
+def _copied_quotes(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Copies of quotes, extended to the whole passage that they share with the first."""
+    kind = rows.schema["id"].dataType.simpleString()
+    wanted = key_bitmap(found.where("quote").groupBy("node").count().where("count > 1"), "node")
+    quotes = saved(rows.mapInArrow(lambda b: _surroundings(b, wanted), f"id {kind}, start int, end int, node long, near binary, edges binary"))
+    firsts = quotes.groupBy("node").agg(F.min(F.struct("id", "start", "end", "near")).alias("first"), F.count("*").alias("n"))
+    firsts = saved(firsts.where("n > 1").select("node", "first"))
+    # Quotes overlap: in monotonous text those that touch the kept one aren't copies.
+    same = F.col("id") == F.col("first.id")
+    later = quotes.hint("merge").join(firsts, "node").where(~same | (F.col("start") >= F.col("first.end")))
+    floor = F.when(same, F.col("first.end")).otherwise(0).alias("floor")
+    later = later.select("id", "start", "end", "near", "edges", F.col("first.id").alias("first_id"), F.col("first.near").alias("first_near"), floor, F.col("node").alias("passage"))
+    return later.mapInArrow(_extended, f"id {kind}, start int, end int, first_id {kind}, passage long")
+
+
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages that an earlier document, or an earlier part of the same one, holds already.
 
     Returns one row a passage: the document's id, ``start`` and ``end`` (UTF-8 bytes in its text), ``first_id`` (the
     document that keeps the passage, which has the smallest id) and ``passage``, a number shared by its copies.
-    Copies of 50 words or more are always found, those of 24 to 49 often; shorter ones are left alone.
+    Copies of 50 words or more are always found, those of 24 to 49 often; shorter ones are left alone.  What is found
+    is reported as far as its words equal those of the document that keeps it.
     Null and short texts have no passages.  Rows with equal ids count as one document; those with a null id are
     left out.  Other columns are ignored; an empty table gives an empty one.
     """
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     count = bands()
-    found = saved(rows.mapInArrow(lambda b: _signatures(b, count), f"id {kind}, start int, end int, size int, node long, bands array<long>"))
+    found = saved(rows.mapInArrow(lambda b: _signatures(b, count), f"id {kind}, start int, end int, size int, quote boolean, node long, bands array<long>"))
 
     entries = found.select(F.explode("bands").alias("entry"), "node")
     entries = entries.select("node", F.lag("node").over(Window.partitionBy("entry").orderBy("node")).alias("last")).dropna()
@@ -142,18 +205,19 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     groups = connected_components(similar_links(clusters, items, PERCENT))
 
     first = F.min(F.struct("id", "start", "end")).alias("first")
-    classes = found.groupBy("node").agg(first, F.count("*").alias("n")).join(groups, "node", "left")
+    paragraphs = found.where("NOT quote")
+    classes = paragraphs.groupBy("node").agg(first, F.count("*").alias("n")).join(groups, "node", "left")
     classes = saved(classes.where("n > 1 OR component IS NOT NULL").withColumn("passage", F.coalesce("component", "node")))
     kept = classes.groupBy("passage").agg(F.min("first").alias("first"))
-    copies = found.select("id", "start", "end", "node").join(classes.select("node", "passage").join(kept, "passage"), "node")
-    # Quotes overlap: in monotonous text those that touch the kept one aren't copies.
+    copies = paragraphs.select("id", "start", "end", "node").join(classes.select("node", "passage").join(kept, "passage"), "node")
     later = copies.where((F.col("id") != F.col("first.id")) | (F.col("start") >= F.col("first.end")))
+    later = later.select("id", "start", "end", F.col("first.id").alias("first_id"), "passage").unionByName(_copied_quotes(rows, found))
 
     # Passages that touch make one.
     ordered = Window.partitionBy("id").orderBy("start", "end")
     before = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     joined = later.withColumn("new", F.coalesce((F.col("start") > before).cast("int"), F.lit(1))).withColumn("run", F.sum("new").over(ordered))
-    out = joined.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first.id").alias("first_id"), F.min("passage").alias("passage"))
+    out = joined.groupBy("id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_id").alias("first_id"), F.min("passage").alias("passage"))
     return out.select(F.col("id").alias(id_column), "start", "end", "first_id", "passage")
 
 

@@ -13,8 +13,7 @@ def test_long_copies_are_found_and_short_ones_left(spark):
     assert {r.doc_id for r in found} == {1, 2, 3, 4, 5, 6, 7, 19} and {r.first_id for r in found} == {0}
     for r in found:
         at = texts[r.doc_id].lower().index(passage.lower())
-        assert at - 20 < r.start < r.end < at + len(passage) + 20  # near copies may take in two more words
-        assert r.end - r.start > len(passage) / 3
+        assert at - 20 < r.start <= at and at + len(passage) <= r.end < at + len(passage) + 20  # a word beside it may be equal by chance
 
 
 def test_slightly_changed_copies_are_found(spark):
