@@ -1,7 +1,7 @@
 """Remove passages that recur in other documents, exactly or nearly.
 
-Two kinds of passages are compared.  Paragraphs (lines of ``WORDS`` words or more) are compared by MinHash: each band is
-the smallest value of a hash over the paragraph's shingles, and paragraphs that agree in a band are candidates.  The
+Two kinds of passages are compared.  Paragraphs are lines of ``WORDS`` words or more, and as many words in consecutive
+shorter lines, as in hard-wrapped text and lists, up to a blank or a long line.  They are compared by MinHash: each band is the smallest value of a hash over the paragraph's shingles, and paragraphs that agree in a band are candidates.  The
 number of bands follows from the recall wanted.  Candidates are compared exactly, and linked ones form components.
 
 A copied passage may also stand amid a paragraph of another text.  Quotes are therefore cut by content, not by
@@ -88,9 +88,14 @@ def passages(column: pa.Array) -> Iterator[Passages]:
         # Lines begin with their text or after a line feed; both places are in order.
         lines = np.unique(np.concatenate([offsets[:-1], np.flatnonzero(data == 10) + 1]))
         line_words = np.append(np.searchsorted(found.starts, lines), len(found.starts))
-        full = np.flatnonzero(np.diff(line_words) >= WORDS)
-        word = np.concatenate([*quotes, line_words[full]])
-        end = np.concatenate([*[q + WORDS for q in quotes], line_words[full + 1]])
+        sizes = np.diff(line_words)
+        # A paragraph begins with each text, long line and blank line, and after a long line.
+        begins = np.isin(lines, offsets[:-1]) | (sizes >= WORDS) | (sizes == 0)
+        begins[1:] |= sizes[:-1] >= WORDS
+        edges = np.append(line_words[:-1][begins], len(found.starts))
+        full = np.flatnonzero(np.diff(edges) >= WORDS)
+        word = np.concatenate([*quotes, edges[full]])
+        end = np.concatenate([*[q + WORDS for q in quotes], edges[full + 1]])
         text = np.searchsorted(found.bounds, word, "right") - 1
         first = bounds[text] + word - found.bounds[text]
         paragraph = np.arange(len(word)) >= len(word) - len(full)

@@ -23,6 +23,15 @@ def test_slightly_changed_copies_are_found(spark):
     assert cut > 0.6 * len(passage)
 
 
+def test_changed_copies_of_wrapped_text_are_found(spark):
+    listed = prose(61, 120).split(" ")
+    wrap = lambda words: "\n".join(" ".join(words[k : k + 12]) for k in range(0, len(words), 12))
+    changed = wrap(["other" if k in (40, 80) else w for k, w in enumerate(listed)])
+    texts = [wrap(listed), prose(62, 40) + "\n\n" + changed + "\n\nThe end."]
+    docs = frame(spark, [(k, t, *[None] * 5) for k, t in enumerate(texts)])
+    assert [texts[r.doc_id][r.start : r.end] for r in repeated_passages(docs).collect()] == [changed]
+
+
 def test_texts_lose_only_copies(spark):
     docs = frame(spark)
     out = without_repeats(docs)
