@@ -32,7 +32,7 @@ WORDS = 24
 SPAN = 27
 SHINGLE = 5
 PERCENT = 80
-RECALL = 0.95
+RECALL = 0.999
 
 
 def bands(percent: int = PERCENT, recall: float = RECALL) -> int:

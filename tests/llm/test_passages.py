@@ -47,3 +47,4 @@ def test_texts_lose_only_copies(spark):
 
 def test_bands_follow_from_the_recall():
     assert [bands(80, 0.95), bands(80, 0.99), bands(50, 0.95)] == [2, 3, 5]
+    assert 1 - (1 - 0.8) ** bands() > 0.999  # of pairs at the threshold, at most one in a thousand is missed
