@@ -4,11 +4,13 @@ Questions leak into web text with other parameters: "Ann buys 3 apples" turns in
 Every word is therefore made canonical: numbers, names and units become typed placeholders, other words stay.
 Windows of canonical words (templates) are joined by hash, and the words behind the placeholders (slots) tell
 a re-parameterised question from a chance likeness: each value of the question has to stand for one value of the
-document throughout, and the other way round.
+document throughout, and the other way round.  That is asked of each place in the document by itself, since other
+sentences of the same pattern may have other values.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -94,25 +96,67 @@ def read_texts(column: pa.Array) -> Iterator[Text]:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Distinct windows of each text, templates with the values in their slots; of documents, only those wanted."""
+    """Distinct windows of each text, and all templates with their places and the values in their slots; of documents, only those wanted."""
     none = np.zeros(0, np.int64)
     for batch in batches:
-        row, window, literal, start, slots, total = [], [], [], [], [], []
+        row, window, literal, start, place, slots, total = [], [], [], [], [], [], []
         for k, text in enumerate(read_texts(batch.column(1))):
             for plain, hashes in enumerate((text.template, text.literal)):
                 some = np.flatnonzero((hashes != 0) if wanted is None else (hashes != 0) & in_bitmap(wanted, hashes))
-                some = some[np.unique(hashes[some], return_index=True)[1]]
+                once = some[np.unique(hashes[some], return_index=True)[1]]
+                some = once if plain else some
                 row += [k] * len(some)
                 window += hashes[some].view(np.int64).tolist()
                 literal += [bool(plain)] * len(some)
                 start += text.byte[some].tolist()
+                place += some.tolist()
                 slots += [none if plain else text.value[x : x + WIDTH][text.slot[x : x + WIDTH]] for x in some]
-                total += [len(some)] * len(some)
+                total += [len(once)] * len(some)
         columns = {"window": pa.array(window, pa.int64()), "literal": pa.array(literal, pa.bool_()), "start": pa.array(start, pa.int64())}
-        columns |= {"slots": pa.array(slots, pa.list_(pa.int64())), "total": pa.array(total, pa.int64())}
+        columns |= {"slots": pa.array(slots, pa.list_(pa.int64())), "total": pa.array(total, pa.int64()), "place": pa.array(place, pa.int64())}
         yield pa.record_batch({"id": batch.column(0).take(pa.array(row, pa.int64())), **columns})
 
 
+def _one_to_one(hits: list[dict], total: int) -> bool:
+    """Whether these templates are enough of a question's and their values replace its own one to one."""
+    if len({h["window"] for h in hits}) < COVER * total:
+        return False
+    pairs = {pair for h in hits for pair in zip(h["asked"], h["slots"])}
+    return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+
+
+def in_one_place(hits: list[dict], total: int) -> bool:
+    """Whether some place of a document holds the question with other values.
+
+    A place is where the question would begin.  Each of its templates is taken from the nearest such place, up to
+    a template's or the question's length away, as words may have been added or left out.
+    """
+    found: dict[int, dict[int, dict]] = {}
+    for h in hits:
+        found.setdefault(h["at"], {})[h["place"] - h["at"]] = h
+    listed = [(sorted(places), places) for places in found.values()]
+    if _one_to_one([places[order[0]] for order, places in listed], total):
+        return True
+    length = max(found) + WIDTH
+    for begin in sorted({b for order, _ in listed for b in order}):
+        near = []
+        for order, places in listed:
+            k = bisect_left(order, begin)
+            best = min(order[max(k - 1, 0) : k + 1], key=lambda b: abs(b - begin))
+            near.append((abs(best - begin), places[best]))
+        if any(_one_to_one([h for gap, h in near if gap < reach], total) for reach in (WIDTH, length)):
+            return True
+    return False
+
+
+def _leaked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of documents and items that are verbatim or hold the item in one place."""
+    for batch in batches:
+        rows = zip(batch["verbatim"].to_pylist(), batch["hits"].to_pylist(), batch["total"].to_pylist())
+        keep = [verbatim >= COVER or in_one_place(hits, total) for verbatim, hits, total in rows]
+        yield batch.select(["id", "item", "verbatim", "coverage", "start"]).filter(pa.array(keep, pa.bool_()))
+
+
 def find_questions(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text_column: str = "text"
 ) -> DataFrame:
@@ -120,29 +164,28 @@ def find_questions(
 
     Returns one row per document id and item: both ids, ``verbatim`` (share of the item's windows found word for word,
     whatever the letter case), ``coverage`` (share of its templates found) and ``start`` (first matching byte).  An item is
-    found when half of its windows are there, or half of its templates with values that replace its own one to one.
+    found when half of its windows are there, or half of its templates in one place with values that replace its own one to one.
     Items of fewer than eight words can't be told from ordinary phrases and are never found; nor are null and empty
     texts.  Documents with a null id are left out, and rows that repeat an id count as one
     document.  Other columns are ignored; an empty table on either side gives an empty one.
     """
-    spec = "window long, literal boolean, start long, slots array<long>, total long"
+    spec = "window long, literal boolean, start long, slots array<long>, total long, place long"
     kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((benchmark, item_column), (docs, id_column))]
     items = benchmark.select(item_column, item_text_column).mapInArrow(lambda b: _windows(b, None), f"id {kinds[0]}, {spec}")
-    items = saved(items.select(F.col("id").alias("item"), "window", F.col("slots").alias("asked"), "total").dropDuplicates(["item", "window"]))
+    items = saved(items.select(F.col("id").alias("item"), "window", F.col("slots").alias("asked"), "total", F.col("place").alias("at")).dropDuplicates(["item", "window", "at"]))
     wanted = key_bitmap(items, "window")
     hits = docs.where(F.col(id_column).isNotNull()).select(id_column, text_column).mapInArrow(lambda b: _windows(b, wanted), f"id {kinds[1]}, {spec}")
     found = hits.drop("total").join(items, "window")
     share = lambda kind: F.coalesce(F.countDistinct(F.when(kind, F.col("window"))) / F.max(F.when(kind, F.col("total"))), F.lit(0.0))
-    # The distinct value pairs are bounded by the item's words.
-    pairs = F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))
     by_pair = found.groupBy("id", "item").agg(
         share(F.col("literal")).alias("verbatim"),
         share(~F.col("literal")).alias("coverage"),
         F.min("start").alias("start"),
-        F.array_distinct(pairs).alias("pairs"),
+        F.collect_list(F.when(~F.col("literal"), F.struct("window", "place", "at", "slots", "asked"))).alias("hits"),
+        F.max(F.when(~F.col("literal"), F.col("total"))).alias("total"),
     )
-    one_to_one = (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
-    leaked = by_pair.where((F.col("verbatim") >= COVER) | (F.col("coverage") >= COVER) & one_to_one)
+    likely = by_pair.where((F.col("verbatim") >= COVER) | (F.col("coverage") >= COVER))
+    leaked = likely.mapInArrow(_leaked, f"id {kinds[1]}, item {kinds[0]}, verbatim double, coverage double, start long")
     return leaked.select(F.col("id").alias(id_column), F.col("item").alias(fresh(docs.select(id_column), item_column)), "verbatim", "coverage", "start")
 
 

@@ -22,6 +22,13 @@ def test_verbatim_and_changed_questions_are_found(spark):
     assert texts[0].encode()[found[0, 1].start :].decode().startswith("Ann has")
 
 
+def test_other_sentences_of_the_same_pattern_hide_nothing(spark):
+    other = "How many apples are left in the basket when Bob comes home? "
+    texts = [other + prose(4, 60) + " " + CHANGED, other + CHANGED, CHANGED + " " + other, other + prose(4, 60)]
+    found = find_questions(frame(spark, [(k, t, *[None] * 5) for k, t in enumerate(texts)]), bench(spark)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1)]
+
+
 def test_clean_rows_stay(spark):
     docs = frame(spark)
     assert without_questions(docs, bench(spark)).count() == docs.count()
