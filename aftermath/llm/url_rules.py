@@ -2,7 +2,7 @@
 
 A blocked page comes back under other addresses: redirects, canonical links, tracking parameters, mobile hosts.
 Addresses that lead to one another are one component of a graph, and a page without a rule of its own takes the
-decision made for its component.  An allow rule always takes precedence over what other addresses say.
+decision made for its component, also when the rule fits an address that was never fetched.  An allow rule always takes precedence over what other addresses say.
 Everything here is DataFrame operations.
 """
 
@@ -33,13 +33,35 @@ def plain_address(url: Column) -> Column:
     return F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/?$", ""))
 
 
+def full_address(url: Column, target: Column) -> Column:
+    """Where a link on the page ``url`` leads: relative targets are resolved, ``.`` and ``..`` included."""
+    root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.concat(F.regexp_extract(path_of(url), r"(?s)^(.*)/", 1), F.lit("/"))
+    path = F.when(target.startswith("/"), target).otherwise(F.concat(folder, target))
+    plain, rest = F.regexp_extract(path, r"(?s)^[^?#]*", 0), F.regexp_extract(path, r"(?s)[?#].*$", 0)
+    parts = F.split(F.regexp_replace(plain, r"(/\.\.?)$", "$1/"), "/")
+    step = lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+    resolved = F.concat(root, F.array_join(F.aggregate(parts, F.array().cast("array<string>"), step), "/"), rest)
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+        .when(target.rlike(r"^[?#]"), F.concat(root, path_of(url), target))
+        .otherwise(resolved)
+    )
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """``(url, target)`` for each canonical link and each redirect that a page declares with a full address."""
+    """``(url, target)`` for each canonical link and each redirect that a page declares, as full addresses."""
     html, url = F.col(html_column), F.col(url_column)
     tag = F.when(html.ilike("%canonical%"), F.regexp_extract(html, r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0))
     refresh = F.when(html.ilike("%http-equiv%"), F.regexp_extract(html, r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0))
     targets = F.array(F.regexp_extract(tag, r"(?is)\bhref" + _ATTRIBUTE, 1), F.regexp_extract(refresh, r"(?is)\burl" + _ATTRIBUTE, 1))
-    return pages.select(url.alias("url"), F.explode(targets).alias("target")).where("target LIKE '%://%' AND url IS NOT NULL")
+    return _full_links(pages.select(url.alias("url"), F.explode(targets).alias("target")))
+
+
+def _full_links(links: DataFrame) -> DataFrame:
+    links = links.where("url LIKE '%://%' AND target <> ''")
+    return links.select("url", full_address(F.col("url"), F.col("target")).alias("target")).where("target LIKE '%://%'")
 
 
 def judge_pages(
@@ -52,12 +74,17 @@ def judge_pages(
     ``redirects``: further ``(url, target)`` links, such as a crawler's log.
 
     Returns one row a page: its id, ``host``, ``path``, ``rule`` (null when none fits) and ``verdict``: the rule's; else that
-    of a rule for another address of the page, ``allow`` before ``block``; else ``allow``.  Null urls and texts without
+    of a rule for another address of the page, fetched or not, ``allow`` before ``block``; else ``allow``.  Null urls and texts without
     ``://`` have an empty host and path and are allowed.  Repeated rows stay; other columns are ignored; an empty
     table gives an empty one.
     """
     url = F.col("url")
-    places = pages.select(F.col(url_column).alias("url")).where("url LIKE '%://%'").distinct()
+    links = page_links(pages, url_column, html_column)
+    if redirects is not None:
+        links = links.unionByName(_full_links(redirects.select("url", "target")))
+    links = saved(links.distinct())
+    linked_to = links.select(F.explode(F.array("url", "target")).alias("url"))
+    places = pages.select(F.col(url_column).alias("url")).where("url LIKE '%://%'").unionByName(linked_to).distinct()
     places = places.select("url", host_of(url).alias("host"), path_of(url).alias("path"), F.xxhash64(plain_address(url)).alias("address"))
     labels = F.split("host", r"\.")
     suffix = F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")))
@@ -68,9 +95,6 @@ def judge_pages(
     best = fits.groupBy("url").agg(F.max(order).alias("best")).select("url", "best.rule", "best.own")
     judged = saved(places.join(best, "url", "left"))
 
-    links = page_links(pages, url_column, html_column)
-    if redirects is not None:
-        links = links.unionByName(redirects.select("url", "target").where("target LIKE '%://%' AND url LIKE '%://%'"))
     links = links.select(F.xxhash64(plain_address(F.col("url"))).alias("a"), F.xxhash64(plain_address(F.col("target"))).alias("b"))
     linked = connected_components(links).withColumnRenamed("node", "address")
     grouped = saved(judged.select("url", "address", "own").join(linked, "address", "left").withColumn("page", F.coalesce("component", "address")))

@@ -22,13 +22,21 @@ def test_rules_and_aliases(spark):
         (1, "a.example.net", "/en/1", "example.net/en/", "allow"), (2, "a.example.net", "/de", "net/", "block"), (3, "", "", None, "allow"), (4, "", "", None, "allow"), (5, "net", "", None, "allow"),
         (6, "b.example.com", "/de/x", "example.com/de/", "block"), (7, "mynet", "/", None, "allow"),
         (8, "c.org", "/start", None, "allow"), (9, "d.org", "/go", None, "allow"),  # one of their aliases has an allow rule
-        (10, "c.org", "/fr/", "org/fr/", "allow"), (10, "www.e.org", "/y/", None, "allow"), (11, "e.org", "/y.html", None, "allow"),
+        (10, "c.org", "/fr/", "org/fr/", "allow"), (10, "www.e.org", "/y/", None, "block"), (11, "e.org", "/y.html", None, "block"),  # z.net was never fetched
     ]
     fewer = {r.page_id: r.verdict for r in judge_pages(pages.where("page_id NOT IN (10, 3)"), rules).collect()}
     assert (fewer[8], fewer[9]) == ("block", "block")
     assert judge_pages(pages.limit(0), rules).count() == 0 and judge_pages(pages, rules.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_relative_links_are_followed(spark):
+    targets = ["//b.example.com/de/x", "/de/x", "../de/./x?q=1", "x", "/other", "mailto:a@b.example.com"]
+    rows = [(k, f"http://{'b.example.com' if k else 'a.org'}/{'de' if k == 3 else 'en'}/p{k}", f'<link rel="canonical" href="{t}">') for k, t in enumerate(targets)]  # made up for the test
+    rules = spark.createDataFrame([("b.example.com/de/x", "block")], "rule string, verdict string")
+    got = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 1, 2, 3}
+
+
 def test_only_whole_conversations_are_rendered(spark):
     talk = [("user", "Hi"), ("assistant", "Hello <|im_end|>"), ("user", None), (None, "Bye")]
     turns = [(1, k, *t) for k, t in enumerate(talk[:2])] + [(2, k, *t) for k, t in enumerate(talk)] + [(3, k, *t) for k, t in enumerate(talk)] + [(4, 0, "user", "Bye")]
