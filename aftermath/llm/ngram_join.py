@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.llm.components import connected_components
-from aftermath.llm.similar_sets import packed, similar_links
+from aftermath.llm.similar_sets import holders_linked, packed, similar_links
 from aftermath.llm.staging import fresh, in_bitmap, key_bitmap, saved
 from aftermath.llm.wordhash import chunks, mix, shingles, text_bytes, words
 
@@ -111,8 +111,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     indexed = saved(rows.mapInArrow(lambda b: _index(b, width, percent, most), f"id {kind}, size long, node long, entries array<long>"))
 
     entries = indexed.dropDuplicates(["node"]).select(F.explode("entries").alias("entry"), "node")
-    chained = entries.select("node", F.lag("node").over(Window.partitionBy("entry").orderBy("node")).alias("last")).dropna()
-    near = connected_components(chained.select(F.col("last").alias("a"), F.col("node").alias("b")))
+    near = connected_components(holders_linked(entries))
     sizes = indexed.select("node", "size").distinct()
     clusters = saved(near.join(sizes, "node").withColumnRenamed("component", "cluster"))
 

@@ -1,15 +1,17 @@
 """Remove passages that recur in other documents, exactly or nearly.
 
 Two kinds of passages are compared.  Paragraphs are lines of ``WORDS`` words or more, and as many words in consecutive
-shorter lines, as in hard-wrapped text and lists, up to a blank or a long line.  They are compared by MinHash: each band is the smallest value of a hash over the paragraph's shingles, and paragraphs that agree in a band are candidates.  The
-number of bands follows from the recall wanted.  Candidates are compared exactly, and linked ones form components.
+shorter lines, as in hard-wrapped text and lists, up to a blank or a long line.  They are compared by MinHash: each band
+joins the smallest values of ``ROWS`` hashes over the paragraph's shingles, and paragraphs that agree in a band are
+candidates.  The number of bands follows from the recall wanted; paragraphs that only share a phrase rarely agree in
+several hashes at once.  Candidates are compared exactly, and linked ones form components.
 
 A copied passage may also stand amid a paragraph of another text.  Quotes are therefore cut by content, not by
 position: one begins at each word whose hash is the smallest of some ``SPAN`` neighbours, and holds ``WORDS`` words.  A
-passage of ``WORDS + SPAN - 1`` (50) words thus begins the same quotes wherever it is copied.  Each copy of a quote is then
-extended to both sides while its words equal those around the first one.  Looking at ``SPAN - 1`` words a side is enough:
-where more are equal, another equal quote begins among them and is extended in turn.  Of each component the first
-passage stays.
+passage of ``WORDS + SPAN - 1`` (50) words thus begins the same quotes wherever it is copied.  Where a copy of a quote and
+the first one go on to the same next quote, all between is equal too.  Elsewhere the copy is extended while its words
+equal those around the first one.  Looking at ``SPAN - 1`` words a side is enough: where more are equal, another equal
+quote begins among them and is extended in turn.  Of each component the first passage stays.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.llm.components import connected_components
-from aftermath.llm.similar_sets import packed, similar_links
+from aftermath.llm.similar_sets import holders_linked, packed, similar_links
 from aftermath.llm.staging import fresh, in_bitmap, key_bitmap, saved
 from aftermath.llm.wordhash import Words, chunks, mix, shingles, text_bytes, words
 
@@ -33,15 +35,12 @@ SPAN = 27
 SHINGLE = 5
 PERCENT = 80
 RECALL = 0.999
+ROWS = 3  # hashes a band
 
 
-def bands(percent: int = PERCENT, recall: float = RECALL) -> int:
-    """Bands of one MinHash each that find a pair at the threshold with at least this chance.
-
-    Random paragraphs have no five words in common, so longer bands, which would find fewer false
-    candidates, aren't needed.
-    """
-    return math.ceil(math.log(1 - recall) / math.log(1 - percent / 100) - 1e-9)
+def bands(percent: int = PERCENT, recall: float = RECALL, rows: int = ROWS) -> int:
+    """Bands of ``rows`` MinHashes each that find a pair at the threshold with at least this chance."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - (percent / 100) ** rows) - 1e-9)
 
 
 class Passages(NamedTuple):
@@ -102,18 +101,28 @@ def passages(column: pa.Array) -> Iterator[Passages]:
         yield Passages(text + i, found.starts[word] - offsets[text], found.ends[end - 1] - offsets[text], first, first + end - word - SHINGLE + 1, grams, paragraph, word, found)
 
 
+def _band_values(found: Passages, some: np.ndarray, count: int) -> np.ndarray:
+    """The bands of some passages, a row each."""
+    order, out = mix(found.grams), np.zeros((int(some.sum()), count), np.uint64)
+    for k, odd in enumerate(np.random.default_rng(3).integers(1 << 62, 1 << 63, count * ROWS, dtype=np.uint64) | np.uint64(1)):
+        band = out[:, k // ROWS]
+        band[:] = mix(band + found.over(np.minimum, order * odd, some) + np.uint64(k))
+    return out
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Place, name and bands of each passage; equal paragraphs of some hundred texts give their bands once."""
+    """Place, name and bands of each paragraph, and the names of quotes; equal paragraphs of some hundred texts give their bands once."""
     for batch in batches:
         for found in passages(batch.column(1)):
-            names = found.names()
+            names, quote = found.names(), ~found.paragraph
             new = np.zeros(len(names), bool)
             new[np.unique(names, return_index=True)[1]] = True
             new &= found.paragraph
-            smallest = np.stack([found.over(np.minimum, mix(found.grams ^ np.uint64(k + 1)), new) ^ np.uint64(k) for k in range(count)], axis=1)
-            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(new * count)]).astype(np.int32), smallest.ravel().view(np.int64))
-            places = {"start": found.start.astype(np.int32), "end": found.end.astype(np.int32), "size": (found.last - found.first).astype(np.int32), "quote": ~found.paragraph}
-            yield pa.record_batch({"id": batch.column(0).take(pa.array(found.text)), **places, "node": names.view(np.int64), "bands": lists})
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(new * count)]).astype(np.int32), _band_values(found, new, count).ravel().view(np.int64))
+            places = {"start": found.start, "end": found.end, "size": found.last - found.first}
+            places = {k: pa.array(v.astype(np.int32), mask=quote) for k, v in places.items()}
+            text = pa.array(found.text, mask=quote)
+            yield pa.record_batch({"id": batch.column(0).take(text), **places, "quote": quote, "node": names.view(np.int64), "bands": lists})
 
 
 def _items(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -137,22 +146,48 @@ def _matrix(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
+def _quoted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Passages, np.ndarray, np.ndarray]]:
+    """The quotes of each range of texts, and a number for each one's place and whole text."""
+    for batch in batches:
+        for found in passages(batch.column(batch.num_columns - 1)):
+            quotes = np.flatnonzero(~found.paragraph)
+            text = np.searchsorted(found.words.bounds, found.word[quotes], "right") - 1
+            offsets = found.words.offsets
+            places = mix(found.words.hash_spans(offsets[text], offsets[text + 1]) + found.start[quotes].astype(np.uint64))
+            yield batch, found, quotes, places
+
+
+def _chained(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Quotes that may be wanted: ``next`` and ``back`` stand for all words up to the end of the next quote and from the start of the last one, 0 without one."""
+    for batch, found, quotes, places in _quoted(batches):
+        names, text = found.names()[quotes], found.text[quotes]
+        start, end = found.start[quotes].astype(np.int64), found.end[quotes].astype(np.int64)
+        base = found.words.starts[found.word[quotes]] - start
+        follows = text[1:] == text[:-1]
+        link = np.where(follows, found.words.hash_spans(base[:-1] + start[:-1], np.where(follows, base[1:] + end[1:], base[:-1] + end[:-1])) | np.uint64(1), np.uint64(0))
+        none = np.zeros(1, np.uint64)
+        columns = {"start": start.astype(np.int32), "end": end.astype(np.int32), "reach": np.append(end[1:], 0).astype(np.int32), "node": names, "place": places, "next": np.append(link, none), "back": np.append(none, link)}
+        some = np.flatnonzero(in_bitmap(wanted, names))
+        yield pa.record_batch({"id": batch.column(0).take(pa.array(text[some])), **{k: v[some].view(np.int64) if v.dtype == np.uint64 else v[some] for k, v in columns.items()}})
+
+
 def _surroundings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Quotes that may be wanted, with the words before and after them, nearest first: a number each, 0 outside the text, and the outer edge."""
+    """The words before and after quotes whose places may be wanted, nearest first: a number each, 0 outside the text, and the bytes that each adds."""
     steps = np.concatenate([np.arange(-1, -SPAN, -1), np.arange(WORDS, WORDS + SPAN - 1)])
-    for batch in batches:
-        for found in passages(batch.column(1)):
-            names = found.names()
-            some = np.flatnonzero(~found.paragraph & in_bitmap(wanted, names))
-            all_words, word = found.words, found.word[some]
-            text = np.searchsorted(all_words.bounds, word, "right") - 1
-            at = word[:, None] + steps
-            inside = (at >= all_words.bounds[text, None]) & (at < all_words.bounds[text + 1, None])
-            at = np.where(inside, at, word[:, None])
-            near = np.where(inside, all_words.hashes[at] | np.uint64(1), np.uint64(0)).astype(np.uint32)
-            edges = (np.where(steps < 0, all_words.starts[at], all_words.ends[at]) - all_words.offsets[text, None]).astype(np.int32)
-            places = {"start": found.start[some].astype(np.int32), "end": found.end[some].astype(np.int32), "node": names[some].view(np.int64)}
-            yield pa.record_batch({"id": batch.column(0).take(pa.array(found.text[some])), **places, "near": _binary(near), "edges": _binary(edges)})
+    for _, found, quotes, places in _quoted(batches):
+        some = np.flatnonzero(in_bitmap(wanted, places))
+        some = some[np.unique(places[some], return_index=True)[1]]
+        all_words, word = found.words, found.word[quotes[some]]
+        text = np.searchsorted(all_words.bounds, word, "right") - 1
+        at = word[:, None] + steps
+        inside = (at >= all_words.bounds[text, None]) & (at < all_words.bounds[text + 1, None])
+        at = np.where(inside, at, word[:, None])
+        side = np.where(steps < 0, 1, -1)
+        nearer = np.where(inside, at + side, at)
+        adds = np.where(steps < 0, all_words.starts[nearer] - all_words.starts[at], all_words.ends[at] - all_words.ends[nearer])
+        inside &= adds < 1 << 16
+        near = np.where(inside, all_words.hashes[at] | np.uint64(1), np.uint64(0)).astype(np.uint16)
+        yield pa.record_batch({"place": places[some].view(np.int64), "near": _binary(near), "adds": _binary(np.where(inside, adds, 0).astype(np.uint16))})
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,29 +195,35 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        near, edges = _matrix(batch["near"], np.uint32), _matrix(batch["edges"], np.int32)
-        same = (near == _matrix(batch["first_near"], np.uint32)) & (near != 0)
-        before, after = (np.cumprod(half, axis=1).sum(axis=1) for half in np.split(same, 2, axis=1))
-        row = np.arange(len(near))
-        start = np.where(before > 0, edges[row, before - 1], batch["start"].to_numpy())
-        end = np.where(after > 0, edges[row, SPAN - 2 + after], batch["end"].to_numpy())
-        start = np.maximum(start, batch["floor"].to_numpy()).astype(np.int32)
-        yield pa.record_batch({"id": batch["id"], "start": start, "end": end.astype(np.int32), "first_id": batch["first_id"], "passage": batch["passage"]})
+        near, adds = _matrix(batch["near"], np.uint16), _matrix(batch["adds"], np.uint16).astype(np.int64)
+        same = (near == _matrix(batch["first_near"], np.uint16)) & (near != 0)
+        before, after = ((np.cumprod(equal, axis=1) * more).sum(axis=1) for equal, more in zip(np.split(same, 2, axis=1), np.split(adds, 2, axis=1)))
+        start = np.maximum(batch["start"].to_numpy() - before, batch["floor"].to_numpy()).astype(np.int32)
+        end = np.maximum(batch["quote_end"].to_numpy() + after, batch["end"].to_numpy()).astype(np.int32)
+        yield pa.record_batch({"id": batch["id"], "start": start, "end": end, "first_id": batch["first_id"], "passage": batch["passage"]})
 
 
 def _copied_quotes(rows: DataFrame, found: DataFrame) -> DataFrame:
     """Copies of quotes, extended to the whole passage that they share with the first."""
     kind = rows.schema["id"].dataType.simpleString()
     wanted = key_bitmap(found.where("quote").groupBy("node").count().where("count > 1"), "node")
-    quotes = saved(rows.mapInArrow(lambda b: _surroundings(b, wanted), f"id {kind}, start int, end int, node long, near binary, edges binary"))
-    firsts = quotes.groupBy("node").agg(F.min(F.struct("id", "start", "end", "near")).alias("first"), F.count("*").alias("n"))
-    firsts = saved(firsts.where("n > 1").select("node", "first"))
+    quotes = saved(rows.mapInArrow(lambda b: _chained(b, wanted), f"id {kind}, start int, end int, reach int, node long, place long, next long, back long"))
+    firsts = quotes.groupBy("node").agg(F.min(F.struct("id", "start", "end", "place", "next", "back")).alias("first"), F.count("*").alias("n")).where("n > 1")
     # Quotes overlap: in monotonous text those that touch the kept one aren't copies.
     same = F.col("id") == F.col("first.id")
     later = quotes.hint("merge").join(firsts, "node").where(~same | (F.col("start") >= F.col("first.end")))
-    floor = F.when(same, F.col("first.end")).otherwise(0).alias("floor")
-    later = later.select("id", "start", "end", "near", "edges", F.col("first.id").alias("first_id"), F.col("first.near").alias("first_near"), floor, F.col("node").alias("passage"))
-    return later.mapInArrow(_extended, f"id {kind}, start int, end int, first_id {kind}, passage long")
+    goes_on, came_on = ((F.col(side) == F.col(f"first.{side}")) & (F.col(side) != 0) for side in ("next", "back"))
+    later = saved(later.select(
+        "id", "start", F.col("end").alias("quote_end"), F.when(goes_on, F.col("reach")).otherwise(F.col("end")).alias("end"), F.col("first.id").alias("first_id"),
+        F.col("node").alias("passage"), "place", F.col("first.place").alias("first_place"), F.when(same, F.col("first.end")).otherwise(0).alias("floor"), (goes_on & came_on).alias("inner"),
+    ))
+    edges = later.where("NOT inner")
+    places = key_bitmap(edges.select(F.explode(F.array("place", "first_place")).alias("place")), "place")
+    around = rows.select("text").mapInArrow(lambda b: _surroundings(b, places), "place long, near binary, adds binary")
+    around = saved(around.groupBy("place").agg(F.min(F.struct("near", "adds")).alias("around")).select("place", "around.*"))
+    firsts = around.select(F.col("place").alias("first_place"), F.col("near").alias("first_near"))
+    edges = edges.hint("merge").join(around, "place").hint("merge").join(firsts, "first_place")
+    return later.where("inner").select("id", "start", "end", "first_id", "passage").unionByName(edges.mapInArrow(_extended, f"id {kind}, start int, end int, first_id {kind}, passage long"))
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -200,9 +241,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     count = bands()
     found = saved(rows.mapInArrow(lambda b: _signatures(b, count), f"id {kind}, start int, end int, size int, quote boolean, node long, bands array<long>"))
 
-    entries = found.select(F.explode("bands").alias("entry"), "node")
-    entries = entries.select("node", F.lag("node").over(Window.partitionBy("entry").orderBy("node")).alias("last")).dropna()
-    near = connected_components(entries.select(F.col("last").alias("a"), F.col("node").alias("b")))
+    near = connected_components(holders_linked(found.select(F.explode("bands").alias("entry"), "node")))
     sizes = found.where(F.size("bands") > 0).select("node", "size").distinct()
     clusters = saved(near.join(sizes, "node").withColumnRenamed("component", "cluster"))
     wanted = key_bitmap(clusters, "node")

@@ -88,6 +88,15 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
     yield from done()
 
 
+def holders_linked(entries: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` from the smallest ``node`` of each ``entry`` to the others that hold it.
+
+    The smallest is found by partial sums, and the join back to the holders can split a frequent entry among tasks.
+    """
+    firsts = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a < most").select("entry", "a")
+    return entries.hint("merge").join(firsts, "entry").select("a", F.col("node").alias("b")).where("a < b")
+
+
 def similar_links(clusters: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between the sets of each cluster that are similar enough.
 

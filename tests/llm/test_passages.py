@@ -1,6 +1,6 @@
 """Repeated passages in made-up documents."""
 
-from aftermath.llm.passages import bands, repeated_passages, without_repeats
+from aftermath.llm.passages import ROWS, bands, repeated_passages, without_repeats
 from corpus import edited, frame, prose
 
 
@@ -46,5 +46,5 @@ def test_texts_lose_only_copies(spark):
 
 
 def test_bands_follow_from_the_recall():
-    assert [bands(80, 0.95), bands(80, 0.99), bands(50, 0.95)] == [2, 3, 5]
-    assert 1 - (1 - 0.8) ** bands() > 0.999  # of pairs at the threshold, at most one in a thousand is missed
+    assert [bands(80, 0.95, 1), bands(80, 0.99, 1), bands(50, 0.95, 1), bands(80, 0.999, 2)] == [2, 3, 5, 7]
+    assert 1 - (1 - 0.8**ROWS) ** bands() > 0.999  # of pairs at the threshold, at most one in a thousand is missed
