@@ -208,7 +208,8 @@ def _copied_quotes(rows: DataFrame, found: DataFrame) -> DataFrame:
     kind = rows.schema["id"].dataType.simpleString()
     wanted = key_bitmap(found.where("quote").groupBy("node").count().where("count > 1"), "node")
     quotes = saved(rows.mapInArrow(lambda b: _chained(b, wanted), f"id {kind}, start int, end int, reach int, node long, place long, next long, back long"))
-    firsts = quotes.groupBy("node").agg(F.min(F.struct("id", "start", "end", "place", "next", "back")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = quotes.groupBy("node").agg(F.min(F.struct("id", "start", "end", "place", "next", "back")).alias("first"), F.count("*").alias("n"))
+    firsts = saved(firsts.where("n > 1").select("node", "first"))  # from a table, so that the join can split frequent quotes
     # Quotes overlap: in monotonous text those that touch the kept one aren't copies.
     same = F.col("id") == F.col("first.id")
     later = quotes.hint("merge").join(firsts, "node").where(~same | (F.col("start") >= F.col("first.end")))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftermath.llm.staging import saved
+
 RUN_ITEMS, RUN_SETS = 1 << 19, 1 << 10  # most items and sets of one run; a task compares two runs
 ITEM_BYTES = 5  # of each item's hash; two sets of 1,000 items confuse a pair of theirs once in a million comparisons
 _COLUMNS = 4096  # items compared at once
@@ -91,9 +93,10 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 def holders_linked(entries: DataFrame) -> DataFrame:
     """Links ``(a, b)`` from the smallest ``node`` of each ``entry`` to the others that hold it.
 
-    The smallest is found by partial sums, and the join back to the holders can split a frequent entry among tasks.
+    The smallest is found by partial minima.  It comes back from a table, so that the join can split a frequent entry
+    among tasks.
     """
-    firsts = entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a < most").select("entry", "a")
+    firsts = saved(entries.groupBy("entry").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a < most").select("entry", "a"))
     return entries.hint("merge").join(firsts, "entry").select("a", F.col("node").alias("b")).where("a < b")
 
 
