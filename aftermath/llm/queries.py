@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aftermath.llm import chat, decontamination, language_model, line_cleaning, ngram_join, packing, passages, quality, token_counts, url_rules
+from aftermath.llm import chat, curve_shards, decontamination, language_model, line_cleaning, middle_fill, ngram_join, packing, passages, quality, token_counts, url_rules
 from aftermath.session import prepare
 
 # Address rules of the example crawl: host and path, and what to do with pages there.
@@ -84,3 +84,19 @@ def training_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by 90 % similarity of their three-word shingles."""
     return ngram_join.similar_documents(table(spark, tables_dir, "documents"))
+
+
+def middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle text and of the text rebuilt from it."""
+    filled = middle_fill.with_restored(middle_fill.fill_middle(table(spark, tables_dir, "documents")))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of each document in 40 equal shards that readers can pick by language, source and length."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "lang", "source", "n_chars"
+    )
+    placed = curve_shards.shard_along_curve(rows, ["lang", "source", "n_chars"], 40, ties=["n_chars", "text_crc32", "doc_id"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
