@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
 from aftermath.operators.treeshap import read_forest
-from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, reports, validation
+from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, refresh, reports, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
+from aftermath.sources import api_journal, typed
 from aftermath.sources import csv as csv_io
-from aftermath.sources import typed
+from aftermath.sources.published import publish, read_published
 from aftermath.sources.raw import read_raw
 
 
@@ -402,11 +403,10 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, tables_dir: str, dataset: str, records: DataFrame) -> DataFrame:
-    """Overwrite the dataset's landed table and return what it holds."""
-    path = f"{_work_dir(spark, 'landed', tables_dir)}/{dataset}"
-    if ingestion.land_dataset(records, path) == 0:
-        return spark.createDataFrame([], records.schema)
-    return csv_io.read_text_csv(spark, path, records.columns)
+    """Replace the dataset's landed table and return what it holds."""
+    root = _work_dir(spark, "landed", tables_dir)
+    publish(spark, root, {dataset: records})
+    return read_published(spark, root, dataset, records.columns)
 
 
 def ingest_declarations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,6 +431,27 @@ def ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingestion.ingest_all_datasets(_unwrapped(spark, tables_dir), _decl(spark, tables_dir), landing)
 
 
+def land_api_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the API once, keep every response as received and land the three datasets from the kept copy.
+
+    The recorded responses stand for the API.  Returns one row per request made.
+    """
+    recorded = _pages(spark, tables_dir)
+    runs = recorded.groupBy("run_id").agg(F.min("dataset").alias("dataset"))
+    answered = api_journal.scan(runs, _work_dir(spark, "api_scan", tables_dir), api_journal.recorded_answers(recorded))
+    unwrapped = stage(spark, ingestion.unwrap_pages(answered), "unwrapped_scan", input_fingerprint(spark, tables_dir))
+    ingestion.ingest_all_datasets(unwrapped, _decl(spark, tables_dir), _work_dir(spark, "landed_scan", tables_dir))
+    return answered
+
+
+def refresh_model_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan the API, land its datasets and build the model table from them, in one run and from nothing else."""
+    recorded = _pages(spark, tables_dir)
+    runs = recorded.groupBy("run_id").agg(F.min("dataset").alias("dataset"))
+    answered = api_journal.scan(runs, _work_dir(spark, "api_scan", tables_dir), api_journal.recorded_answers(recorded))
+    return refresh.refresh_model_data(answered, _work_dir(spark, "refreshed", tables_dir))
+
+
 # -- modelling ----------------------------------------------------------------------------
 
 _MODELS: dict[tuple[str, str], dict] = {}

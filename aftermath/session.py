@@ -99,7 +99,7 @@ def stage(spark: SparkSession, df: DataFrame, name: str, key: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _storage(spark: SparkSession, path: str):
+def storage_of(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as it knows it."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
@@ -107,13 +107,13 @@ def _storage(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any storage that Spark reads."""
-    storage, at = _storage(spark, path)
+    storage, at = storage_of(spark, path)
     return storage.exists(at)
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A key that changes when the input files change (name, size, time), on any storage."""
-    storage, at = _storage(spark, path)
+    storage, at = storage_of(spark, path)
     parts = [path]
     if storage.exists(at):
         files = storage.listFiles(at, True)

@@ -10,6 +10,7 @@ import pytest
 from aftermath import jobs
 from aftermath.plans import ingestion
 from aftermath.sources.api_pages import record_list_text
+from aftermath.sources.published import published, read_published
 
 
 class Lit(str):
@@ -152,7 +153,7 @@ def test_landing_is_rerunnable_and_honours_skip(spark, tables, scratch):
     assert first["declarations"]["rows_written"] == jobs.ingest_declarations(spark, tables).count()
     skipped = {r["dataset"]: r for r in ingestion.ingest_all_datasets(pages, decl, scratch, {"public_assistance"}).collect()}
     assert skipped["public_assistance"]["skipped"] and skipped["public_assistance"]["rows_written"] == 0
-    assert spark.read.options(header="true").csv(f"{scratch}/public_assistance").count() == first["public_assistance"]["rows_written"]
+    assert read_published(spark, scratch, "public_assistance", ["pwNumber"]).count() == first["public_assistance"]["rows_written"]
 
 
 def test_ingested_summaries_and_declarations_match_brute_force(spark, tables):
@@ -202,8 +203,8 @@ def test_a_dataset_that_becomes_empty_leaves_no_old_rows(spark, tables, scratch)
     ingestion.ingest_all_datasets(pages, decl, scratch)
     fewer = {r["dataset"]: r for r in ingestion.ingest_all_datasets(pages.where("dataset = 'declarations'"), decl, scratch, {"disaster_summaries"}).collect()}
     assert fewer["declarations"]["written"] and not fewer["public_assistance"]["written"]
-    landed = lambda name: spark.read.options(header="true").csv(f"{scratch}/{name}").count()
-    assert landed("public_assistance") == 0 and landed("disaster_summaries") > 0
+    assert sorted(published(spark, scratch)) == ["declarations", "disaster_summaries"]
+    assert read_published(spark, scratch, "public_assistance", ["pwNumber"]).count() == 0
     none = ingestion.ingest_all_datasets(pages.limit(0), decl, f"{scratch}/new").collect()
     assert not any(r["written"] for r in none) and not os.path.exists(f"{scratch}/new")
 
