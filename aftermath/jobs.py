@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
 from aftermath.operators.treeshap import read_forest
-from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, refresh, reports, validation
+from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, refresh, reports, trials, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
 from aftermath.sources import api_journal, typed
 from aftermath.sources import csv as csv_io
@@ -777,6 +777,23 @@ def state_cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.state_cost_outliers(fact_table(spark, tables_dir))
 
 
+# -- trials of the cost forest ------------------------------------------------------------------
+
+def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the disasters of earlier years would have predicted each later year's costs."""
+    return trials.yearly_backtest(fact_table(spark, tables_dir), typed_declarations(spark, tables_dir))
+
+
+def tune_cost_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cost forest's depth and feature share, chosen by cross-validation over disasters; the refitted forest is saved."""
+    fact = fact_table(spark, tables_dir)
+    rows = fact.select("disasterNumber", *cleaning.PREDICTORS, F.col(cleaning.LABEL).alias("label"))
+    encoded = modeling.encode(rows, _bundle(spark, tables_dir)["design"]).select(F.col("disasterNumber").alias("key"), "features", "y")
+    sides = modeling.disaster_split(fact).select(F.col("disasterNumber").alias("key"), "split")
+    split = stage(spark, encoded.join(sides, "key"), "disaster_rows", input_fingerprint(spark, tables_dir))
+    return trials.tune_forest(split.where("split = 'train'"), split.where("split = 'test'"), _work_dir(spark, "model_tuned_forest", tables_dir))
+
+
 # -- around a refresh -------------------------------------------------------------------------
 
 def declaration_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
