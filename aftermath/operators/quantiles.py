@@ -106,7 +106,11 @@ def _bracketed_ranks(df: DataFrame, keys: list[str], value: str, probs: Sequence
     ends = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-MARGIN, MARGIN)]
     brackets = rows.groupBy(*group).agg(F.percentile_approx(value, ends, SKETCH).alias("_ends"), F.count(F.lit(1)).alias("_n"))
     each = F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col("_ends")[2 * i].alias("_from"), F.col("_ends")[2 * i + 1].alias("_to")) for i in range(len(probs))]))
-    placed = rows.join(brackets, group).select(*keys, value, "_n", each)
+    if keys:
+        around = rows.join(brackets, group)
+    else:  # one bracket for all: a value, not a table to join
+        around = rows.withColumns({c: brackets.select(c).scalar() for c in ("_ends", "_n")})
+    placed = around.select(*keys, value, "_n", each)
     side = F.when(F.col(value) < F.col("_from"), -1).when(F.col(value) > F.col("_to"), 1).otherwise(0)
     counted = placed.withColumn("_side", side).groupBy(*keys, "_i", "_n", "_side", F.when(F.col("_side") == 0, F.col(value)).alias("_v")).agg(
         F.count(F.lit(1)).alias("_w"), F.min(value).alias("_least"), F.max(value).alias("_most")

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Also where an aggregation on the same key follows: one disaster may hold a third of all rows.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

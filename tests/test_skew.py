@@ -66,3 +66,33 @@ def test_hot_disaster(spark, skewed_tables, name, sql):
             else:
                 spark.conf.set(k, v)
     assert not problems, problems
+
+
+def executed(df):
+    """The plan that ran, after adaptive changes."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+@pytest.fixture()
+def skew_conf(spark):
+    before = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    for k, v in SKEW_CONF.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_joins_with_the_busy_disaster_are_split(spark, skewed_tables, skew_conf):
+    # A partition is split by the tasks that wrote it, so the small files are dealt out first.
+    typed = [f(spark, skewed_tables).repartition(6) for f in (jobs.typed_declarations, jobs.typed_disaster_summaries, jobs.typed_public_assistance)]
+    assert "skew=true" in executed(cleaning.build_fact_table(*typed))
+    # An aggregation on the join's key follows here.
+    assert "skew=true" in executed(cleaning.project_rollup(typed[2]))
+
+
+def test_overall_quantiles_need_no_join_of_all_pairs(spark, skewed_tables, skew_conf):
+    for job in (jobs.cost_p99, jobs.extreme_events):
+        plan = executed(job(spark, skewed_tables))
+        assert "CartesianProduct" not in plan and "NestedLoop" not in plan
