@@ -4,21 +4,25 @@ A small network reads the two words on either side of a gap and predicts the wor
 probabilities of all words, each predicted from both sides, is the text's pseudo-likelihood: word salad, wrong
 encodings and mixed languages score low.
 
-The network knows the most frequent words of the corpus and groups the others by their endings.  Word counts
-and training cover every document.  Training runs where the data is: in each pass every task trains on a masked
-share of the positions of its texts, and the tasks' parameters are averaged by number of words.  The average
-depends a little on how the input is split.
+Every word of the corpus has a probability of its own.  The network tells the most frequent words apart and predicts a class for each of the
+others, by its ending; a word's share of its class follows from its count.  All words are counted.  Shares of the more
+frequent ones, a bounded number, go out with the scoring tasks; those of the rest, which grow with the corpus, are joined.
+
+Training runs where the data is, and learns from every word once.  In each pass every task trains on its share of the positions of its
+texts, and the tasks' parameters are averaged by number of words.  The average depends a little on how the input is split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aftermath.llm.staging import saved
 from aftermath.llm.wordhash import Words, chunks, mix, text_bytes, words
 
 KNOWN, ENDINGS = 191, 64  # frequent words and groups of endings; one more class stands outside the text
@@ -26,7 +30,7 @@ CLASSES = KNOWN + ENDINGS + 1
 OUTSIDE = CLASSES - 1
 SIDE = 2  # words read on each side
 HIDDEN = 16
-MASKED = 0.15  # share of the positions learned from in a pass
+CARRIED = 1 << 18  # most words whose shares every task holds
 BATCH = 2048
 SHAPES = ((2 * SIDE, CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
 _SIZES = [int(np.prod(s)) for s in SHAPES]
@@ -36,40 +40,79 @@ def _parts(flat: np.ndarray) -> list[np.ndarray]:
     return [p.reshape(s) for p, s in zip(np.split(flat, np.cumsum(_SIZES)[:-1]), SHAPES)]
 
 
+def endings(found: Words) -> np.ndarray:
+    """A group for each word by its last three bytes."""
+    return (found.hash_spans(np.maximum(found.starts, found.ends - 3), found.ends) % np.uint64(ENDINGS)).astype(np.int64)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words that are frequent in a stretch of text; no frequent word of the corpus is missed in all."""
-    held, size = [], 0
+    """Every word with its ending, counted over some million words at a time."""
+    held, groups, size = [], [], 0
 
     def counted() -> pa.RecordBatch:
-        word, n = np.unique(np.concatenate(held), return_counts=True)
-        often = n * 20_000 >= size
-        return pa.record_batch({"word": word[often].view(np.int64), "n": n[often].astype(np.int64)})
+        word, first, n = np.unique(np.concatenate(held), return_index=True, return_counts=True)
+        return pa.record_batch({"word": word.view(np.int64), "ending": np.concatenate(groups)[first], "n": n.astype(np.int64)})
 
     for batch in batches:
         for i, j in chunks(batch.column(0)):
             found = words(*text_bytes(batch.column(0).slice(i, j - i)), lower=True)
             held.append(found.hashes)
+            groups.append(endings(found))
             size += len(found.hashes)
             if size > 1 << 21:
                 yield counted()
-                held, size = [], 0
+                held, groups, size = [], [], 0
     if size:
         yield counted()
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """The hashes of the corpus's most frequent words, sorted."""
-    counts = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return np.sort(counts.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()["word"].to_numpy().view(np.uint64))
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word`` (hash), ``ending`` and ``n`` for every word of the corpus."""
+    counts = texts.mapInArrow(_word_counts, "word long, ending long, n long")
+    return saved(counts.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
+
+
+class Vocabulary(NamedTuple):
+    """What tasks know about the more frequent words."""
+
+    known: np.ndarray  # hashes of the words that are classes of their own, sorted
+    carried: np.ndarray  # hashes of the words whose shares are known, sorted
+    shares: np.ndarray  # log of each one's share of its class
+    totals: np.ndarray  # words of each ending, without the known ones
+
+
+def learn_vocabulary(counts: DataFrame, most: int = CARRIED) -> Vocabulary:
+    """The ``most`` frequent words, or somewhat fewer; equally frequent ones stay together."""
+    step = F.floor(8 * F.log2("n"))  # steps of 9 %
+    steps = sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True)
+    enough = np.cumsum([r["count"] for r in steps]) <= most
+    least = min((r["step"] for r, fits in zip(steps, enough) if fits), default=1 << 20)
+    rows = counts.where(step >= least).toArrow()
+    word, ending, n = rows["word"].to_numpy().view(np.uint64), rows["ending"].to_numpy(), rows["n"].to_numpy()
+    order = np.lexsort((word.view(np.int64), -n))
+    top = order[:KNOWN]
+    totals = np.zeros(ENDINGS, np.int64)
+    for r in counts.groupBy("ending").agg(F.sum("n").alias("n")).collect():
+        totals[r["ending"]] = r["n"]
+    np.subtract.at(totals, ending[top], n[top])
+    shares = np.zeros(len(word))
+    shares[order[KNOWN:]] = np.log(n[order[KNOWN:]] / totals[ending[order[KNOWN:]]])
+    by_word = np.argsort(word)
+    return Vocabulary(np.sort(word[top]), word[by_word], shares[by_word], totals)
+
+
+def _found(sorted_words: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word stands in a sorted list, and whether it does."""
+    if not len(sorted_words):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(sorted_words, wanted), len(sorted_words) - 1)
+    return at, sorted_words[at] == wanted
 
 
 def word_classes(found: Words, known: np.ndarray) -> np.ndarray:
-    """The class of each word: its own if frequent, else that of its last three bytes."""
-    ending = KNOWN + (found.hash_spans(np.maximum(found.starts, found.ends - 3), found.ends) % np.uint64(ENDINGS)).astype(np.int64)
-    if not len(known):
-        return ending
-    at = np.minimum(np.searchsorted(known, found.hashes), len(known) - 1)
-    return np.where(known[at] == found.hashes, at, ending)
+    """The class of each word: its own if frequent, else that of its ending."""
+    at, own = _found(known, found.hashes)
+    return np.where(own, at, KNOWN + endings(found))
 
 
 def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -118,16 +161,16 @@ def learn(parameters: np.ndarray, squares: np.ndarray, around: np.ndarray, targe
     parameters -= (rate * gradient / np.sqrt(squares + 1e-8)).astype(np.float32)
 
 
-def _train(batches: Iterator[pa.RecordBatch], known: np.ndarray, parameters: np.ndarray, turn: int) -> Iterator[pa.RecordBatch]:
-    """Train on a task's texts; returns its parameters, each times the number of words learned from."""
+def _train(batches: Iterator[pa.RecordBatch], known: np.ndarray, parameters: np.ndarray, turn: int, passes: int) -> Iterator[pa.RecordBatch]:
+    """Train on this pass's share of the positions of a task's texts; returns its parameters, each times the number of words learned from."""
     own, squares, learned = parameters.copy(), np.zeros(len(parameters), np.float32), 0
     for batch in batches:
         for i, j in chunks(batch.column(0)):
             found = words(*text_bytes(batch.column(0).slice(i, j - i)), lower=True)
             classes = word_classes(found, known)
             around = contexts(classes, found.bounds)
-            luck = mix(found.hashes + np.arange(len(classes), dtype=np.uint64) * np.uint64(2 * turn + 1))
-            masked = np.flatnonzero(luck < np.uint64(int(MASKED * 2**64)))
+            luck = mix(found.hashes + np.arange(len(classes), dtype=np.uint64))
+            masked = np.flatnonzero(luck % np.uint64(passes) == turn)
             masked = masked[np.argsort(luck[masked])]
             for at in range(0, len(masked), BATCH):
                 some = masked[at : at + BATCH]
@@ -137,49 +180,59 @@ def _train(batches: Iterator[pa.RecordBatch], known: np.ndarray, parameters: np.
         yield pa.record_batch({"k": np.arange(len(own), dtype=np.int32), "value": own.astype(np.float64) * learned, "n": np.full(len(own), learned, np.int64)})
 
 
-def train(texts: DataFrame, passes: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent words and parameters learned from all texts."""
-    known, parameters = frequent_words(texts), start()
+def train(texts: DataFrame, known: np.ndarray, passes: int = 2) -> np.ndarray:
+    """The network's parameters, learned from every word of all texts."""
+    parameters = start()
     for turn in range(passes):
-        trained = texts.mapInArrow(lambda b, p=parameters, t=turn: _train(b, known, p, t), "k int, value double, n long")
+        trained = texts.mapInArrow(lambda b, p=parameters, t=turn: _train(b, known, p, t, passes), "k int, value double, n long")
         mean = trained.groupBy("k").agg((F.sum("value") / F.sum("n")).alias("value")).toArrow()
         if mean.num_rows:
             parameters = parameters.copy()
             parameters[mean["k"].to_numpy()] = mean["value"].to_numpy()
-    return known, parameters
+    return parameters
 
 
-def score_texts(column: pa.Array, known: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words and summed log probability of each text."""
-    counts, sums = [], []
+def score_texts(column: pa.Array, vocabulary: Vocabulary, parameters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, pa.ListArray]]:
+    """Number of words and summed log probability of each text, and the words whose shares have still to be added."""
     for i, j in chunks(column):
         found = words(*text_bytes(column.slice(i, j - i)), lower=True)
-        classes = word_classes(found, known)
+        classes = word_classes(found, vocabulary.known)
         around = contexts(classes, found.bounds)
-        each = np.zeros(len(classes))
-        for at in range(0, len(classes), BATCH):
-            chance, _ = log_chances(around[at : at + BATCH], parameters)
-            each[at : at + BATCH] = chance[np.arange(len(chance)), classes[at : at + BATCH]]
+        at, carried = _found(vocabulary.carried, found.hashes)
+        each = np.where(carried, vocabulary.shares[at], 0.0) if len(vocabulary.carried) else np.zeros(len(classes))
+        for k in range(0, len(classes), BATCH):
+            chance, _ = log_chances(around[k : k + BATCH], parameters)
+            each[k : k + BATCH] += chance[np.arange(len(chance)), classes[k : k + BATCH]]
         total = np.concatenate([[0], np.cumsum(each)])
-        counts.append(np.diff(found.bounds))
-        sums.append(np.diff(total[found.bounds]))
-    return (np.concatenate(counts), np.concatenate(sums)) if counts else (np.zeros(0, np.int64), np.zeros(0))
+        rest = np.flatnonzero(~carried)
+        lists = pa.ListArray.from_arrays(np.searchsorted(rest, found.bounds).astype(np.int32), found.hashes[rest].view(np.int64))
+        yield np.diff(found.bounds), np.diff(total[found.bounds]), lists
 
 
-def pseudo_likelihood(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pseudo_likelihood(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: int = CARRIED) -> DataFrame:
     """Train on the documents' texts and score each of them.
 
     Returns the id, ``n_words``, ``log_likelihood`` (sum over all words) and ``per_word`` (its mean, null without words).
+    ``carried`` bounds the words whose shares every task holds; it doesn't change the scores.
     Null and empty texts have a sum of 0.  Repeated rows are scored each, null ids stay null, other columns are
     ignored, an empty table gives an empty one.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    known, parameters = train(docs.select(text_column))
+    counts = count_words(docs.select(text_column))
+    vocabulary = learn_vocabulary(counts, carried)
+    parameters = train(docs.select(text_column), vocabulary.known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, total = score_texts(batch.column(1), known, parameters)
-            yield pa.record_batch({"id": batch.column(0), "n_words": n.astype(np.int64), "log_likelihood": total})
-
-    scored = docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, n_words long, log_likelihood double")
-    return scored.select(F.col("id").alias(id_column), "n_words", "log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)").alias("per_word"))
+            done = 0
+            for n, total, rest in score_texts(batch.column(1), vocabulary, parameters):
+                yield pa.record_batch({"id": batch.column(0).slice(done, len(n)), "n_words": n.astype(np.int64), "sure": total, "rest": rest})
+                done += len(n)
+
+    scored = docs.select(id_column, text_column).mapInArrow(run, f"id {kind}, n_words long, sure double, rest array<long>")
+    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
+    share = F.ln(F.try_divide("n", F.get(F.array(*map(F.lit, vocabulary.totals.tolist())), F.col("ending").cast("int"))))
+    rest = scored.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    added = rest.join(counts.select("word", share.alias("share")), "word").groupBy("row").agg(F.sum(F.col("times") * F.col("share")).alias("added"))
+    out = scored.join(added, "row", "left").withColumn("log_likelihood", F.col("sure") + F.coalesce("added", F.lit(0.0)))
+    return out.select(F.col("id").alias(id_column), "n_words", "log_likelihood", F.expr("log_likelihood / nullif(n_words, 0)").alias("per_word"))

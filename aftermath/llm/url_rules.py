@@ -1,9 +1,8 @@
 """Allow and block pages by address rules, and pass block decisions on to other addresses of a page.
 
-A blocked page comes back under other addresses: redirects, canonical links, tracking parameters, mobile hosts.
-Addresses that lead to one another are one component of a graph, and a page without a rule of its own takes the
-decision made for its component, also when the rule fits an address that was never fetched.  An allow rule always takes precedence over what other addresses say.
-Everything here is DataFrame operations.
+A blocked page comes back under other addresses: redirects, canonical links, tracking parameters.  Addresses that lead to one another
+are one component of a graph.  When a rule blocks one of them, fetched or not, all are blocked, but for those that an allow
+rule fits: it always takes precedence, and protects only the addresses it fits.  Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import functions as F
 from aftermath.llm.components import connected_components
 from aftermath.llm.staging import saved
 
+# Parameters that tell where a visitor came from and don't change the page.
+TRACKING = ("utm_[a-z_]+", "fbclid", "gclid", "dclid", "msclkid", "mc_cid", "mc_eid", "igshid")
 _ATTRIBUTE = r"""\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -29,8 +30,11 @@ def path_of(url: Column) -> Column:
 
 
 def plain_address(url: Column) -> Column:
-    """One form for addresses that servers answer alike: no scheme, ``www.`` or ``m.``, query, fragment, ``.html`` or last slash."""
-    return F.concat(F.regexp_replace(host_of(url), r"^(www|m)\.", ""), F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/?$", ""))
+    """One form for addresses that name the same page: no scheme, ``www.``, fragment, tracking parameters or last slash."""
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    query = F.regexp_replace(F.regexp_replace(query, rf"(?i)(^|&)({'|'.join(TRACKING)})(=[^&]*)?(?=&|$)", ""), "^&", "")
+    place = F.concat(F.regexp_replace(host_of(url), r"^www\.", ""), F.regexp_replace(path_of(url), "/$", ""))
+    return F.concat_ws("?", place, F.nullif(query, F.lit("")))
 
 
 def full_address(url: Column, target: Column) -> Column:
@@ -74,7 +78,7 @@ def judge_pages(
     ``redirects``: further ``(url, target)`` links, such as a crawler's log.
 
     Returns one row a page: its id, ``host``, ``path``, ``rule`` (null when none fits) and ``verdict``: the rule's; else that
-    of a rule for another address of the page, fetched or not, ``allow`` before ``block``; else ``allow``.  Null urls and texts without
+    ``block`` if a rule blocks another address of the page, fetched or not; else ``allow``.  Null urls and texts without
     ``://`` have an empty host and path and are allowed.  Repeated rows stay; other columns are ignored; an empty
     table gives an empty one.
     """
@@ -98,7 +102,7 @@ def judge_pages(
     links = links.select(F.xxhash64(plain_address(F.col("url"))).alias("a"), F.xxhash64(plain_address(F.col("target"))).alias("b"))
     linked = connected_components(links).withColumnRenamed("node", "address")
     grouped = saved(judged.select("url", "address", "own").join(linked, "address", "left").withColumn("page", F.coalesce("component", "address")))
-    passed_on = grouped.groupBy("page").agg(F.min("own").alias("other")).where("other IS NOT NULL")  # allow sorts before block
+    passed_on = grouped.where("own = 'block'").select("page", F.lit("block").alias("other")).distinct()
     others = grouped.join(passed_on, "page").select("url", "other")
 
     verdicts = judged.join(others, "url", "left").select("url", "rule", F.coalesce("own", "other").alias("verdict"))

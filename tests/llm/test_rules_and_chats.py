@@ -1,5 +1,7 @@
 """Address rules and chat rendering on made-up pages and conversations."""
 
+import random
+
 from aftermath.llm.chat import render_conversations
 from aftermath.llm.url_rules import judge_pages
 
@@ -8,7 +10,7 @@ PAGES = [
     (1, "http://a.example.net/en/1?x=1", None, "net/", "block"), (2, "https://A.Example.NET/de", None, None, None), (3, "x.org/fr/", None, None, None), (4, None, None, None, None), (5, "http://net", "", None, None),
     (6, "http://b.example.com/de/x#a", "<p>", None, None), (7, "http://mynet/", None, None, None),
     (8, "http://c.org/start", '<LINK href="http://b.example.com/de/x" rel="canonical">', None, None), (9, "http://d.org/go", "<meta http-equiv=refresh content='0; url=http://c.org/start'>", None, None),
-    (10, "http://c.org/fr/", '<link rel="canonical" href="http://b.example.com/de/x">', None, None), (10, "http://www.e.org/y/", None, None, None), (11, "https://e.org/y.html?utm=1", None, None, None),
+    (10, "http://c.org/fr/", '<link rel="canonical" href="http://b.example.com/de/x">', None, None), (10, "http://www.e.org/y/", None, None, None), (11, "https://e.org/y?utm_source=a&gclid=2", None, None, None),
 ]  # made up for the test
 
 
@@ -21,14 +23,44 @@ def test_rules_and_aliases(spark):
     assert sorted(got.collect(), key=lambda r: (r.page_id, r.host)) == [
         (1, "a.example.net", "/en/1", "example.net/en/", "allow"), (2, "a.example.net", "/de", "net/", "block"), (3, "", "", None, "allow"), (4, "", "", None, "allow"), (5, "net", "", None, "allow"),
         (6, "b.example.com", "/de/x", "example.com/de/", "block"), (7, "mynet", "/", None, "allow"),
-        (8, "c.org", "/start", None, "allow"), (9, "d.org", "/go", None, "allow"),  # one of their aliases has an allow rule
-        (10, "c.org", "/fr/", "org/fr/", "allow"), (10, "www.e.org", "/y/", None, "block"), (11, "e.org", "/y.html", None, "block"),  # z.net was never fetched
+        (8, "c.org", "/start", None, "block"), (9, "d.org", "/go", None, "block"),
+        (10, "c.org", "/fr/", "org/fr/", "allow"), (10, "www.e.org", "/y/", None, "block"), (11, "e.org", "/y", None, "block"),  # z.net was never fetched
     ]
     fewer = {r.page_id: r.verdict for r in judge_pages(pages.where("page_id NOT IN (10, 3)"), rules).collect()}
     assert (fewer[8], fewer[9]) == ("block", "block")
     assert judge_pages(pages.limit(0), rules).count() == 0 and judge_pages(pages, rules.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_pages_of_one_script_are_told_apart(spark):
+    # Made up for the test: one of three product pages names a blocked address as its own.
+    rows = [(k, f"http://shop.com/view?{q}", '<link rel="canonical" href="http://bad.net/1">' if k == 1 else "") for k, q in enumerate(["id=0", "id=1", "id=2", "utm_source=x&id=1", "id=1&fbclid=3#a"])]
+    got = judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), spark.createDataFrame(RULES, "rule string, verdict string"))
+    assert {r.page_id for r in got.collect() if r.verdict == "block"} == {1, 3, 4}
+
+
+def test_blocks_reach_all_aliases(spark):
+    some = random.Random(4)
+    hosts = [f"h{k}.com" if k % 9 else f"h{k}.net" for k in range(120)]  # a few are blocked, made up for the test
+    path = lambda k: "/fr/" if k % 8 == 0 else "/"
+    links = [(some.randrange(120), some.randrange(120)) for _ in range(70)]
+    pages = spark.createDataFrame([(k, f"http://{h}{path(k)}", None) for k, h in enumerate(hosts)], "page_id long, url string, html string")
+    log = spark.createDataFrame([(f"http://{hosts[a]}{path(a)}", f"https://www.{hosts[b]}{path(b)}#x") for a, b in links], "url string, target string")
+    rules = spark.createDataFrame([("net/", "block"), ("com/fr/", "allow")], "rule string, verdict string")
+    near = {k: {k} for k in range(120)}
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    blocked, todo = set(), [k for k, h in enumerate(hosts) if h.endswith("net")]
+    while todo:
+        k = todo.pop()
+        if k not in blocked:
+            blocked.add(k)
+            todo += near[k]
+    want = {k for k in blocked if not (hosts[k].endswith("com") and path(k) == "/fr/")}
+    assert {r.page_id for r in judge_pages(pages, rules, log).collect() if r.verdict == "block"} == want
+    assert 20 < len(want) < 100
+
+
 def test_relative_links_are_followed(spark):
     targets = ["//b.example.com/de/x", "/de/x", "../de/./x?q=1", "x", "/other", "mailto:a@b.example.com"]
     rows = [(k, f"http://{'b.example.com' if k else 'a.org'}/{'de' if k == 3 else 'en'}/p{k}", f'<link rel="canonical" href="{t}">') for k, t in enumerate(targets)]  # made up for the test

@@ -2,13 +2,16 @@
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from aftermath.llm.language_model import pseudo_likelihood
+from aftermath.llm.language_model import KNOWN, OUTSIDE, count_words, learn_vocabulary, log_chances, pseudo_likelihood, train, word_classes
 from aftermath.llm.quality import fit, quality_scores
 from aftermath.llm.token_counts import PieceCounter, count_tokens, read_vocabulary
+from aftermath.llm.wordhash import text_bytes, words
 from corpus import frame, odd_rows, prose
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -70,3 +73,39 @@ def test_natural_order_scores_higher(spark):
     assert np.mean([scores[k].per_word > scores[200 + k].per_word for k in range(20)]) > 0.9
     assert scores[220].n_words == 0 and scores[221].log_likelihood == 0 and scores[221].per_word is None
     assert pseudo_likelihood(frame(spark)).count() == len(odd_rows()) and pseudo_likelihood(docs.limit(0)).count() == 0
+
+
+def test_every_word_has_its_own_chance(spark):
+    # Frequent words, and 600 rarer ones that share four endings; each of these is as frequent as its number says.
+    some = random.Random(5)
+    rare = [f"w{k}{end}" for k in range(150) for end in ("ing", "ous", "ter", "est")]
+    pool = [f"top{k}" for k in range(KNOWN)] * 60 + [w for k, w in enumerate(rare) for _ in range(1 + k % 7)]
+    texts = [" ".join(some.choices(pool, k=120)) for _ in range(120)]
+    docs = frame(spark, [(k, t, *[None] * 5) for k, t in enumerate(texts)])
+    counts = Counter(w for t in texts for w in t.split())
+    vocabulary = learn_vocabulary(count_words(docs.select("text")))
+    parameters = train(docs.select("text"), vocabulary.known)
+
+    listed = sorted(counts)
+    found = words(*text_bytes(pa.array([" ".join(listed)])), lower=True)
+    of_class = dict(zip(listed, word_classes(found, vocabulary.known).tolist()))
+    totals = Counter()
+    for w in listed:
+        totals[of_class[w]] += counts[w]
+
+    def chances(text, k):
+        """The chance of every word at place ``k``, by the definition."""
+        own = text.split()
+        around = [of_class[own[k + g]] if 0 <= k + g < len(own) else OUTSIDE for g in (-2, -1, 1, 2)]
+        chance = log_chances(np.array([around]), parameters)[0][0]
+        return {w: chance[of_class[w]] + np.log(counts[w] / totals[of_class[w]]) for w in listed}
+
+    at, around = chances(texts[0], 3), [of_class[texts[0].split()[k]] for k in (1, 2, 4, 5)]
+    assert len({round(at[w], 6) for w in listed if w.endswith("ing")}) > 3
+    of_all = np.exp(log_chances(np.array([around]), parameters)[0][0])
+    assert np.isclose(sum(np.exp(v) for v in at.values()), of_all[list(set(of_class.values()))].sum()) and np.isclose(of_all.sum(), 1)
+    want = [sum(chances(t, k)[w] for k, w in enumerate(t.split())) for t in texts[:3]]
+    for carried in (1 << 18, 300):  # with the shares of all words at hand, or of some
+        assert len(learn_vocabulary(count_words(docs.select("text")), carried).carried) <= carried
+        got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood(docs, carried=carried).collect()}
+        assert np.allclose([got[k] for k in range(3)], want, rtol=1e-4), carried
