@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
 from aftermath.operators.treeshap import read_forest
-from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, refresh, reports, trials, validation
+from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, ranges, refresh, reports, trials, updates, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
 from aftermath.sources import api_journal, typed
 from aftermath.sources import csv as csv_io
@@ -784,14 +784,44 @@ def yearly_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trials.yearly_backtest(fact_table(spark, tables_dir), typed_declarations(spark, tables_dir))
 
 
-def tune_cost_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cost forest's depth and feature share, chosen by cross-validation over disasters; the refitted forest is saved."""
+def _disaster_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Encoded fact rows (``key, features, y``) of the training and of the test disasters."""
     fact = fact_table(spark, tables_dir)
     rows = fact.select("disasterNumber", *cleaning.PREDICTORS, F.col(cleaning.LABEL).alias("label"))
     encoded = modeling.encode(rows, _bundle(spark, tables_dir)["design"]).select(F.col("disasterNumber").alias("key"), "features", "y")
     sides = modeling.disaster_split(fact).select(F.col("disasterNumber").alias("key"), "split")
     split = stage(spark, encoded.join(sides, "key"), "disaster_rows", input_fingerprint(spark, tables_dir))
-    return trials.tune_forest(split.where("split = 'train'"), split.where("split = 'test'"), _work_dir(spark, "model_tuned_forest", tables_dir))
+    return split.where("split = 'train'").drop("split"), split.where("split = 'test'").drop("split")
+
+
+def tune_cost_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cost forest's depth and feature share, chosen by cross-validation over disasters; the refitted forest is saved."""
+    return trials.tune_forest(*_disaster_rows(spark, tables_dir), _work_dir(spark, "model_tuned_forest", tables_dir))
+
+
+def forecast_cost_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts with ranges for disasters that the model never saw: those kept for tests and those without funding yet.
+
+    The fitted forest and the error limits are saved for later forecasts.
+    """
+    train, test = _disaster_rows(spark, tables_dir)
+    folder, declared = _work_dir(spark, "model_cost_ranges", tables_dir), typed_declarations(spark, tables_dir)
+    groups = stage(spark, ranges.main_incident_group(declared), "incident_groups", input_fingerprint(spark, tables_dir))
+
+    missed = trials.out_of_fold(train, lambda rows: trials.grown_trees(rows, f"{folder}/folds"), depths=(modeling.FOREST_PARAMS["maxDepth"],))
+    errors = missed.toDF("disasterNumber", "y", "prediction").groupBy("disasterNumber").agg((F.avg("y") - F.avg("prediction")).alias("error"))
+    ranges.error_limits(errors.join(groups, "disasterNumber")).write.mode("overwrite").parquet(f"{folder}/limits")
+    model = modeling.fit_forest(train)
+    model.write().overwrite().save(f"{folder}/forest")
+
+    waiting = outlook.unfunded_rows(declared, _summ(spark, tables_dir), _decl(spark, tables_dir))
+    waiting = modeling.encode(waiting, _bundle(spark, tables_dir)["design"]).select(F.col("disasterNumber").alias("key"), "features")
+    both = test.select("key", "features").unionByName(waiting)
+    forecasts = model.transform(both).groupBy(F.col("key").alias("disasterNumber")).agg(F.avg("prediction").alias("predicted_log_cost"))
+    cost = F.when(F.col(cleaning.LABEL).isNull(), 0.0).otherwise(F.col("target_total_recovery_cost"))
+    actual = fact_table(spark, tables_dir).groupBy("disasterNumber").agg(F.max(cost).alias("actual_cost"))
+    out = ranges.with_ranges(forecasts.join(groups, "disasterNumber"), spark.read.parquet(f"{folder}/limits")).join(actual, "disasterNumber", "left")
+    return out.select("disasterNumber", "incident_group", "actual_cost", "predicted_cost", "lower_cost", "upper_cost")
 
 
 # -- around a refresh -------------------------------------------------------------------------
@@ -812,3 +842,14 @@ def forecast_unfunded_disasters(spark: SparkSession, tables_dir: str) -> DataFra
     rows = outlook.unfunded_rows(typed_declarations(spark, tables_dir), _summ(spark, tables_dir), _decl(spark, tables_dir))
     model = _fitted(spark, tables_dir, "forest")
     return outlook.cost_forecast(model.transform(modeling.encode(rows, _bundle(spark, tables_dir)["design"])))
+
+
+def update_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored tables and the fact table with newly scanned records, computed only where these make a difference."""
+    stored = {"declarations": typed_declarations(spark, tables_dir), "disaster_summaries": typed_disaster_summaries(spark, tables_dir), "public_assistance": typed_public_assistance(spark, tables_dir)}
+    tables, touched = updates.updated_tables(stored, _unwrapped(spark, tables_dir))
+    folder = _work_dir(spark, "updated", tables_dir)
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    updates.update_fact_table(fact_table(spark, tables_dir), stored, tables, touched).write.mode("overwrite").parquet(f"{folder}/fact_table.parquet")
+    return spark.read.parquet(f"{folder}/fact_table.parquet")
