@@ -127,8 +127,8 @@ def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
-def log_chances(around: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of every class in each gap, and the hidden values."""
+def _logits(around: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How well every class fits each gap, at most 0, and the hidden values."""
     embedding, out, bias = _parts(parameters)
     hidden = embedding[0][around[:, 0]]
     for k in range(1, 2 * SIDE):
@@ -136,7 +136,14 @@ def log_chances(around: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray,
     hidden = np.tanh(hidden)
     logits = hidden @ out + bias
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True)), hidden
+    return logits, hidden
+
+
+def log_chances(around: np.ndarray, parameters: np.ndarray, target: np.ndarray | None = None) -> np.ndarray:
+    """Log probability of each gap's ``target``, or of every class."""
+    logits, _ = _logits(around, parameters)
+    total = np.log(np.exp(logits).sum(axis=1))
+    return logits - total[:, None] if target is None else logits[np.arange(len(target)), target] - total
 
 
 def start() -> np.ndarray:
@@ -146,8 +153,9 @@ def start() -> np.ndarray:
 
 def learn(parameters: np.ndarray, squares: np.ndarray, around: np.ndarray, target: np.ndarray, rate: float = 0.05) -> None:
     """One step on a batch, in place; ``squares`` holds the past squared gradients."""
-    chance, hidden = log_chances(around, parameters)
-    error = np.exp(chance)
+    logits, hidden = _logits(around, parameters)
+    error = np.exp(logits, out=logits)
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(target)), target] -= 1
     error /= len(target)
     _, out, _ = _parts(parameters)
@@ -201,8 +209,7 @@ def score_texts(column: pa.Array, vocabulary: Vocabulary, parameters: np.ndarray
         at, carried = _found(vocabulary.carried, found.hashes)
         each = np.where(carried, vocabulary.shares[at], 0.0) if len(vocabulary.carried) else np.zeros(len(classes))
         for k in range(0, len(classes), BATCH):
-            chance, _ = log_chances(around[k : k + BATCH], parameters)
-            each[k : k + BATCH] += chance[np.arange(len(chance)), classes[k : k + BATCH]]
+            each[k : k + BATCH] += log_chances(around[k : k + BATCH], parameters, classes[k : k + BATCH])
         total = np.concatenate([[0], np.cumsum(each)])
         rest = np.flatnonzero(~carried)
         lists = pa.ListArray.from_arrays(np.searchsorted(rest, found.bounds).astype(np.int32), found.hashes[rest].view(np.int64))

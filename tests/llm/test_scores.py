@@ -97,12 +97,12 @@ def test_every_word_has_its_own_chance(spark):
         """The chance of every word at place ``k``, by the definition."""
         own = text.split()
         around = [of_class[own[k + g]] if 0 <= k + g < len(own) else OUTSIDE for g in (-2, -1, 1, 2)]
-        chance = log_chances(np.array([around]), parameters)[0][0]
+        chance = log_chances(np.array([around]), parameters)[0]
         return {w: chance[of_class[w]] + np.log(counts[w] / totals[of_class[w]]) for w in listed}
 
     at, around = chances(texts[0], 3), [of_class[texts[0].split()[k]] for k in (1, 2, 4, 5)]
     assert len({round(at[w], 6) for w in listed if w.endswith("ing")}) > 3
-    of_all = np.exp(log_chances(np.array([around]), parameters)[0][0])
+    of_all = np.exp(log_chances(np.array([around]), parameters)[0])
     assert np.isclose(sum(np.exp(v) for v in at.values()), of_all[list(set(of_class.values()))].sum()) and np.isclose(of_all.sum(), 1)
     want = [sum(chances(t, k)[w] for k, w in enumerate(t.split())) for t in texts[:3]]
     for carried in (1 << 18, 300):  # with the shares of all words at hand, or of some
