@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
 from aftermath.operators.treeshap import read_forest
-from aftermath.plans import attribution, cleaning, exploration, ingestion, modeling, outlook, pipeline, ranges, refresh, reports, trials, updates, validation
-from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage
+from aftermath.plans import attribution, cleaning, disaster_costs, exploration, history_spans, ingestion, modeling, outlook, pipeline, precedents, ranges
+from aftermath.plans import refresh, reports, trials, updates, validation
+from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage, written
 from aftermath.sources import api_journal, typed
 from aftermath.sources import csv as csv_io
 from aftermath.sources.published import publish, read_published
@@ -853,3 +854,44 @@ def update_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         table.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     updates.update_fact_table(fact_table(spark, tables_dir), stored, tables, touched).write.mode("overwrite").parquet(f"{folder}/fact_table.parquet")
     return spark.read.parquet(f"{folder}/fact_table.parquet")
+
+
+def forecast_followup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts for unfunded disasters beside the funding summaries that newer API scans hold."""
+    waiting = _decl(spark, tables_dir).join(_summ(spark, tables_dir), "disasterNumber", "left_anti").select("disasterNumber")
+    forecasts = forecast_cost_ranges(spark, tables_dir).join(waiting, "disasterNumber", "left_semi")
+    records = ingestion.ingest_disaster_summaries(_unwrapped(spark, tables_dir), _decl(spark, tables_dir), latest=True)
+    return ranges.forecast_followup(forecasts, updates.typed_records("disaster_summaries", records))
+
+
+def comparable_disasters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten funded disasters that the cost forest treats most like each unfunded one."""
+    model, design = _fitted(spark, tables_dir, "forest"), _bundle(spark, tables_dir)["design"]
+    waiting = outlook.unfunded_rows(typed_declarations(spark, tables_dir), _summ(spark, tables_dir), _decl(spark, tables_dir))
+    funded = fact_table(spark, tables_dir).withColumn("label", F.lit(None).cast("double")).withColumn("cost", F.col("target_total_recovery_cost"))
+    placed = lambda rows, *keep: written(precedents.leaves(model, modeling.encode(rows.select(*keep, *cleaning.PREDICTORS, "label").distinct(), design).select(*keep, "features")))
+    return precedents.comparable_disasters(placed(waiting, "disasterNumber"), placed(funded, "disasterNumber", "cost"))
+
+
+# -- what disasters cost ------------------------------------------------------------------------
+
+def incident_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one event cost a state, over all the disasters declared for it."""
+    return disaster_costs.incident_episodes(fact_table(spark, tables_dir))
+
+
+def cost_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Disaster costs for any mix of incident group, state, year and declaration type, saved as a table."""
+    path = _work_dir(spark, "cost_cube", tables_dir)
+    disaster_costs.cost_cube(fact_table(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def annual_cost_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each state and the country should set aside for a normal, a bad and a very bad year."""
+    return disaster_costs.annual_cost_outlook(fact_table(spark, tables_dir))
+
+
+def history_length_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a linear model fitted on each span of years predicts the year that follows."""
+    return history_spans.history_length_test(fact_table(spark, tables_dir), _bundle(spark, tables_dir)["design"])

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aftermath.functions.incidents import incident_group
+from aftermath.functions.numeric import log1p_cost
+from aftermath.plans.cleaning import recovery_targets
 
 COVERED = 0.9
 ENOUGH = 60  # disasters that a group needs for limits of its own
@@ -45,3 +47,19 @@ def with_ranges(forecasts: DataFrame, limits: DataFrame) -> DataFrame:
     return forecasts.join(own, "incident_group", "left").select(
         *forecasts.columns, dollars(log).alias("predicted_cost"), dollars(log + side("below")).alias("lower_cost"), dollars(log + side("above")).alias("upper_cost")
     )
+
+
+def forecast_followup(forecasts: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Forecasts with ranges beside the actual cost of disasters whose funding summary has arrived since.
+
+    ``arrived`` holds typed summaries, one a disaster.  A cost whose log is undefined counts as 0, as in training.
+    """
+    cost = F.col("target_total_recovery_cost")
+    actual = recovery_targets(arrived).select("disasterNumber", F.when(F.col("log_target_total_cost").isNull(), 0.0).otherwise(cost).alias("actual_cost"))
+    return forecasts.drop("actual_cost").join(actual, "disasterNumber").select(
+        "disasterNumber",
+        "actual_cost",
+        "predicted_cost",
+        (log1p_cost(F.col("actual_cost")) - log1p_cost(F.col("predicted_cost"))).alias("log_error"),
+        F.col("actual_cost").between(F.col("lower_cost"), F.col("upper_cost")).alias("within_range"),
+    )
