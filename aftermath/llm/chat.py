@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from aftermath.llm.staging import saved
 
-PART = 512  # turn numbers handled together: longer conversations are hashed and rendered in parts
+PART = 512  # turn numbers handled together unless stated: longer conversations are hashed and rendered in parts
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
-def _numbered(turns: DataFrame, id_column: str, turn_column: str) -> DataFrame:
+def _numbered(turns: DataFrame, id_column: str, turn_column: str, part_turns: int = PART) -> DataFrame:
     number = F.coalesce(F.col(turn_column).cast("long"), F.lit(-1))
-    return turns.select(F.col(id_column).alias("id"), number.alias("turn"), F.floor(number / PART).alias("part"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    return turns.select(F.col(id_column).alias("id"), number.alias("turn"), F.floor(number / part_turns).alias("part"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def running_hashes(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn") -> DataFrame:
@@ -50,12 +50,13 @@ def maximal_conversations(turns: DataFrame, id_column: str = "conv_id", turn_col
     return whole.join(longer, "key", "left_anti").select(F.col("id").alias(id_column))
 
 
-def render_conversations(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn") -> DataFrame:
+def render_conversations(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn", part_turns: int = PART) -> DataFrame:
     """Maximal conversations as training text.
 
     ``turns`` has ``role`` and ``text`` besides the id and the turn's number.  Returns the id, ``part`` (turn numbers
-    in steps of 512; most conversations have the part 0 only), ``n_turns`` and ``text``: each turn between ``<|im_start|>``
-    with the role and ``<|im_end|>``.  These markers are broken up where a text or role holds them.
+    in steps of ``part_turns``; most conversations have the part 0 only), ``n_turns`` and ``text``: each turn between ``<|im_start|>``
+    with the role and ``<|im_end|>``.  These markers are broken up where a text or role holds them.  A text never exceeds
+    ``part_turns`` turn numbers, which bounds a task's memory; set it above the longest conversation to get every one whole.
 
     Null roles and texts count as empty, and a turn without a number comes first, in part -1.  A row that repeats
     another exactly counts once; different rows with the same number stand in the order of role and text.  Rows
@@ -63,7 +64,7 @@ def render_conversations(turns: DataFrame, id_column: str = "conv_id", turn_colu
     """
     known = turns.where(F.col(id_column).isNotNull())
     kept = saved(maximal_conversations(known, id_column, turn_column)).withColumnRenamed(id_column, "id")
-    rows = _numbered(known, id_column, turn_column).join(kept, "id", "left_semi")
+    rows = _numbered(known, id_column, turn_column, part_turns).join(kept, "id", "left_semi")
     ordered = F.array_sort(F.collect_set(F.struct("turn", "role", "text")))
     safe = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
     shown = F.transform("turns", lambda t: F.concat(F.lit(OPEN), safe(t["role"]), F.lit("\n"), safe(t["text"]), F.lit(CLOSE + "\n")))

@@ -79,4 +79,6 @@ def test_only_whole_conversations_are_rendered(spark):
     assert [(r.conv_id, r.part, r.n_turns) for r in got] == [(2, 0, 4), (4, 0, 1), (5, 0, 2), (6, 0, 512), (6, 1, 512), (6, 2, 276), (8, -1, 1)]
     assert got[0].text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello < |im_end|><|im_end|>\n<|im_start|>user\n<|im_end|>\n<|im_start|>\nBye<|im_end|>\n"
     assert "".join(r.text for r in got if r.conv_id == 6).count("<|im_start|>") == 1300
+    whole = {r.conv_id: (r.part, r.n_turns, r.text) for r in render_conversations(frame, part_turns=2_000).collect()}
+    assert whole[6] == (0, 1300, "".join(r.text for r in got if r.conv_id == 6))
     assert render_conversations(frame.limit(0)).count() == 0
