@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aftermath.operators import profiling
 from aftermath.operators.treeshap import read_forest
 from aftermath.plans import attribution, cleaning, disaster_costs, exploration, history_spans, ingestion, modeling, outlook, pipeline, precedents, ranges
-from aftermath.plans import refresh, reports, trials, updates, validation
+from aftermath.plans import project_amounts, refresh, reports, trials, updates, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage, written
 from aftermath.sources import api_journal, typed
 from aftermath.sources import csv as csv_io
@@ -895,3 +895,29 @@ def annual_cost_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_length_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a linear model fitted on each span of years predicts the year that follows."""
     return history_spans.history_length_test(fact_table(spark, tables_dir), _bundle(spark, tables_dir)["design"])
+
+
+# -- how large projects are -----------------------------------------------------------------------
+
+def _amount_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketches of project amounts, stored once for all jobs that ask for their quantiles."""
+    plan = project_amounts.amount_sketches(typed_public_assistance(spark, tables_dir))
+    return stage(spark, plan, "amount_sketches", input_fingerprint(spark, tables_dir))
+
+
+def project_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How large projects are by incident type, state, size class and year, from stored sketches."""
+    return project_amounts.project_amount_quantiles(_amount_sketches(spark, tables_dir))
+
+
+def trailing_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How large the projects of the last twelve months were, for each month and incident group."""
+    return project_amounts.trailing_amount_quantiles(_amount_sketches(spark, tables_dir))
+
+
+def updated_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How large projects are with newly scanned records; only the disasters that these touch are sketched again."""
+    stored = {"declarations": typed_declarations(spark, tables_dir), "disaster_summaries": typed_disaster_summaries(spark, tables_dir), "public_assistance": typed_public_assistance(spark, tables_dir)}
+    tables, touched = updates.updated_tables(stored, _unwrapped(spark, tables_dir))
+    sketches = project_amounts.updated_sketches(_amount_sketches(spark, tables_dir), tables["public_assistance"], touched)
+    return project_amounts.project_amount_quantiles(written(sketches))
