@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from aftermath.operators import profiling
 from aftermath.operators.treeshap import read_forest
-from aftermath.plans import attribution, cleaning, disaster_costs, exploration, history_spans, ingestion, modeling, outlook, pipeline, precedents, ranges
+from aftermath.plans import attribution, category_effects as effects, cleaning, disaster_costs, exploration, history_spans, ingestion, modeling, outlook, pipeline, precedents, ranges
 from aftermath.plans import project_amounts, refresh, reports, trials, updates, validation
 from aftermath.session import input_fingerprint, prepare, required_shared_dir, stage, written
 from aftermath.sources import api_journal, typed
@@ -921,3 +921,16 @@ def updated_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, touched = updates.updated_tables(stored, _unwrapped(spark, tables_dir))
     sketches = project_amounts.updated_sketches(_amount_sketches(spark, tables_dir), tables["public_assistance"], touched)
     return project_amounts.project_amount_quantiles(written(sketches))
+
+
+# -- what each category adds to the cost ------------------------------------------------------------
+
+def category_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each state, incident type, year and combination of them adds to a disaster's cost."""
+    return effects.category_effects(effects.funded_disasters(fact_table(spark, tables_dir)))
+
+
+def category_effects_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether combinations of categories predict the cost of unseen disasters better than the categories alone."""
+    rows = effects.funded_disasters(fact_table(spark, tables_dir))
+    return effects.category_effects_test(rows, disaster_split(spark, tables_dir).select("disasterNumber", "split"))

@@ -11,6 +11,7 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job relies on: UTC wall clock for the API instants, adaptive
 # execution for runtime join selection, partition coalescing and skew splits.
@@ -71,14 +72,14 @@ def required_shared_dir(spark: SparkSession) -> str:
     return root
 
 
-def written(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
+def written(df: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back, as ``schema`` if given.
 
     What is read twice is then the same both times, however Spark plans it, and a lost executor costs one step only.
     """
     path = f"{required_shared_dir(df.sparkSession)}/aftermath-{df.sparkSession.sparkContext.applicationId}/step-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)
 
 
 _STAGED: set[str] = set()
