@@ -16,6 +16,10 @@ undecided and blocks the run.  Each batch writes only under its own id and
 reads what earlier ones wrote, so a batch replayed after a restart rewrites the
 same files, and the query checkpoint guarantees every response is in exactly
 one batch.
+
+Late responses of runs that have ended are dropped.  Every ``SNAPSHOT_EVERY`` batches the ended runs so far are
+written together, sorted (``ended_before/batch=<id>``), so a batch reads one such table, of that only the part where
+its own runs may lie, and a few newer lists.  Its work doesn't grow with the number of batches before it.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aftermath.plans.ingestion import page_outcome_details
 from aftermath.sources.api_pages import page_record_list
 
+SNAPSHOT_EVERY = 16
 OUTPUT_COLUMNS = ("run_id", "dataset", "skip", "record_index", "disaster_number_text", "field_count")
 
 
@@ -50,7 +55,20 @@ def ended_runs(meta: DataFrame) -> DataFrame:
     )
 
 
-def _handler(work_dir: str):
+def _ended_before(spark: SparkSession, work_dir: str, batch_id: int, every: int) -> DataFrame:
+    """The runs that ended before the batch; writes the snapshot when it is due."""
+    def since(start: int, end: int) -> DataFrame:
+        lists = [f"{work_dir}/ended/batch={b}" for b in range(start, end)]
+        snapshot = [f"{work_dir}/ended_before/batch={start}"] if start else []
+        return spark.read.schema("run_id long").parquet(*snapshot, *lists)
+
+    start = batch_id - batch_id % every
+    if start == batch_id:
+        since(start - every, start).sort("run_id").write.mode("overwrite").parquet(f"{work_dir}/ended_before/batch={start}")
+    return since(start, batch_id)
+
+
+def _handler(work_dir: str, snapshot_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = batch.select(
@@ -66,8 +84,9 @@ def _handler(work_dir: str):
         parsed.write.mode("overwrite").parquet(f"{work_dir}/requests/batch={batch_id}")
         meta = spark.read.parquet(f"{work_dir}/requests/batch={batch_id}").drop("records").withColumn("batch", F.lit(batch_id).cast("long"))
         if batch_id > 0:
-            earlier = spark.read.schema("run_id long, batch long").parquet(f"{work_dir}/ended").where(F.col("batch") < batch_id)
-            meta = meta.join(earlier.select("run_id"), "run_id", "left_anti")
+            first, last = meta.agg(F.min("run_id"), F.max("run_id")).first()
+            earlier = _ended_before(spark, work_dir, batch_id, snapshot_every).where(F.col("run_id").between(first, last))
+            meta = meta.join(earlier, "run_id", "left_anti")
             meta = meta.unionByName(spark.read.parquet(f"{work_dir}/open/batch={batch_id - 1}"))
         ended_runs(meta.drop("batch")).write.mode("overwrite").parquet(f"{work_dir}/ended/batch={batch_id}")
         ended = spark.read.parquet(f"{work_dir}/ended/batch={batch_id}")
@@ -76,7 +95,7 @@ def _handler(work_dir: str):
         scanned = meta.join(ended.where("complete"), "run_id")
         batches = [r["batch"] for r in scanned.select("batch").distinct().collect()]  # those that these runs span
         outcomes = page_outcome_details(scanned).where(F.col("outcome") == "ok")
-        requests = spark.read.parquet(f"{work_dir}/requests").where(F.col("batch").isin(batches))
+        requests = spark.read.parquet(*[f"{work_dir}/requests/batch={b}" for b in batches or [batch_id]])
         pages = requests.join(
             outcomes.select("run_id", "skip", F.col("deciding_attempt").alias("attempt")), ["run_id", "skip", "attempt"], "inner"
         ).join(ended, "run_id", "inner")
@@ -95,16 +114,19 @@ def _handler(work_dir: str):
 
 
 def start(
-    spark: SparkSession, source: str, work_dir: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, work_dir: str, checkpoint: str, max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
-    """Start the stream over Parquet response files at ``source`` (a folder or glob)."""
+    """Start the stream over Parquet response files at ``source`` (a folder or glob).
+
+    ``snapshot_every`` has to stay the same when a stream is started again.
+    """
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     return (
-        stream.writeStream.foreachBatch(_handler(work_dir))
+        stream.writeStream.foreachBatch(_handler(work_dir, snapshot_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

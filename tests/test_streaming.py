@@ -32,10 +32,15 @@ def test_page_stream_survives_restart(spark, data_root, scratch):
     names = sorted(os.listdir(pieces))
     source, work, ckpt = f"{scratch}/arriving", f"{scratch}/work", f"{scratch}/ckpt"
     _feed(spark, pieces, source, names[:2])
-    page_stream.start(spark, f"{source}/*", work, ckpt, max_files_per_trigger=1).awaitTermination()
+    page_stream.start(spark, f"{source}/*", work, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
     early = page_stream.emitted_records(spark, work).count()
     _feed(spark, pieces, source, names[2:])
-    page_stream.start(spark, f"{source}/*", work, ckpt, max_files_per_trigger=1).awaitTermination()
+    page_stream.start(spark, f"{source}/*", work, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    # Responses that come again after their run has ended: nothing is emitted twice.
+    spark.read.parquet(f"{pieces}/{names[0]}").write.parquet(f"{source}/repeated")
+    page_stream.start(spark, f"{source}/*", work, ckpt, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    snapshot = spark.read.parquet(f"{work}/ended_before/batch=4")
+    assert snapshot.count() == spark.read.parquet(f"{work}/ended").where("batch < 4").count() > 0
     got = sorted(tuple(r) for r in page_stream.emitted_records(spark, work).collect())
     expected = sorted(tuple(r) for r in jobs.page_records(spark, tables).where("run_complete").drop("run_complete").collect())
     assert early <= len(got)
