@@ -79,3 +79,16 @@ def test_one_of_each_group_stays(spark):
     docs = frame(spark, [(k, t, str(k), k, None, None, None) for k, t in enumerate([base, near, prose(9, 200), base, None, None])])
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 4, 5]
+
+
+@pytest.mark.parametrize("size", [400, 3_000, 20_000])
+def test_few_index_entries_find_pairs_at_the_threshold(size):
+    """Long sets with 32 entries: of pairs whose similarity is just 80 %, none of a thousand is missed."""
+    rng = np.random.default_rng(size)
+    for k in range(1_000):
+        items = rng.integers(0, 2**64, size + size // 9, np.uint64)
+        own = size // 9 if k % 2 else 0  # half of the pairs: one set holds the other
+        first = np.sort(items[: size])
+        second = np.sort(items[own:] if own else items[: -(-size * 4 // 5)])
+        assert 0.8 <= len(np.intersect1d(first, second)) / len(np.union1d(first, second)) < 0.81
+        assert np.intersect1d(combinations(first, 80, 32), combinations(second, 80, 32)).size
