@@ -55,12 +55,15 @@ def category_effects(rows: DataFrame, prior: float = PRIOR) -> DataFrame:
 def category_effects_test(rows: DataFrame, split: DataFrame, prior: float = PRIOR) -> DataFrame:
     """Errors on disasters that the fit has not seen, with single categories and with their combinations.
 
-    ``split`` says ``train`` or ``test`` for each ``disasterNumber``.  ``features, levels, split, n, rmse, r2``.
+    ``split`` says ``train`` or ``test`` for each ``disasterNumber``.  ``features, levels, split, n, rmse, r2``;
+    empty without a category to learn from.
     """
     divided = rows.join(split, "disasterNumber")
     results = []
     for name, columns in {"single": SINGLE, "combined": (*SINGLE, *COMBINED)}.items():
         places = level_places(divided.where("split = 'train'"), columns)
+        if places.isEmpty():
+            return rows.sparkSession.createDataFrame([], "features string, levels int, split string, n long, rmse double, r2 double")
         encoded = with_levels(divided, places, columns)
         scored = fit_effects(encoded.where("split = 'train'"), prior).transform(encoded)
         results.append(regression_metrics(scored, by="split").select(F.lit(name).alias("features"), F.lit(places.count()).alias("levels"), "split", "n", "rmse", "r2"))

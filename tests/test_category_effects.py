@@ -70,3 +70,9 @@ def test_combinations_on_unseen_disasters(spark, data_root):
     assert set(got) == {(f, s) for f in ("single", "combined") for s in ("train", "test")}
     assert got["combined", "train"].rmse < got["single", "train"].rmse and got["combined", "test"].levels > got["single", "test"].levels
     assert got["single", "train"].n == got["combined", "train"].n > got["single", "test"].n > 0
+
+
+def test_nothing_to_learn_from(spark, data_root):
+    rows = effects.funded_disasters(jobs.fact_table(spark, f"{data_root}/sf0.001")).limit(0)
+    split = spark.createDataFrame([(1, "train")], "disasterNumber long, split string")
+    assert effects.category_effects(rows).isEmpty() and effects.category_effects_test(rows, split).isEmpty()
