@@ -9,6 +9,7 @@ similarity of their sets reaches a threshold.  The join finds candidates by toke
   ten in large sets and single ones in small sets.  Documents that only share a licence line or a quoted
   passage have no combination in common, however frequent the passage is, and never meet.
 - Documents that share a combination form candidate clusters, whose sets are compared exactly (``similar_sets``).
+  Short documents with a common phrase chain up to large clusters, which are taken apart first.
 
 The number of classes grows with the size of the set, in steps; a set near a step is indexed for both sides.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aftermath.llm.components import connected_components
-from aftermath.llm.similar_sets import holders_linked, packed, similar_links
+from aftermath.llm.similar_sets import holders_linked, packed, similar_links, sketch, without_chains
 from aftermath.llm.staging import fresh, in_bitmap, key_bitmap, saved
 from aftermath.llm.wordhash import chunks, mix, shingles, text_bytes, words
 
@@ -70,14 +71,15 @@ def set_key(items: np.ndarray) -> int:
 
 def _index(batches: Iterator[pa.RecordBatch], width: int, percent: int, most: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, keys, entries = [], [], []
+        sizes, keys, sketches, entries = [], [], [], []
         for items in document_sets(batch.column(1), width):
             sizes.append(len(items))
             keys.append(set_key(items))
+            sketches.append(sketch(items))
             entries.append(combinations(items, percent, most).view(np.int64) if len(items) else np.zeros(0, np.int64))
         ends = np.cumsum([0, *map(len, entries)]).astype(np.int32)
         lists = pa.ListArray.from_arrays(ends, np.concatenate(entries) if entries else np.zeros(0, np.int64))
-        yield pa.record_batch({"id": batch.column(0), "size": pa.array(sizes, pa.int64()), "node": pa.array(keys, pa.int64()), "entries": lists})
+        yield pa.record_batch({"id": batch.column(0), "size": pa.array(sizes, pa.int64()), "node": pa.array(keys, pa.int64()), "sketch": pa.array(sketches, pa.binary()), "entries": lists})
 
 
 def _items(batches: Iterator[pa.RecordBatch], width: int, wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -108,12 +110,14 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    indexed = saved(rows.mapInArrow(lambda b: _index(b, width, percent, most), f"id {kind}, size long, node long, entries array<long>"))
+    indexed = saved(rows.mapInArrow(lambda b: _index(b, width, percent, most), f"id {kind}, size long, node long, sketch binary, entries array<long>"))
 
-    entries = indexed.dropDuplicates(["node"]).select(F.explode("entries").alias("entry"), "node")
+    sets = indexed.drop("id").dropDuplicates(["node"])
+    entries = sets.select(F.explode("entries").alias("entry"), "node")
     near = connected_components(holders_linked(entries))
     sizes = indexed.select("node", "size").distinct()
     clusters = saved(near.join(sizes, "node").withColumnRenamed("component", "cluster"))
+    clusters = without_chains(clusters, sets, percent)
 
     wanted = key_bitmap(clusters, "node")
     items = rows.select("text").mapInArrow(lambda b: _items(b, width, wanted), "node long, items binary")

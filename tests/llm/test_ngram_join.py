@@ -1,11 +1,14 @@
 """The similarity join against a comparison of all pairs."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from aftermath.llm import ngram_join
 from aftermath.llm.components import connected_components
 from aftermath.llm.ngram_join import combinations, similar_documents, without_near_copies
-from aftermath.llm.similar_sets import spanning_links
+from aftermath.llm.similar_sets import sketch, spanning_links, without_chains
 from corpus import LOWER, WORD, frame, prose
 
 
@@ -41,6 +44,24 @@ def test_groups_match_all_pairs(spark, width, percent):
     assert sorted(map(tuple, got.collect())) == expected(rows, width, percent)
 
 
+@pytest.mark.parametrize("width,percent", [(3, 90), (5, 80)])
+def test_groups_stay_whole_when_clusters_are_taken_apart(spark, monkeypatch, width, percent):
+    monkeypatch.setattr(ngram_join, "without_chains", partial(without_chains, largest=1))
+    docs = frame(spark)
+    assert sorted(map(tuple, similar_documents(docs, width=width, percent=percent).collect())) == expected(docs.collect(), width, percent)
+
+
+def test_a_chain_of_unlike_sets_is_no_cluster(spark):
+    """Each set shares an entry with the next, but only the last two are similar."""
+    rng = np.random.default_rng(3)
+    items = [rng.integers(0, 2**64, 100, np.uint64) for _ in range(40)]
+    items.append(np.append(items[-1][1:], np.uint64(5)))
+    sets = spark.createDataFrame([(k, 100, bytearray(sketch(x)), [k, k + 1]) for k, x in enumerate(items)], "node long, size long, sketch binary, entries array<long>")
+    clusters = sets.selectExpr("node", "0L AS cluster", "size")
+    assert sorted(r.node for r in without_chains(clusters, sets, 90, largest=10).collect()) == [39, 40]
+    assert without_chains(clusters, sets, 90).count() == 41
+
+
 def test_empty_table_and_null_ids(spark):
     docs = frame(spark)
     assert similar_documents(docs.limit(0)).count() == 0
