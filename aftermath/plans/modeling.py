@@ -30,9 +30,10 @@ NUMERIC = tuple(c for c in PREDICTORS if c not in CATEGORICAL)
 TEST_FRACTION = 0.2
 SEED = 42
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 10, "seed": SEED, "featureSubsetStrategy": "all", "maxBins": 64}
-# Training speed only: node ids cached between levels, and a larger budget so
-# more nodes are split per pass over the data.
-FOREST_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
+# Training speed and memory only: node ids cached between levels, and the memory
+# that a task may fill with the statistics of the nodes split in one pass.
+FOREST_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 256}
+FOREST_TASKS, TASK_ROWS = 24, 250_000  # fewest tasks of a large fit, and rows of one from which on there are more
 
 
 def indicator_vocabulary(table: DataFrame) -> DataFrame:
@@ -130,10 +131,12 @@ def fit_linear(train: DataFrame):
 def spread(train: DataFrame) -> DataFrame:
     """Deal the training rows over tasks by their content.
 
-    Bootstrap samples depend on where rows lie.  Dealt by hash and sorted, they lie alike for every size and layout of
-    the input; ``spark.sql.shuffle.partitions`` sets the number of tasks.
+    Bootstrap samples depend on where rows lie.  Dealt by hash and sorted, they lie alike for every layout of the input.
+    Every task sends statistics of all nodes that its rows reach, 12 KB a node, so there are no more tasks than the rows
+    need; ``spark.sql.shuffle.partitions`` is the most.
     """
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = most if most <= FOREST_TASKS else min(most, max(FOREST_TASKS, train.count() // TASK_ROWS + 1))
     place = F.xxhash64(vector_to_array("features"), "y")
     return train.select("features", "y", place.alias("_place")).repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
 

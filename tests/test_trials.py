@@ -77,3 +77,16 @@ def test_tuning_chooses_the_smallest_error(spark, scratch):
     assert best.cv_rmse == min(r.cv_rmse for r in got) and best.test_rmse > 0
     assert all(r.test_rmse is None for r in got if not r.chosen)
     assert len(read_forest(spark, f"{scratch}/tuned")) == 5
+
+
+def test_a_fit_has_no_more_tasks_than_its_rows_need(spark):
+    """Every task sends statistics of all nodes it reaches, so many small tasks cost more than they save."""
+    rows = spark.range(300).select(modeling.array_to_vector(F.array(F.col("id").cast("double"))).alias("features"), F.lit(1.0).alias("y"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for most, tasks in ((200, modeling.FOREST_TASKS), (5, 5)):
+            spark.conf.set("spark.sql.shuffle.partitions", most)
+            dealt = modeling.spread(rows)
+            assert dealt.rdd.getNumPartitions() == tasks and dealt.count() == 300
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
