@@ -3,12 +3,16 @@
 import datetime as dt
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from aftermath.functions.calendar import floor_days
 from aftermath.functions.incidents import incident_group
 from aftermath.functions.numeric import log1p_cost, ratio_or_zero
 from aftermath.functions.parsing import is_missing_text, null_tokens, parse_amount, parse_instant
+from aftermath.session import prepare
+
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _one(spark, values, expr, ddl="x string"):
@@ -62,3 +66,18 @@ def test_log_and_ratio(spark):
 def test_incident_groups(spark):
     values = ["Hurricane", "Freezing", "Mud/Landslide", "Toxic Substances", "Tsunami", "hurricane", "Typhoon", None]
     assert _one(spark, values, incident_group) == ["Storm", "Winter", "Earthquake", "Chemical", "Tsunami", "Other", "Other", "Other"]
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    before = spark.conf.get(BATCH_BYTES, None)
+    spark.conf.unset(BATCH_BYTES)
+    try:
+        prepare(spark)
+        bodies = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("body"))
+        sizes = bodies.mapInPandas(lambda frames: (pd.DataFrame({"n": [len(f)]}) for f in frames), "n long").collect()
+        assert sum(r.n for r in sizes) == 40 and max(r.n for r in sizes) <= 10
+        spark.conf.set(BATCH_BYTES, "3m")
+        prepare(spark)
+        assert spark.conf.get(BATCH_BYTES) == "3m"
+    finally:
+        spark.conf.unset(BATCH_BYTES) if before is None else spark.conf.set(BATCH_BYTES, before)
