@@ -41,7 +41,7 @@ def category_counts(fact: DataFrame) -> DataFrame:
 def median_cost_by_type(fact: DataFrame) -> DataFrame:
     """Median total recovery cost per incident type, highest first."""
     typed = fact.where(F.col("incidentType").isNotNull())
-    med = exact_quantiles(typed, ["incidentType"], COST, [0.5], ["median_total_cost"])
+    med = exact_quantiles(typed, ["incidentType"], COST, [0.5], ["median_total_cost"], few_groups=True)
     rows = typed.groupBy("incidentType").agg(F.count(F.lit(1)).alias("rows"))
     out = rows.join(med.drop("n"), "incidentType", "left")
     ranked = rank_within(out.withColumn("_all", F.lit(1)), ["_all"], [F.col("median_total_cost").desc_nulls_last(), F.col("incidentType").asc()])
@@ -174,7 +174,7 @@ def _box_from_quartiles(long: DataFrame, quartiles: DataFrame) -> DataFrame:
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_lim"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_lim"),
     )
-    joined = long.join(q, keys, "inner")
+    joined = long.join(F.broadcast(q), keys, "inner")  # one row a category
     inside_lo = F.col("y") >= F.col("_lo_lim")
     inside_hi = F.col("y") <= F.col("_hi_lim")
     return joined.groupBy(*keys).agg(
@@ -191,7 +191,7 @@ def _box_from_quartiles(long: DataFrame, quartiles: DataFrame) -> DataFrame:
 def box_stats(fact: DataFrame) -> DataFrame:
     """Quartiles, whiskers and outlier counts of log total cost per dimension value."""
     long = _box_long(fact)
-    quartiles = exact_quantiles(long, ["dimension", "value"], "y", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    quartiles = exact_quantiles(long, ["dimension", "value"], "y", [0.25, 0.5, 0.75], ["q1", "median", "q3"], few_groups=True)
     return _box_from_quartiles(long, quartiles)
 
 

@@ -94,7 +94,7 @@ def incident_group_cost_summary(fact: DataFrame) -> DataFrame:
         F.avg(COST).alias("mean_total_cost"),
         F.count_if(F.col("_extreme")).cast("bigint").alias("extreme_rows"),
     )
-    median = exact_median(grouped, ["incident_group"], COST, "median_total_cost")
+    median = exact_median(grouped, ["incident_group"], COST, "median_total_cost", few_groups=True)
     return stats.join(median, "incident_group", "left").select(
         "incident_group", "rows", "disasters", "mean_total_cost", "median_total_cost", "extreme_rows"
     )
@@ -121,7 +121,7 @@ def declaration_type_cost_summary(fact: DataFrame) -> DataFrame:
         F.avg(COST).alias("mean_total_cost"),
         F.avg("log_target_total_cost").alias("mean_log_total_cost"),
     )
-    median = exact_median(typed, ["declarationType"], COST, "median_total_cost")
+    median = exact_median(typed, ["declarationType"], COST, "median_total_cost", few_groups=True)
     return stats.join(median, "declarationType", "left").select(
         "declarationType", "rows", "mean_total_cost", "median_total_cost", "mean_log_total_cost"
     )
@@ -160,7 +160,7 @@ def project_size_distribution(typed_projects: DataFrame) -> DataFrame:
         F.min("totalObligated").alias("minimum"),
         F.max("totalObligated").alias("maximum"),
     )
-    median = exact_median(classed, ["size_class"], "totalObligated", "median")
+    median = exact_median(classed, ["size_class"], "totalObligated", "median", few_groups=True)
     return stats.join(median, "size_class", "left").select(
         "size_class", "projects", "with_amount", "total", "minimum", "median", "maximum"
     )

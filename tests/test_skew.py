@@ -96,3 +96,9 @@ def test_overall_quantiles_need_no_join_of_all_pairs(spark, skewed_tables, skew_
     for job in (jobs.cost_p99, jobs.extreme_events):
         plan = executed(job(spark, skewed_tables))
         assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_rows_of_a_category_are_not_gathered(spark, skewed_tables, skew_conf):
+    assert "SortMergeJoin" not in executed(jobs.box_stats(spark, skewed_tables))
+    # The one join left is of one row a size class.
+    assert executed(jobs.project_size_distribution(spark, skewed_tables)).count("SortMergeJoin") == 1
