@@ -20,19 +20,18 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aftermath.operators.forest import fit_trees
 from aftermath.operators.least_squares import fit_least_squares
 from aftermath.operators.ranking import rank_within
 from aftermath.operators.splitting import key_split, row_split
 from aftermath.plans.cleaning import FACT_CTES, PREDICTORS
+from aftermath.session import written
 
 CATEGORICAL = ("state", "incidentType", "declarationType")
 NUMERIC = tuple(c for c in PREDICTORS if c not in CATEGORICAL)
 TEST_FRACTION = 0.2
 SEED = 42
 FOREST_PARAMS = {"numTrees": 100, "maxDepth": 10, "seed": SEED, "featureSubsetStrategy": "all", "maxBins": 64}
-# Training speed and memory only: node ids cached between levels, and the memory
-# that a task may fill with the statistics of the nodes split in one pass.
-FOREST_TUNING = {"cacheNodeIds": True, "maxMemoryInMB": 256}
 FOREST_TASKS, TASK_ROWS = 24, 250_000  # fewest tasks of a large fit, and rows of one from which on there are more
 
 
@@ -132,20 +131,20 @@ def spread(train: DataFrame) -> DataFrame:
     """Deal the training rows over tasks by their content.
 
     Bootstrap samples depend on where rows lie.  Dealt by hash and sorted, they lie alike for every layout of the input.
-    Every task sends statistics of all nodes that its rows reach, 12 KB a node, so there are no more tasks than the rows
-    need; ``spark.sql.shuffle.partitions`` is the most.
+    Every task sends statistics of all nodes that its rows reach, so there are no more tasks than the rows need;
+    ``spark.sql.shuffle.partitions`` is the most.
     """
     most = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = most if most <= FOREST_TASKS else min(most, max(FOREST_TASKS, train.count() // TASK_ROWS + 1))
     place = F.xxhash64(vector_to_array("features"), "y")
-    return train.select("features", "y", place.alias("_place")).repartition(parts, "_place").sortWithinPartitions("_place").drop("_place")
+    return train.withColumn("place", place).repartition(parts, "place").sortWithinPartitions("place")
 
 
 def fit_forest(train: DataFrame, **overrides):
     """Bagged regression trees considering every feature at each split."""
-    params = {**FOREST_PARAMS, **FOREST_TUNING, **overrides}
-    rf = RandomForestRegressor(featuresCol="features", labelCol="y", **params)
-    return rf.fit(spread(train))
+    forest = RandomForestRegressor(featuresCol="features", labelCol="y", **{**FOREST_PARAMS, **overrides})
+    distinct = train.groupBy(vector_to_array("features").alias("x"), "y").agg(F.count("*").alias("n"))
+    return fit_trees(spread(written(distinct).select(array_to_vector("x").alias("features"), "y", "n")), forest)
 
 
 def regression_metrics(scored: DataFrame, label: str = "y", prediction: str = "prediction", by: str | None = None) -> DataFrame:

@@ -90,3 +90,30 @@ def test_a_fit_has_no_more_tasks_than_its_rows_need(spark):
             assert dealt.rdd.getNumPartitions() == tasks and dealt.count() == 300
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_a_forest_learns_from_copies_as_from_one_row_with_their_number(spark):
+    """Made-up rows, some a thousand times: a fit handles the 16 distinct ones."""
+    rows = spark.range(40).select(F.col("id"), (F.col("id") % 8).cast("double").alias("a"), (F.col("id") % 5 == 0).cast("double").alias("b"))
+    rows = rows.select("id", modeling.array_to_vector(F.array("a", "b")).alias("features"), (3 * F.col("a") + 10 * F.col("b")).alias("y"))
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("id") % 2 == 0, 1000).otherwise(1)))).drop("id", "copy")
+    handled = []
+    fit_trees = modeling.fit_trees
+    try:
+        modeling.fit_trees = lambda rows, forest: handled.append(rows.count()) or fit_trees(rows, forest)
+        model = modeling.fit_forest(copies, numTrees=20, maxDepth=6)
+    finally:
+        modeling.fit_trees = fit_trees
+    assert handled == [16]
+    assert model.getNumTrees == 20 and model.featureImportances.toArray().min() > 0
+    assert modeling.regression_metrics(model.transform(copies)).first()["rmse"] < 0.5
+
+
+def test_a_forest_finds_the_best_splits_of_many_values(spark, scratch):
+    """Made-up rows whose label jumps at 300 in the first feature, then at 0.5 in the second."""
+    rows = spark.range(4000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("b"))
+    rows = rows.select(modeling.array_to_vector(F.array("a", "b")).alias("features"), F.expr("if(a <= 300, 0.0, 10.0) + b").alias("y"))
+    modeling.fit_forest(rows, numTrees=3, maxDepth=2, maxBins=250).save(f"{scratch}/jumps")
+    for tree in read_forest(spark, f"{scratch}/jumps"):
+        assert tree.feature[0] == 0 and abs(tree.threshold[0] - 300) < 6
+        assert tree.cover[0] == tree.cover[tree.left < 0].sum() and abs(tree.cover[0] - 4000) < 400
