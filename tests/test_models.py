@@ -185,3 +185,12 @@ def test_least_squares_reads_rows_in_as_many_tasks_as_there_are_partitions(spark
     finally:
         context._jsc.clearJobGroup()
     assert tasks.count(64) >= 3
+
+
+def test_a_linear_fit_handles_equal_rows_once(spark):
+    """Made-up rows, one in three of them 500 times: the fit equals that on all rows and reads the 12 distinct ones."""
+    rows = spark.range(12).select("id", modeling.array_to_vector(F.array((F.col("id") % 5).cast("double"), (F.col("id") * F.col("id")).cast("double"))).alias("features"), F.sqrt("id").alias("y"))
+    copies = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("id") % 3 == 0, 500).otherwise(1)))).select("features", "y")
+    assert modeling.counted(copies).count() == 12 and modeling.counted(copies).agg(F.sum("n")).first()[0] == copies.count()
+    once, every = modeling.fit_linear(copies), fit_least_squares(copies)
+    assert math.isclose(once.intercept, every.intercept, rel_tol=1e-9) and np.allclose(once.coefficients, every.coefficients, rtol=1e-9)
