@@ -1,13 +1,14 @@
 """Backtests and tuning: no forest sees what it is tested on."""
 
 import math
+from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from aftermath import jobs
 from aftermath.operators.treeshap import read_forest
-from aftermath.plans import modeling, trials
+from aftermath.plans import cleaning, modeling, trials
 
 
 def test_later_declarations_never_change_an_earlier_year(spark, data_root):
@@ -33,6 +34,34 @@ def test_later_declarations_never_change_an_earlier_year(spark, data_root):
     assert math.isclose(r.baseline_rmse, rows.where(F.col("test_year") == middle).agg(F.sqrt(F.avg((label - mean) ** 2))).first()[0], rel_tol=1e-9)
 
 
+def test_equal_training_rows_are_counted_before_they_are_encoded(spark, monkeypatch):
+    rows = "disasterNumber long, declarationDate timestamp_ntz, " + ", ".join(f"{c} {'string' if c in modeling.CATEGORICAL else 'double'}" for c in cleaning.PREDICTORS)
+    predictors = [*("TX" if c in modeling.CATEGORICAL else 1.0 for c in cleaning.PREDICTORS)]
+    fact = spark.createDataFrame([(k, datetime(2010 + k, 5, 1), *predictors, float(k)) for k in (1, 1, 1, 1, 2, 2, 3)], f"{rows}, {cleaning.LABEL} double")
+    fits = {}
+
+    def fit(train, **forest):
+        found = train.groupBy("y").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).collect()
+        fits[max(r.y for r in found)] = {(r.y, r.rows, r.n) for r in found}
+        return modeling.fit_forest(train, **forest)
+
+    monkeypatch.setattr(trials, "fit_forest", fit)
+    got = trials.yearly_backtest(fact, fact.select("state", "declarationDate"), numTrees=2, maxDepth=2).orderBy("declaration_year").collect()
+    assert fits == {1.0: {(1.0, 1, 4)}, 2.0: {(1.0, 1, 4), (2.0, 1, 2)}}
+    assert [(r.declaration_year, r.n_train, r.n_test) for r in got] == [(2012, 4, 2), (2013, 6, 1)]
+    assert math.isclose(got[1].baseline_rmse, 3 - 8 / 6)
+
+
+def test_counted_rows_weigh_as_much_as_repeated_ones(spark, scratch):
+    rows = spark.range(120).select((F.col("id") % 40).alias("key"), F.array((F.col("id") % 40).cast("double")).alias("x"), (1 + F.col("id") % 3).alias("n"))
+    rows = rows.select("key", "n", F.expr("x[0] * 2 + n").alias("y"), modeling.array_to_vector("x").alias("features"))
+    repeated = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "n"))).drop("copy", "n")
+    tuned = [trials.tune_forest(r.where("key % 5 > 0"), r.where("key % 5 = 0"), f"{scratch}/{k}", numTrees=2) for k, r in enumerate((rows, repeated))]
+    a, b = (t.orderBy("features", "max_depth").collect() for t in tuned)
+    assert np.allclose([r.cv_rmse for r in a], [r.cv_rmse for r in b]) and [r.chosen for r in a] == [r.chosen for r in b]
+    assert math.isclose(sum(r.test_rmse or 0 for r in a), sum(r.test_rmse or 0 for r in b), rel_tol=1e-9)
+
+
 def test_states_count_as_often_as_was_known(spark):
     rows = spark.createDataFrame([(1, 2012, "TX", 9), (2, 2013, "TX", 9), (3, 2013, "CA", 9), (4, 2013, None, 9), (5, 2014, "TX", 9)], "disasterNumber long, test_year long, state string, state_disaster_frequency long")
     declared = spark.createDataFrame([("TX", 2010, 2), ("TX", 2012, 3), ("TX", 2013, 4), ("CA", 2013, 1)], "state string, year int, n long")
